@@ -1,50 +1,64 @@
 """Dense surrogate keys without a single-task global sort.
 
-A global ``row_number()`` runs in one task.  Instead rows are hashed into a
-fixed number of buckets, ranked inside each bucket in parallel, and offset by
-the running total of the bucket sizes.  The bucket-count table has at most
-``buckets`` rows, so broadcasting it is bounded whatever the data size.
-Keys are exactly ``start_after + 1 .. start_after + n`` and depend only on the
-data and ``order``, never on partitioning.
+A global ``row_number()`` runs in one task.  Instead the rows are range
+partitioned on the key order (Spark samples the boundaries, so partitions are
+balanced even when one value of a leading column is hot, as long as the order
+is total), each partition is ranked in parallel, and every rank is offset by
+the sizes of the partitions before it.  The size table has one row per
+partition, so broadcasting it is bounded whatever the data size.
+
+The result equals ``ROW_NUMBER() OVER (ORDER BY order)`` plus ``start_after``:
+it depends only on the data, never on how Spark partitioned it.  The tagged
+rows are checkpointed (reliably, into the session's checkpoint folder) so the
+count pass and the ranking pass read the same partitions even if an executor
+is lost in between.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_count(df: DataFrame) -> int:
+def _partitions(df: DataFrame) -> int:
     try:
         return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     except Exception:
         return 200
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def assign_keys(
     df: DataFrame,
     key_col: str,
     order: Sequence[str],
     start_after: int = 0,
-    buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``key_col`` numbering the rows 1..n after ``start_after``.
+    """Add ``key_col`` = ``start_after`` + rank of the row in ``order`` (1-based).
 
-    ``order`` must be a total order on the rows (usually the natural key).
+    ``order`` must be a total order on the rows (usually the natural key),
+    ascending with nulls first.
     """
-    n = buckets or _bucket_count(df)
-    ordered: list[Column] = [F.col(c) for c in order]
-    tagged = df.withColumn("_kb", F.pmod(F.xxhash64(*ordered), F.lit(n)).cast("int"))
-    sizes = tagged.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
-    running = Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_kb", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))
-    ranked = tagged.withColumn("_kr", F.row_number().over(Window.partitionBy("_kb").orderBy(*ordered)))
+    n = partitions or _partitions(df)
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    tagged = _materialize(df.repartitionByRange(n, *ordered).withColumn("_kp", F.spark_partition_id()))
+    sizes = tagged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
+    running = Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_kp", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))
+    ranked = tagged.withColumn("_kr", F.row_number().over(Window.partitionBy("_kp").orderBy(*ordered)))
     return (
-        ranked.join(F.broadcast(offsets), "_kb")
+        ranked.join(F.broadcast(offsets), "_kp")
         .withColumn(key_col, (F.lit(int(start_after)) + F.col("_ko") + F.col("_kr")).cast("bigint"))
-        .drop("_kb", "_ko", "_kr")
+        .drop("_kp", "_ko", "_kr")
     )
 
 
