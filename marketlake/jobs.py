@@ -43,7 +43,7 @@ def bar_rejects(spark, root):
 
 
 def daily_bars(spark, root):
-    return _model(spark, root).daily_bars.drop("fetched_at")
+    return C.daily_bars(_model(spark, root).parsed_bars).drop("fetched_at", "pos")
 
 
 def bar_quality_checks(spark, root):
@@ -165,8 +165,13 @@ def day_candles_with_company(spark, root, day: str = "2025-03-12"):
     """One day's candles with company name, exchange, sector and industry."""
     m = _model(spark, root)
     d = F.lit(day).cast("date")
-    bars = m.daily_bars.where(F.col("trade_date") == d)
-    facts = C.candle_rows(bars, m.companies, m.dim_time)
+    # trade_date is a partition key of the first-copy window, so the day filter
+    # is pushed below it: only that day's bars are ranked and joined.
+    bars = C.daily_bars(m.parsed_bars).where(F.col("trade_date") == d)
+    facts = C.attach_current_company(bars, "ticker", "trade_date", m.companies).select(
+        "ticker", "trade_date", "company_id", F.col("open").alias("candle_open"), F.col("high").alias("candle_high"),
+        F.col("low").alias("candle_low"), F.col("close").alias("candle_close"), F.col("volume").alias("candle_volume"),
+    )
     c = m.companies.select(
         "company_id", "company_name", F.col("company_exchange_name").alias("exchange_name"),
         F.col("company_industry_sector").alias("industry_sector"), F.col("company_industry_name").alias("industry_name"),
@@ -179,21 +184,21 @@ def day_candles_with_company(spark, root, day: str = "2025-03-12"):
 
 
 def daily_returns(spark, root):
-    return A.daily_returns(_model(spark, root).fact_candles).drop("company_id")
+    return A.daily_returns(_model(spark, root).candles).drop("company_id")
 
 
 def moving_average_close(spark, root):
-    return A.moving_average_close(_model(spark, root).fact_candles)
+    return A.moving_average_close(_model(spark, root).candles)
 
 
 def sector_returns_daily(spark, root):
     m = _model(spark, root)
-    return A.sector_returns_daily(A.daily_returns(m.fact_candles), m.companies)
+    return A.sector_returns_daily(A.daily_returns(m.candles), m.companies)
 
 
 def approx_volume_quantiles(spark, root):
     m = _model(spark, root)
-    return A.approx_volume_quantiles(m.fact_candles, m.companies)
+    return A.approx_volume_quantiles(m.candles, m.companies)
 
 
 # ------------------------------------------------------------------ news
@@ -281,7 +286,7 @@ def sector_sentiment_daily(spark, root):
 
 def sentiment_next_return(spark, root):
     m = _model(spark, root)
-    return A.sentiment_next_return(A.ticker_sentiment_daily(_company_bridge(m)), A.daily_returns(m.fact_candles))
+    return A.sentiment_next_return(A.ticker_sentiment_daily(_company_bridge(m)), A.daily_returns(m.candles))
 
 
 def topic_daily_activity(spark, root):
@@ -322,3 +327,193 @@ def table_counts(spark, root):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ jobs that store tables
+import os as _os
+
+from marketlake.plans import warehouse as W
+from marketlake.plans.store import Store, materialize
+from marketlake.schemas import MASTER_TABLES, WAREHOUSE_TABLES
+from marketlake.session import new_work_dir
+from marketlake.sinks.files import CSV_READ_OPTIONS, export_csv, land_partitioned, write_json_lines
+from marketlake.streaming.loads import file_stream, ingest_files, stream_into_warehouse
+
+
+def _store(spark, purpose: str, store_root: str | None = None) -> Store:
+    return Store(spark, store_root or new_work_dir(spark, purpose))
+
+
+def build_master_data(spark, root, store_root: str | None = None, per_snapshot: bool = False):
+    """Load every listing and market snapshot in date order into the master tables.
+
+    By default all pending snapshots form one batch (each load orders rows by
+    snapshot date inside the batch, so this equals loading them day by day);
+    ``per_snapshot=True`` runs one batch per snapshot date, as a daily job does.
+    """
+    f = Feeds(spark, root)
+    store = _store(spark, "master", store_root)
+    W.build_master_data(store, f.listings, f.markets, per_snapshot=per_snapshot)
+    return W.table_rows(store, MASTER_TABLES)
+
+
+def build_warehouse(spark, root, store_root: str | None = None, batch_days: int = 7):
+    """The daily warehouse job over every batch: four dimensions and three facts."""
+    f = Feeds(spark, root)
+    store = _store(spark, "warehouse", store_root)
+    W.build_warehouse(store, f.listings, f.markets, f.bar_responses, f.news_feed, batch_days=batch_days)
+    return W.table_rows(store, WAREHOUSE_TABLES)
+
+
+def full_refresh(spark, root, store_root: str | None = None):
+    """Rebuild every table from the landed feeds with surrogate keys restarting at 1."""
+    return W.full_refresh(_store(spark, "refresh", store_root), _model(spark, root))
+
+
+def _views(m: Model) -> dict[str, DataFrame]:
+    dim = m.dim_companies
+    return {
+        "dim_time": m.dim_time,
+        "dim_companies": dim.select(
+            "company_key", "company_name", "company_time_stamp", "company_ticket", "company_is_delisted",
+            "company_exchange_name", "company_industry_name", "company_industry_sector", "company_sic_industry",
+            "company_sic_sector",
+        ),
+        "dim_topics": m.dim_topics,
+        "dim_news": m.dim_news.select(
+            "new_id", "new_title", "new_url", "new_time_published", "new_overall_sentiment_score",
+            "new_overall_sentiment_label", "news_time_id",
+        ),
+        "fact_candles": m.fact_candles,
+        "fact_news_companies": m.fact_news_companies,
+        "fact_news_topics": m.fact_news_topics,
+    }
+
+
+def export_dashboard_csv(spark, root, run_date: str = "2025-04-02", out_root: str | None = None):
+    """Write the seven warehouse views as CSV (header, alphabetical columns) into ``<out>/<run_date>/``."""
+    folder = _os.path.join(out_root or new_work_dir(spark, "export"), run_date)
+    out = []
+    for view, df in _views(_model(spark, root)).items():
+        df = materialize(df)
+        _, header = export_csv(df, folder, view)
+        out.append((view, df.count(), ",".join(header)))
+    return spark.createDataFrame(out, "view string, rows bigint, header string")
+
+
+def read_exported_csv(spark, folder: str, view: str) -> DataFrame:
+    """Read one exported view back (all columns as text)."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(_os.path.join(folder, view))
+
+
+def land_news_by_batch(spark, root, lake: str | None = None, relanded: int = 2):
+    """Land the raw news feed partitioned by batch_date, then land the first
+    ``relanded`` dates again; each re-landing replaces only its date."""
+    feed = Feeds(spark, root).news_feed
+    lake = lake or new_work_dir(spark, "news-lake")
+    land_partitioned(feed, lake, "batch_date")
+    dates = [r[0] for r in feed.select("batch_date").distinct().orderBy("batch_date").limit(relanded).collect()]
+    for d in dates:
+        land_partitioned(feed.where(F.col("batch_date") == d), lake, "batch_date")
+    stored = spark.read.parquet(lake)
+    return stored.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("url").alias("urls")
+    )
+
+
+def publish_daily_bars(spark, root, lake: str | None = None):
+    """Publish daily bars partitioned by trade_date; republishing a date replaces that date only."""
+    bars = _model(spark, root).daily_bars.select(
+        "ticker", "trade_date", "volume", "volume_weighted", "open", "close", "high", "low", "num_of_trades", "is_otc"
+    )
+    bars = materialize(bars)
+    lake = lake or new_work_dir(spark, "bars-lake")
+    land_partitioned(bars, lake, "trade_date")
+    first = bars.agg(F.min("trade_date")).first()[0]
+    if first is not None:
+        land_partitioned(bars.where(F.col("trade_date") == first), lake, "trade_date")
+    land_partitioned(bars.limit(0), lake, "trade_date")
+    return spark.read.parquet(lake).select(*bars.columns)
+
+
+def snapshot_clean_entities(spark, root, batch_date: str = "2025-03-10", out_root: str | None = None):
+    """Write one snapshot's five cleaned entities as JSON Lines under ``<entity>/batch_date=<d>``."""
+    from marketlake.plans import master as M
+
+    f = Feeds(spark, root)
+    d = F.lit(batch_date).cast("date")
+    listings = f.listings.where(F.col("snapshot_date") == d)
+    markets = f.markets.where(F.col("snapshot_date") == d)
+    entities = {
+        "regions": M.region_rows(markets).drop("snapshot_date"),
+        "exchanges": M.exchange_rows(markets).drop("snapshot_date"),
+        "industries": M.industry_rows(listings).drop("snapshot_date"),
+        "sic_industries": M.clean(
+            listings.select(
+                "snapshot_date", "sic", F.col("sicIndustry").alias("sic_industry"), F.col("sicSector").alias("sic_sector")
+            ),
+            ("sic", "sic_industry", "sic_sector"),
+        ).where(F.col("sic").rlike("^[0-9]+$")).select(F.col("sic").cast("int").alias("sic_id"), "sic_industry", "sic_sector").distinct(),
+        "companies": M.company_candidates(listings).drop("snapshot_date"),
+    }
+    base = out_root or new_work_dir(spark, "snapshots")
+    out = []
+    for name, df in entities.items():
+        path = _os.path.join(base, name, f"batch_date={batch_date}")
+        write_json_lines(df, path)
+        out.append((name, spark.read.text(path).count()))
+    return spark.createDataFrame(out, "entity string, rows bigint")
+
+
+def _feed_source(root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern of a landed feed: a folder of parts, or one file in ``root``."""
+    path = _os.path.join(root, f"{name}.parquet")
+    if "://" not in root and _os.path.isfile(path):
+        return root, f"{name}.parquet"
+    return path, None
+
+
+def ingest_new_bar_files(spark, root, lake: str | None = None, checkpoint: str | None = None):
+    """Stream newly landed bar responses into a lake table partitioned by request_date."""
+    f = Feeds(spark, root)
+    folder, pattern = _feed_source(root, "bar_responses")
+    work = new_work_dir(spark, "bar-ingest")
+    lake = lake or _os.path.join(work, "lake")
+    checkpoint = checkpoint or _os.path.join(work, "checkpoint")
+    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch=1)
+    ingest_files(stream, lake, "request_date", checkpoint)
+    return spark.read.parquet(lake).select(*f.bar_responses.columns)
+
+
+def stream_candles(spark, root, store_root: str | None = None, checkpoint: str | None = None):
+    """Incremental candle load from the bar-response stream."""
+    f = Feeds(spark, root)
+    work = new_work_dir(spark, "candle-stream")
+    store = Store(spark, store_root or _os.path.join(work, "warehouse"))
+    companies = materialize(_master(spark, root).companies)
+    folder, pattern = _feed_source(root, "bar_responses")
+    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch=1)
+    stream_into_warehouse(
+        stream, lambda b: W.load_bar_batch(store, b, companies), checkpoint or _os.path.join(work, "checkpoint")
+    )
+    return store.read_or_empty("fact_candles").select(
+        "ticker", "trade_date", "company_id", "candle_volume", "candle_volume_weighted", "candle_open",
+        "candle_close", "candle_high", "candle_low", "candle_time_stamp", "candle_num_of_trades", "candle_is_otc",
+    )
+
+
+def stream_news(spark, root, store_root: str | None = None, checkpoint: str | None = None):
+    """Incremental news load from the article stream; returns the company bridge."""
+    f = Feeds(spark, root)
+    work = new_work_dir(spark, "news-stream")
+    store = Store(spark, store_root or _os.path.join(work, "warehouse"))
+    companies = materialize(_master(spark, root).companies)
+    folder, pattern = _feed_source(root, "news_feed")
+    stream = file_stream(spark, folder, f.news_feed.schema, pattern, files_per_batch=1)
+    stream_into_warehouse(
+        stream, lambda b: W.load_news_batch(store, b, companies), checkpoint or _os.path.join(work, "checkpoint")
+    )
+    return store.read_or_empty("fact_news_companies").select(
+        "url", "ticker", "company_id", "new_company_relevance_score", "new_company_ticker_sentiment_score",
+        "new_company_ticker_sentiment_label",
+    )

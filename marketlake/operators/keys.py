@@ -8,10 +8,12 @@ the sizes of the partitions before it.  The size table has one row per
 partition, so broadcasting it is bounded whatever the data size.
 
 The result equals ``ROW_NUMBER() OVER (ORDER BY order)`` plus ``start_after``:
-it depends only on the data, never on how Spark partitioned it.  The tagged
-rows are checkpointed (reliably, into the session's checkpoint folder) so the
-count pass and the ranking pass read the same partitions even if an executor
-is lost in between.
+it depends only on the data, never on how Spark partitioned it.  The size
+pass and the ranking pass must read the same range partitions, so the tagged
+rows are checkpointed (reliably, into the session's checkpoint folder): both
+passes read the same files even if an executor is lost in between.  Relying
+on exchange reuse instead is not safe, because column pruning narrows the
+size pass and Spark then plans (and samples) a second range exchange.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import shared_dir
+
 
 def _partitions(df: DataFrame) -> int:
     try:
@@ -29,11 +33,10 @@ def _partitions(df: DataFrame) -> int:
         return 200
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def _shared(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
 
 
 def assign_keys(
@@ -50,7 +53,7 @@ def assign_keys(
     """
     n = partitions or _partitions(df)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    tagged = _materialize(df.repartitionByRange(n, *ordered).withColumn("_kp", F.spark_partition_id()))
+    tagged = _shared(df.repartitionByRange(n, *ordered).withColumn("_kp", F.spark_partition_id()))
     sizes = tagged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
     running = Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kp", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))

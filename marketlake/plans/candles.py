@@ -20,7 +20,7 @@ def daily_bars(parsed: DataFrame) -> DataFrame:
     in the response.  Later refetches never replace the kept bar.
     """
     first = first_per_key(parsed, ["ticker", "trade_date"], ["fetched_at", "response_id", "pos"])
-    return first.select("ticker", "trade_date", "response_id", *BAR_VALUES, "fetched_at")
+    return first.select("ticker", "trade_date", "response_id", *BAR_VALUES, "fetched_at", "pos")
 
 
 def calendar_dates(*dates: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def candle_rows(bars: DataFrame, companies: DataFrame, dim_time: DataFrame) -> D
     t = dim_time.select(F.col("date").alias("trade_date"), F.col("time_id").alias("candles_time_id"))
     return attached.join(t, "trade_date").select(
         "ticker", "trade_date", "company_id", "candles_time_id", *_candle_columns(attached),
-        "fetched_at", "response_id",
+        "fetched_at", "response_id", "pos",
     )
 
 
@@ -98,3 +98,9 @@ def load_fact_candles_all_versions(bars: DataFrame, companies: DataFrame) -> Dat
     out = j.select("ticker", "trade_date", "company_id", *_candle_columns(j))
     keyed = assign_keys(out, "candle_id", ["trade_date", "ticker", "company_id"])
     return keyed.select("candle_id", *out.columns)
+
+
+def load_fact_candles_with_source(bars: DataFrame, companies: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Keyed candle facts that also keep the source bar's fetch order (for later upserts)."""
+    rows = candle_rows(bars, companies, dim_time)
+    return assign_keys(rows, "candle_id", ["trade_date", "ticker"])

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import blank_to_null, is_digits, nullify_blanks, utc_midnight
 from marketlake.operators.dedupe import first_per_key
-from marketlake.operators.keys import assign_keys
+from marketlake.operators.keys import assign_keys, max_key
+from marketlake.session import shared_dir
 
 COMPANY_FIELDS = (
     "id", "name", "ticker", "exchange", "isDelisted", "category", "sector",
@@ -60,15 +61,25 @@ def region_rows(markets: DataFrame) -> DataFrame:
     return clean(out, ("region_name", "region_local_open", "region_local_close"))
 
 
-def load_regions(markets: DataFrame) -> DataFrame:
+def regions_added(markets: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Unkeyed new regions with ``added_on``: what reference checks need."""
+    rows = region_rows(markets)
+    if stored is not None:
+        rows = rows.join(stored.select("region_name"), "region_name", "left_anti")
+    return first_per_key(
+        rows, ["region_name"], ["snapshot_date", "region_local_open", "region_local_close"]
+    ).withColumnRenamed("snapshot_date", "added_on")
+
+
+def load_regions(markets: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per region name, first snapshot wins, then smallest (open, close).
 
-    Carries ``added_on``, the snapshot that added the region.
+    With ``stored`` (the regions table so far) only regions it lacks are
+    returned, keyed after its highest key.  Carries ``added_on``, the snapshot
+    that added the region.
     """
-    first = first_per_key(
-        region_rows(markets), ["region_name"], ["snapshot_date", "region_local_open", "region_local_close"]
-    ).withColumnRenamed("snapshot_date", "added_on")
-    return assign_keys(first, "region_id", ["added_on", "region_name"]).select(
+    first = regions_added(markets, stored)
+    return assign_keys(first, "region_id", ["added_on", "region_name"], max_key(stored, "region_id")).select(
         "region_id", "region_name", "region_local_open", "region_local_close", "added_on"
     )
 
@@ -84,17 +95,30 @@ def exchange_rows(markets: DataFrame) -> DataFrame:
     return clean(out, ("region", "exchange_name"))
 
 
-def load_exchanges(markets: DataFrame, regions: DataFrame | None = None) -> DataFrame:
-    """One row per exchange name, linked to the region that first listed it."""
-    regions = regions if regions is not None else load_regions(markets)
-    rows = exchange_rows(markets).join(
-        regions.select(F.col("region_name").alias("region"), "region_id", F.col("added_on").alias("_r_on")),
-        "region",
-    ).where(F.col("_r_on") <= F.col("snapshot_date"))
-    first = first_per_key(rows, ["exchange_name"], ["snapshot_date", "region"]).withColumnRenamed(
+def exchanges_added(markets: DataFrame, regions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Unkeyed new exchanges with ``added_on`` (and ``region_id`` when ``regions`` has keys)."""
+    rows = exchange_rows(markets)
+    if stored is not None:
+        rows = rows.join(stored.select("exchange_name"), "exchange_name", "left_anti")
+    rcols = [F.col("region_name").alias("region"), F.col("added_on").alias("_r_on")]
+    if "region_id" in regions.columns:
+        rcols.append("region_id")
+    rows = rows.join(regions.select(*rcols), "region").where(F.col("_r_on") <= F.col("snapshot_date"))
+    return first_per_key(rows, ["exchange_name"], ["snapshot_date", "region"]).withColumnRenamed(
         "snapshot_date", "added_on"
     )
-    return assign_keys(first, "exchange_id", ["added_on", "exchange_name"]).select(
+
+
+def load_exchanges(
+    markets: DataFrame, regions: DataFrame | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    """One row per exchange name, linked to the region that first listed it.
+
+    ``regions`` must hold every region stored so far (including this batch's).
+    """
+    regions = regions if regions is not None else load_regions(markets)
+    first = exchanges_added(markets, regions, stored)
+    return assign_keys(first, "exchange_id", ["added_on", "exchange_name"], max_key(stored, "exchange_id")).select(
         "exchange_id",
         "exchange_name",
         F.col("region_id").alias("exchange_region_id"),
@@ -111,14 +135,26 @@ def industry_rows(listings: DataFrame) -> DataFrame:
     return clean(out, ("industry_name", "industry_sector"))
 
 
-def load_industries(listings: DataFrame) -> DataFrame:
+def industries_added(listings: DataFrame) -> DataFrame:
+    """Unkeyed distinct (industry, sector) pairs with the first snapshot carrying them."""
+    return (
+        industry_rows(listings)
+        .groupBy("industry_name", "industry_sector")
+        .agg(F.min("snapshot_date").alias("added_on"))
+    )
+
+
+def load_industries(listings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Every distinct (industry, sector) pair of any listing, keyed in order of first sight."""
     first = (
         industry_rows(listings)
         .groupBy("industry_name", "industry_sector")
         .agg(F.min("snapshot_date").alias("added_on"))
     )
-    return assign_keys(first, "industry_id", ["added_on", "industry_name", "industry_sector"]).select(
+    if stored is not None:
+        first = first.join(stored.select("industry_name", "industry_sector"), ["industry_name", "industry_sector"], "left_anti")
+    start = max_key(stored, "industry_id")
+    return assign_keys(first, "industry_id", ["added_on", "industry_name", "industry_sector"], start).select(
         "industry_id", "industry_name", "industry_sector", "added_on"
     )
 
@@ -137,7 +173,7 @@ def sic_rows(listings: DataFrame) -> DataFrame:
     return c.groupBy("sic_id", "sic_industry", "sic_sector").agg(F.min("snapshot_date").alias("added_on"))
 
 
-def load_sic_industries(listings: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def load_sic_industries(listings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """SIC master: rows in (snapshot, code, names) order; a row enters only if
     both its code and its name pair are still unused.
 
@@ -150,13 +186,15 @@ def load_sic_industries(listings: DataFrame, max_rounds: int | None = None) -> D
     """
     spark = listings.sparkSession
     remaining = sic_rows(listings)
+    if stored is not None:
+        remaining = remaining.join(stored.select("sic_id"), "sic_id", "left_anti").join(
+            stored.select("sic_industry", "sic_sector"), ["sic_industry", "sic_sector"], "left_anti"
+        )
     order = [F.col("added_on"), F.col("sic_id"), F.col("sic_industry"), F.col("sic_sector")]
     ordkey = F.struct(*order)
     accepted: DataFrame | None = None
-    rounds = 0
-    use_ckpt = bool(spark.sparkContext.getCheckpointDir())
+    shared_dir(spark)
     while True:
-        rounds += 1
         r = remaining.withColumn("_o", ordkey)
         r = r.withColumn("_mc", F.min("_o").over(Window.partitionBy("sic_id"))).withColumn(
             "_mp", F.min("_o").over(Window.partitionBy("sic_industry", "sic_sector"))
@@ -164,13 +202,12 @@ def load_sic_industries(listings: DataFrame, max_rounds: int | None = None) -> D
         win = r.where((F.col("_o") == F.col("_mc")) & (F.col("_o") == F.col("_mp"))).select(
             "sic_id", "sic_industry", "sic_sector", "added_on"
         )
-        win = win.checkpoint() if use_ckpt else win.cache()
         accepted = win if accepted is None else accepted.unionByName(win)
         rest = remaining.join(win.select("sic_id"), "sic_id", "left_anti").join(
             win.select("sic_industry", "sic_sector"), ["sic_industry", "sic_sector"], "left_anti"
         )
-        rest = rest.checkpoint() if use_ckpt else rest.cache()
-        if rest.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        rest = rest.checkpoint()
+        if rest.isEmpty():
             break
         remaining = rest
     return accepted.select("sic_id", "sic_industry", "sic_sector", "added_on")
@@ -205,9 +242,14 @@ def _company_checks(
     return j.withColumn("reason", reason).drop("_ex_on", "_ind_on", "_sic_on")
 
 
-def _companies_and_rejects(listings, exchanges, industries, sics) -> tuple[DataFrame, DataFrame]:
+def companies_and_rejects(listings, exchanges, industries, sics, stored=None) -> tuple[DataFrame, DataFrame]:
     checked = _company_checks(listings, exchanges, industries, sics)
     passing = checked.where(F.col("reason").isNull())
+    known = None
+    if stored is not None:
+        keys = stored.select(F.col("company_ticket").alias("ticker"), F.col("company_is_delisted").alias("isDelisted"))
+        known = passing.join(keys, ["ticker", "isDelisted"], "left_semi").withColumn("reason", F.lit("duplicate_key"))
+        passing = passing.join(keys, ["ticker", "isDelisted"], "left_anti")
     w = Window.partitionBy("ticker", "isDelisted").orderBy("snapshot_date", "id")
     ranked = passing.withColumn("_rn", F.row_number().over(w))
     companies = ranked.where(F.col("_rn") == 1).select(
@@ -225,11 +267,10 @@ def _companies_and_rejects(listings, exchanges, industries, sics) -> tuple[DataF
         F.col("snapshot_date").alias("update_date"),
     )
     dup = ranked.where(F.col("_rn") > 1).withColumn("reason", F.lit("duplicate_key"))
-    rejects = (
-        checked.where(F.col("reason").isNotNull())
-        .unionByName(dup.drop("_rn"))
-        .select("snapshot_date", "id", "ticker", "isDelisted", "sic", "reason")
-    )
+    rejects = checked.where(F.col("reason").isNotNull()).unionByName(dup.drop("_rn"))
+    if known is not None:
+        rejects = rejects.unionByName(known)
+    rejects = rejects.select("snapshot_date", "id", "ticker", "isDelisted", "sic", "reason")
     return companies, rejects
 
 
@@ -269,7 +310,10 @@ class MasterData:
         return self._cache.get("sic_industries") or self._keep("sic_industries", load_sic_industries(self.listings))
 
     def _companies(self) -> None:
-        c, r = _companies_and_rejects(self.listings, self.exchanges, self.industries, self.sic_industries)
+        # Reference checks need only what was added when, not surrogate keys.
+        regions = regions_added(self.markets)
+        exchanges = exchanges_added(self.markets, regions)
+        c, r = companies_and_rejects(self.listings, exchanges, industries_added(self.listings), self.sic_industries)
         self._keep("companies", c)
         self._cache["rejects"] = r
 

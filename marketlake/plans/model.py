@@ -90,6 +90,15 @@ class Model:
             "fact_candles", lambda: C.load_fact_candles(self.daily_bars, self.companies, self.dim_time)
         )
 
+    @property
+    def candles(self) -> DataFrame:
+        """Unkeyed candle rows (same rows as fact_candles, without surrogate or calendar keys)."""
+        return self._get(
+            "candles", lambda: C.attach_current_company(self.daily_bars, "ticker", "trade_date", self.companies)
+            .select("ticker", "trade_date", "company_id", F.col("close").alias("candle_close"),
+                    F.col("volume").alias("candle_volume"))
+        )
+
     @property
     def fact_news_topics(self) -> DataFrame:
         return self._get(

@@ -9,6 +9,7 @@ setting is an error, and the caller (a test, a notebook) must set one.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,12 +24,20 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (set as ``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    A single-machine session (``local[...]`` master) without one gets a fresh
+    folder under the system temp directory; on a cluster the setting is
+    required, because executors must all reach the folder.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="marketlake-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d
 
 
