@@ -124,6 +124,3 @@ class Model:
                 pass
 
 
-WAREHOUSE_TABLES = (
-    "dim_time", "dim_companies", "dim_topics", "dim_news", "fact_candles", "fact_news_companies", "fact_news_topics",
-)
