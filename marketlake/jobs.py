@@ -316,16 +316,26 @@ def late_arrivals(spark, root):
 
 
 def table_counts(spark, root):
-    """Row count of each of the seven warehouse tables, as one union of count aggregates."""
+    """Row count of each of the seven warehouse tables.
+
+    Surrogate keys do not change row counts, so the unkeyed rows of each table
+    are counted (one union of seven count aggregates).
+    """
     m = _model(spark, root)
-    parts = [
-        m.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-        for t in ("dim_time", "dim_companies", "dim_topics", "dim_news", "fact_candles", "fact_news_companies",
-                  "fact_news_topics")
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    sources = {
+        "dim_time": C.calendar_dates(m.daily_bars.select("trade_date"), m.kept_articles.select("publish_date")),
+        "dim_companies": m.companies,
+        "dim_topics": N.topic_names(m.news_feed),
+        "dim_news": m.kept_articles,
+        "fact_candles": m.candles,
+        "fact_news_companies": N.company_bridge_rows(m.kept_articles, m.companies),
+        "fact_news_topics": N.topic_elements(m.kept_articles).join(
+            N.topic_names(m.news_feed).select("topic_name"), "topic_name"),
+    }
+    out = None
+    for name, df in sources.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -25,12 +25,26 @@ def _get(m: Column, k: str) -> Column:
     return F.try_element_at(m, F.lit(k))
 
 
+def _spread(responses: DataFrame) -> DataFrame:
+    """Spread responses over the cluster's cores when the input has fewer partitions.
+
+    A landed feed with few large files would otherwise parse every body in a
+    handful of tasks; a feed with many files keeps its own partitioning (no
+    extra shuffle).
+    """
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def bar_elements(responses: DataFrame) -> DataFrame:
     """One row per element of ``results`` of each 200 response with a parseable body.
 
     Columns: response_id, request_date, fetched_at, pos, bar (map of raw texts).
     """
-    ok = responses.where(F.col("status_code") == 200).where(F.col("body").isNotNull())
+    ok = _spread(responses.where(F.col("status_code") == 200).where(F.col("body").isNotNull()))
     parsed = ok.select(
         "response_id",
         "request_date",
@@ -42,38 +56,41 @@ def bar_elements(responses: DataFrame) -> DataFrame:
     )
 
 
+_META = ("response_id", "request_date", "fetched_at", "pos")
+# Column names for the raw field texts; T and t need names that differ beyond case.
+_RAW = {"T": "x_ticker", "v": "x_v", "vw": "x_vw", "o": "x_o", "c": "x_c", "h": "x_h", "l": "x_l",
+        "t": "x_epoch", "n": "x_n", "otc": "x_otc"}
+_NUM = {k: "n" + _RAW[k][1:] for k in NUMERIC_FIELDS}
+
+
 def _typed(e: DataFrame) -> DataFrame:
+    """Raw texts are looked up once, numbers parsed once, then checked and typed."""
     m = F.col("bar")
-    t = numeric_text(_get(m, "t"))
-    return e.select(
-        "response_id",
-        "request_date",
-        "fetched_at",
-        "pos",
-        _get(m, "T").alias("ticker"),
-        t.cast("bigint").alias("epoch_ms"),
-        round_half_even_long(numeric_text(_get(m, "v"))).alias("volume"),
-        numeric_text(_get(m, "vw")).alias("volume_weighted"),
-        numeric_text(_get(m, "o")).alias("open"),
-        numeric_text(_get(m, "c")).alias("close"),
-        numeric_text(_get(m, "h")).alias("high"),
-        numeric_text(_get(m, "l")).alias("low"),
-        numeric_text(_get(m, "n")).cast("bigint").alias("num_of_trades"),
-        F.when(F.lower(_get(m, "otc")) == "true", F.lit(True)).alias("is_otc"),
-        _bar_problem(m).alias("problem"),
+    raw = e.select(*_META, *[_get(m, k).alias(_RAW[k]) for k in (*REQUIRED_FIELDS, "otc")])
+    nums = raw.select(
+        *_META,
+        F.col(_RAW["T"]).alias("ticker"),
+        F.col(_RAW["otc"]),
+        F.greatest(*[F.col(_RAW[k]).isNull() for k in REQUIRED_FIELDS]).alias("_missing"),
+        *[numeric_text(_RAW[k]).alias(_NUM[k]) for k in NUMERIC_FIELDS],
+    )
+    problem = F.when(F.col("_missing"), F.lit("missing_field")).when(
+        F.greatest(*[F.col(_NUM[k]).isNull() for k in NUMERIC_FIELDS]), F.lit("bad_number")
+    )
+    return nums.select(
+        *_META,
+        "ticker",
+        F.col(_NUM["t"]).cast("bigint").alias("epoch_ms"),
+        round_half_even_long(F.col(_NUM["v"])).alias("volume"),
+        F.col(_NUM["vw"]).alias("volume_weighted"),
+        F.col(_NUM["o"]).alias("open"),
+        F.col(_NUM["c"]).alias("close"),
+        F.col(_NUM["h"]).alias("high"),
+        F.col(_NUM["l"]).alias("low"),
+        F.col(_NUM["n"]).cast("bigint").alias("num_of_trades"),
+        F.when(F.lower(_RAW["otc"]) == "true", F.lit(True)).alias("is_otc"),
+        problem.alias("problem"),
     )
-
-
-def _bar_problem(m: Column) -> Column:
-    missing = None
-    for k in REQUIRED_FIELDS:
-        e = _get(m, k).isNull()
-        missing = e if missing is None else missing | e
-    bad = None
-    for k in NUMERIC_FIELDS:
-        e = numeric_text(_get(m, k)).isNull()
-        bad = e if bad is None else bad | e
-    return F.when(missing, F.lit("missing_field")).when(bad, F.lit("bad_number"))
 
 
 def parse_bar_responses(responses: DataFrame) -> DataFrame:

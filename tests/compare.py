@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,8 +39,24 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.5g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
+    return tuple((0, "") if x is None else (1, repr(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df, columns=None):
@@ -56,8 +72,12 @@ def rows_of_duck(con, sql, columns):
 
 
 def diff(a, b, limit=5):
-    """Human-readable difference of two sorted row lists ('' when equal)."""
-    if a == b:
+    """Human-readable difference of two sorted row lists ('' when equal).
+
+    Floating-point values compare with a relative tolerance of 1e-9, because
+    sums and means may add in a different order.
+    """
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return ""
     from collections import Counter
 
