@@ -122,9 +122,9 @@ def insert_missing(
     key_col = store.key(name)
     if key_col and key_col not in new.columns:
         new = assign_keys(new, key_col, key_order or list(keys), max_key(existing, key_col))
-    new = materialize(new)
-    if not new.isEmpty() or existing is None:
-        store.append(name, new)
+    # Appending never removes files, and ``existing`` keeps the file listing it
+    # was planned with, so ``new`` stays valid (and cheap) after the append.
+    store.append(name, new)
     return new
 
 
@@ -163,9 +163,8 @@ def upsert(
         keep = existing.join(affected, part, "left_semi").join(better.select(*keys), keys, "left_anti")
         repl = better.withColumn(key_col, F.col("_old_key")).select(*existing.columns)
         store.overwrite_partitions(name, materialize(keep.unionByName(repl)))
-    if not new.isEmpty():
-        store.append(name, assign_keys(new, key_col, key_order, start))
-    return materialize(new.select(*_cols(keys, part)).unionByName(better.select(*_cols(keys, part))))
+    store.append(name, assign_keys(new, key_col, key_order, start))
+    return new.select(*_cols(keys, part)).unionByName(better.select(*_cols(keys, part)))
 
 
 def _cols(keys: Sequence[str], part: str) -> list[str]:

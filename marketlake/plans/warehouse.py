@@ -41,8 +41,6 @@ def load_master_batch(store: Store, listings: DataFrame, markets: DataFrame) ->
     if done is not None:
         listings = listings.join(done, "snapshot_date", "left_anti")
         markets = markets.join(done, "snapshot_date", "left_anti")
-    listings = materialize(listings)
-    markets = materialize(markets)
     dates = listings.select("snapshot_date").union(markets.select("snapshot_date")).distinct()
     if dates.isEmpty():
         return
@@ -119,7 +117,6 @@ def load_bar_batch(store: Store, responses: DataFrame, companies: DataFrame) ->
 
 def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None:
     """Topics and dates, then articles, then the bridges of added or replaced articles."""
-    feed = materialize(feed)
     if feed.isEmpty():
         return
     topics = N.topic_names(feed)
