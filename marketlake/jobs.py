@@ -463,7 +463,9 @@ def snapshot_clean_entities(spark, root, batch_date: str = "2025-03-10", out_roo
                 "snapshot_date", "sic", F.col("sicIndustry").alias("sic_industry"), F.col("sicSector").alias("sic_sector")
             ),
             ("sic", "sic_industry", "sic_sector"),
-        ).where(F.col("sic").rlike("^[0-9]+$")).select(F.col("sic").cast("int").alias("sic_id"), "sic_industry", "sic_sector").distinct(),
+        ).where(F.col("sic").rlike("^[0-9]+$")).select(
+            F.col("sic").try_cast("int").alias("sic_id"), "sic_industry", "sic_sector"
+        ).where(F.col("sic_id").isNotNull()).distinct(),
         "companies": M.company_candidates(listings).drop("snapshot_date"),
     }
     base = out_root or new_work_dir(spark, "snapshots")

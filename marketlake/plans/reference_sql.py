@@ -562,3 +562,95 @@ UNION ALL SELECT 'fact_candles', (SELECT count(*) FROM candles)
 UNION ALL SELECT 'fact_news_companies', (SELECT count(*) FROM company_bridge)
 UNION ALL SELECT 'fact_news_topics', (SELECT count(*) FROM topic_bridge)""",
                      "dim_time", "dim_companies", "topics", "dim_news", "candles", "company_bridge", "topic_bridge")
+
+# ------------------------------------------------------------------ jobs that store tables
+LAND_NEWS_BY_BATCH = """
+SELECT batch_date, count(*) AS rows, count(DISTINCT url) AS urls FROM news_feed GROUP BY batch_date"""
+
+PUBLISH_DAILY_BARS = _with("""
+SELECT ticker, trade_date, volume, volume_weighted, open, close, high, low, num_of_trades, is_otc FROM daily""",
+                           "daily")
+
+INGEST_NEW_BAR_FILES = "SELECT response_id, request_date, page, fetched_at, status_code, body FROM bar_responses"
+
+STREAM_CANDLES = _with("""
+SELECT ticker, trade_date, company_id, candle_volume, candle_volume_weighted, candle_open, candle_close, candle_high,
+       candle_low, candle_time_stamp, candle_num_of_trades, candle_is_otc FROM candles""", "candles")
+
+STREAM_NEWS = _with("""
+SELECT url, ticker, company_id, new_company_relevance_score, new_company_ticker_sentiment_score,
+       new_company_ticker_sentiment_label FROM company_bridge""", "company_bridge")
+
+BUILD_MASTER_DATA = _with("""
+SELECT 'regions' AS "table", (SELECT count(*) FROM regions) AS rows
+UNION ALL SELECT 'exchanges', (SELECT count(*) FROM exchanges)
+UNION ALL SELECT 'industries', (SELECT count(*) FROM industries)
+UNION ALL SELECT 'sic_industries', (SELECT count(*) FROM sics)
+UNION ALL SELECT 'companies', (SELECT count(*) FROM companies)""", "regions", "exchanges", "industries", "sics", "companies")
+
+BUILD_WAREHOUSE = _with("""
+SELECT 'dim_time' AS "table", (SELECT count(*) FROM dim_time) AS rows
+UNION ALL SELECT 'dim_companies', (SELECT count(*) FROM dim_companies)
+UNION ALL SELECT 'dim_topics', (SELECT count(*) FROM topics)
+UNION ALL SELECT 'dim_news', (SELECT count(*) FROM dim_news)
+UNION ALL SELECT 'fact_candles', (SELECT count(*) FROM candles)
+UNION ALL SELECT 'fact_news_companies', (SELECT count(*) FROM company_bridge)
+UNION ALL SELECT 'fact_news_topics', (SELECT count(*) FROM topic_bridge)""",
+                        "dim_time", "dim_companies", "topics", "dim_news", "candles", "company_bridge", "topic_bridge")
+
+FULL_REFRESH = _with("""
+SELECT "table", rows, CASE WHEN rows > 0 THEN 1 END AS min_key, CASE WHEN rows > 0 THEN rows END AS max_key FROM (
+  SELECT 'regions' AS "table", (SELECT count(*) FROM regions) AS rows
+  UNION ALL SELECT 'exchanges', (SELECT count(*) FROM exchanges)
+  UNION ALL SELECT 'industries', (SELECT count(*) FROM industries)
+  UNION ALL SELECT 'dim_time', (SELECT count(*) FROM dim_time)
+  UNION ALL SELECT 'dim_companies', (SELECT count(*) FROM dim_companies)
+  UNION ALL SELECT 'dim_topics', (SELECT count(*) FROM topics)
+  UNION ALL SELECT 'dim_news', (SELECT count(*) FROM dim_news)
+  UNION ALL SELECT 'fact_candles', (SELECT count(*) FROM candles)
+  UNION ALL SELECT 'fact_news_companies', (SELECT count(*) FROM company_bridge)
+  UNION ALL SELECT 'fact_news_topics', (SELECT count(*) FROM topic_bridge))""",
+                     "regions", "exchanges", "industries", "dim_time", "dim_companies", "topics", "dim_news",
+                     "candles", "company_bridge", "topic_bridge")
+
+EXPORT_DASHBOARD_CSV = _with("""
+SELECT 'dim_time' AS view, (SELECT count(*) FROM dim_time) AS rows,
+       'date,day_of_week,month,quarter,time_id,year' AS header
+UNION ALL SELECT 'dim_companies', (SELECT count(*) FROM dim_companies),
+       'company_exchange_name,company_industry_name,company_industry_sector,company_is_delisted,company_key,'
+       || 'company_name,company_sic_industry,company_sic_sector,company_ticket,company_time_stamp'
+UNION ALL SELECT 'dim_topics', (SELECT count(*) FROM topics), 'topic_id,topic_name'
+UNION ALL SELECT 'dim_news', (SELECT count(*) FROM dim_news),
+       'new_id,new_overall_sentiment_label,new_overall_sentiment_score,new_time_published,new_title,new_url,news_time_id'
+UNION ALL SELECT 'fact_candles', (SELECT count(*) FROM candles),
+       'candle_close,candle_high,candle_id,candle_is_otc,candle_low,candle_num_of_trades,candle_open,'
+       || 'candle_time_stamp,candle_volume,candle_volume_weighted,candles_time_id,company_id,ticker,trade_date'
+UNION ALL SELECT 'fact_news_companies', (SELECT count(*) FROM company_bridge),
+       'company_id,new_company_id,new_company_relevance_score,new_company_ticker_sentiment_label,'
+       || 'new_company_ticker_sentiment_score,ticker,url'
+UNION ALL SELECT 'fact_news_topics', (SELECT count(*) FROM topic_bridge),
+       'new_topic_id,new_topic_new_id,new_topic_relevance_score,new_topic_topic_id,topic_name,url'""",
+                             "dim_time", "dim_companies", "topics", "dim_news", "candles", "company_bridge",
+                             "topic_bridge")
+
+_SNAP = "DATE '2025-03-10'"
+
+SNAPSHOT_CLEAN_ENTITIES = f"""
+SELECT 'regions' AS entity, (SELECT count(*) FROM (
+  SELECT DISTINCT * FROM (SELECT {_nb('region')}, {_nb('local_open')}, {_nb('local_close')} FROM markets
+                          WHERE snapshot_date = {_SNAP})
+  WHERE region IS NOT NULL AND local_open IS NOT NULL AND local_close IS NOT NULL)) AS rows
+UNION ALL SELECT 'exchanges', (SELECT count(*) FROM (
+  SELECT DISTINCT * FROM (SELECT {_nb('region')}, {_nb('x')} FROM (
+    SELECT region, unnest(string_split(primary_exchanges, ', ')) AS x FROM markets
+    WHERE snapshot_date = {_SNAP} AND primary_exchanges IS NOT NULL))
+  WHERE region IS NOT NULL AND x IS NOT NULL))
+UNION ALL SELECT 'industries', (SELECT count(*) FROM (
+  SELECT DISTINCT * FROM (SELECT {_nb('industry')}, {_nb('sector')} FROM listings WHERE snapshot_date = {_SNAP})
+  WHERE industry IS NOT NULL AND sector IS NOT NULL))
+UNION ALL SELECT 'sic_industries', (SELECT count(*) FROM (
+  SELECT DISTINCT TRY_CAST(sic AS INTEGER), sicIndustry, sicSector FROM (
+    SELECT {_nb('sic')}, {_nb('sicIndustry')}, {_nb('sicSector')} FROM listings WHERE snapshot_date = {_SNAP})
+  WHERE sic IS NOT NULL AND sicIndustry IS NOT NULL AND sicSector IS NOT NULL AND regexp_matches(sic, '^[0-9]+$')
+    AND TRY_CAST(sic AS INTEGER) IS NOT NULL))
+UNION ALL SELECT 'companies', (SELECT count(*) FROM ({_F["cand"][1]}) WHERE snapshot_date = {_SNAP})"""
