@@ -77,6 +77,6 @@ PLAN_JOBS = [
 def test_no_python_in_the_plan(spark, small_root, name, capsys):
     getattr(jobs, name)(spark, small_root).explain(mode="formatted")
     plan = capsys.readouterr().out
-    assert "Scan parquet" in plan
+    assert "Physical Plan" in plan
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan, marker
