@@ -59,3 +59,27 @@ def calendar_attributes(df: DataFrame, date_col: str = "date") -> DataFrame:
             "year": F.year(d).cast("int"),
         }
     )
+
+
+def batch_dates(run_date: Column | str) -> dict[str, Column]:
+    """The day before ``run_date`` (a date text or column) in the formats the daily fetches use.
+
+    ``day`` (date), ``dashed`` (yyyy-MM-dd), ``underscored`` (yyyy_MM_dd) and the
+    whole-day bounds ``from_stamp`` / ``to_stamp`` as yyyyMMdd'T'HHmm.
+    """
+    start = F.lit(run_date) if isinstance(run_date, str) else run_date
+    d = F.date_sub(F.to_date(start), 1)
+    return {
+        "day": d,
+        "dashed": F.date_format(d, "yyyy-MM-dd"),
+        "underscored": F.date_format(d, "yyyy_MM_dd"),
+        "from_stamp": F.concat(F.date_format(d, "yyyyMMdd"), F.lit("T0000")),
+        "to_stamp": F.concat(F.date_format(d, "yyyyMMdd"), F.lit("T2359")),
+    }
+
+
+def truncate_time(c: Column | str, unit: str) -> Column:
+    """Truncate a timestamp to ``day``, ``month`` or ``year``."""
+    if unit not in ("day", "month", "year"):
+        raise ValueError(f"unit must be day, month or year, got {unit!r}")
+    return F.date_trunc(unit, _col(c))

@@ -41,3 +41,20 @@ def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame
 def with_source_file(df: DataFrame) -> DataFrame:
     """Tag each row with the file it was read from."""
     return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def read_listing_feed(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    """Listings of several exchange files (JSON arrays) as one frame; repeats are kept."""
+    return spark.read.schema(schema).option("multiLine", True).json(paths)
+
+
+def json_to_parquet(spark: SparkSession, src: str, dst: str, schema: StructType | str) -> int:
+    """Convert JSON-array feed files to Parquet, nesting kept; an empty feed writes nothing.
+
+    Returns the number of rows written.
+    """
+    df = read_json_array(spark, src, schema)
+    if df.isEmpty():
+        return 0
+    df.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst).count()

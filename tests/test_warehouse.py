@@ -90,3 +90,14 @@ def test_streamed_candles_equal_batch_in_any_arrival_order(spark, small_root, tm
     # restart: nothing new arrives, nothing changes
     stream_into_warehouse(stream, lambda b: W.load_bar_batch(store, b, companies), ckpt)
     assert natural_rows(store.read("fact_candles"), "fact_candles") == got
+
+
+def test_ingest_restart_adds_nothing_twice(spark, small_root, tmp_path):
+    from marketlake import jobs
+
+    lake, ckpt = str(tmp_path / "lake"), str(tmp_path / "ckpt")
+    first = jobs.ingest_new_bar_files(spark, small_root, lake=lake, checkpoint=ckpt)
+    n = first.count()
+    again = jobs.ingest_new_bar_files(spark, small_root, lake=lake, checkpoint=ckpt)
+    assert again.count() == n == Model.from_root(spark, small_root).bar_responses.count()
+    assert again.select("response_id").distinct().count() == n
