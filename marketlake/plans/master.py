@@ -332,18 +332,22 @@ class MasterData:
     @property
     def dim_companies(self) -> DataFrame:
         if "dim_companies" not in self._cache:
+            exchanges = exchanges_added(self.markets, regions_added(self.markets))
             self._cache["dim_companies"] = denormalize_companies(
-                self.companies, self.exchanges, self.regions, self.industries, self.sic_industries
+                self.companies, exchanges, industries_added(self.listings), self.sic_industries
             )
         return self._cache["dim_companies"]
 
 
-def denormalize_companies(companies, exchanges, regions, industries, sics, key_start: int = 0) -> DataFrame:
-    """Company versions with exchange, region, industry and SIC names (left joins: misses give null)."""
+def denormalize_companies(companies, exchanges, industries, sics, key_start: int = 0) -> DataFrame:
+    """Company versions with exchange, region, industry and SIC names (left joins: misses give null).
+
+    An exchange row names the region it is linked to, so no region lookup is needed.
+    """
+    region = "region_name" if "region_name" in exchanges.columns else "region"
     ex = exchanges.select(
-        F.col("exchange_name").alias("company_exchange_name"), F.col("exchange_region_id").alias("_rid")
+        F.col("exchange_name").alias("company_exchange_name"), F.col(region).alias("company_region_name")
     )
-    rg = regions.select(F.col("region_id").alias("_rid"), F.col("region_name").alias("company_region_name"))
     ind = industries.select(
         F.col("industry_name").alias("company_industry_name"),
         F.col("industry_sector").alias("company_industry_sector"),
@@ -355,7 +359,6 @@ def denormalize_companies(companies, exchanges, regions, industries, sics, key_s
     )
     j = (
         companies.join(ex, "company_exchange_name", "left")
-        .join(rg, "_rid", "left")
         .join(ind, ["company_industry_name", "company_industry_sector"], "left")
         .join(sic, "company_sic_id", "left")
     )

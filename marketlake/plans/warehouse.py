@@ -92,8 +92,7 @@ def load_dim_companies_upto(store: Store, day) -> None:
             dim.select("company_ticket", "company_is_delisted"), ["company_ticket", "company_is_delisted"], "left_anti"
         )
     rows = M.denormalize_companies(
-        new, store.read("exchanges"), store.read("regions"), store.read("industries"), store.read("sic_industries"),
-        max_key(dim, "company_key"),
+        new, store.read("exchanges"), store.read("industries"), store.read("sic_industries"), max_key(dim, "company_key")
     )
     insert_missing(store, "dim_companies", rows, ["company_ticket", "company_is_delisted"])
 
