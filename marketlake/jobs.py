@@ -7,6 +7,8 @@ write them under the session's shared folder and return a summary.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,15 @@ from marketlake.plans.master import (
     company_renames as _company_renames,
     listing_universe as _listing_universe,
 )
+from marketlake.plans import master as M
+from marketlake.plans import warehouse as W
 from marketlake.plans.model import Model
+from marketlake.plans.store import Store, materialize
+from marketlake.schemas import MASTER_TABLES, WAREHOUSE_TABLES
+from marketlake.session import new_work_dir
+from marketlake.sinks.files import CSV_READ_OPTIONS, export_csv, land_partitioned, write_json_lines
 from marketlake.sources.tables import Feeds
+from marketlake.streaming.loads import file_stream, ingest_files, stream_into_warehouse
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -340,14 +349,6 @@ def table_counts(spark, root):
 
 
 # ------------------------------------------------------------------ jobs that store tables
-import os as _os
-
-from marketlake.plans import warehouse as W
-from marketlake.plans.store import Store, materialize
-from marketlake.schemas import MASTER_TABLES, WAREHOUSE_TABLES
-from marketlake.session import new_work_dir
-from marketlake.sinks.files import CSV_READ_OPTIONS, export_csv, land_partitioned, write_json_lines
-from marketlake.streaming.loads import file_stream, ingest_files, stream_into_warehouse
 
 
 def _store(spark, purpose: str, store_root: str | None = None) -> Store:
@@ -402,7 +403,7 @@ def _views(m: Model) -> dict[str, DataFrame]:
 
 def export_dashboard_csv(spark, root, run_date: str = "2025-04-02", out_root: str | None = None):
     """Write the seven warehouse views as CSV (header, alphabetical columns) into ``<out>/<run_date>/``."""
-    folder = _os.path.join(out_root or new_work_dir(spark, "export"), run_date)
+    folder = os.path.join(out_root or new_work_dir(spark, "export"), run_date)
     out = []
     for view, df in _views(_model(spark, root)).items():
         df = materialize(df)
@@ -413,7 +414,7 @@ def export_dashboard_csv(spark, root, run_date: str = "2025-04-02", out_root: st
 
 def read_exported_csv(spark, folder: str, view: str) -> DataFrame:
     """Read one exported view back (all columns as text)."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(_os.path.join(folder, view))
+    return spark.read.options(**CSV_READ_OPTIONS).csv(os.path.join(folder, view))
 
 
 def land_news_by_batch(spark, root, lake: str | None = None, relanded: int = 2):
@@ -448,8 +449,6 @@ def publish_daily_bars(spark, root, lake: str | None = None):
 
 def snapshot_clean_entities(spark, root, batch_date: str = "2025-03-10", out_root: str | None = None):
     """Write one snapshot's five cleaned entities as JSON Lines under ``<entity>/batch_date=<d>``."""
-    from marketlake.plans import master as M
-
     f = Feeds(spark, root)
     d = F.lit(batch_date).cast("date")
     listings = f.listings.where(F.col("snapshot_date") == d)
@@ -471,7 +470,7 @@ def snapshot_clean_entities(spark, root, batch_date: str = "2025-03-10", out_roo
     base = out_root or new_work_dir(spark, "snapshots")
     out = []
     for name, df in entities.items():
-        path = _os.path.join(base, name, f"batch_date={batch_date}")
+        path = os.path.join(base, name, f"batch_date={batch_date}")
         write_json_lines(df, path)
         out.append((name, spark.read.text(path).count()))
     return spark.createDataFrame(out, "entity string, rows bigint")
@@ -479,8 +478,8 @@ def snapshot_clean_entities(spark, root, batch_date: str = "2025-03-10", out_roo
 
 def _feed_source(root: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern of a landed feed: a folder of parts, or one file in ``root``."""
-    path = _os.path.join(root, f"{name}.parquet")
-    if "://" not in root and _os.path.isfile(path):
+    path = os.path.join(root, f"{name}.parquet")
+    if "://" not in root and os.path.isfile(path):
         return root, f"{name}.parquet"
     return path, None
 
@@ -490,8 +489,8 @@ def ingest_new_bar_files(spark, root, lake: str | None = None, checkpoint: str |
     f = Feeds(spark, root)
     folder, pattern = _feed_source(root, "bar_responses")
     work = new_work_dir(spark, "bar-ingest")
-    lake = lake or _os.path.join(work, "lake")
-    checkpoint = checkpoint or _os.path.join(work, "checkpoint")
+    lake = lake or os.path.join(work, "lake")
+    checkpoint = checkpoint or os.path.join(work, "checkpoint")
     stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch=1)
     ingest_files(stream, lake, "request_date", checkpoint)
     return spark.read.parquet(lake).select(*f.bar_responses.columns)
@@ -501,12 +500,12 @@ def stream_candles(spark, root, store_root: str | None = None, checkpoint: str |
     """Incremental candle load from the bar-response stream."""
     f = Feeds(spark, root)
     work = new_work_dir(spark, "candle-stream")
-    store = Store(spark, store_root or _os.path.join(work, "warehouse"))
+    store = Store(spark, store_root or os.path.join(work, "warehouse"))
     companies = materialize(_master(spark, root).companies)
     folder, pattern = _feed_source(root, "bar_responses")
     stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch=1)
     stream_into_warehouse(
-        stream, lambda b: W.load_bar_batch(store, b, companies), checkpoint or _os.path.join(work, "checkpoint")
+        stream, lambda b: W.load_bar_batch(store, b, companies), checkpoint or os.path.join(work, "checkpoint")
     )
     return store.read_or_empty("fact_candles").select(
         "ticker", "trade_date", "company_id", "candle_volume", "candle_volume_weighted", "candle_open",
@@ -518,12 +517,12 @@ def stream_news(spark, root, store_root: str | None = None, checkpoint: str | No
     """Incremental news load from the article stream; returns the company bridge."""
     f = Feeds(spark, root)
     work = new_work_dir(spark, "news-stream")
-    store = Store(spark, store_root or _os.path.join(work, "warehouse"))
+    store = Store(spark, store_root or os.path.join(work, "warehouse"))
     companies = materialize(_master(spark, root).companies)
     folder, pattern = _feed_source(root, "news_feed")
     stream = file_stream(spark, folder, f.news_feed.schema, pattern, files_per_batch=1)
     stream_into_warehouse(
-        stream, lambda b: W.load_news_batch(store, b, companies), checkpoint or _os.path.join(work, "checkpoint")
+        stream, lambda b: W.load_news_batch(store, b, companies), checkpoint or os.path.join(work, "checkpoint")
     )
     return store.read_or_empty("fact_news_companies").select(
         "url", "ticker", "company_id", "new_company_relevance_score", "new_company_ticker_sentiment_score",

@@ -27,7 +27,7 @@ def window_rank(c: Column | str = "fetch_window") -> Column:
     return rank_in(WINDOW_ORDER, c)
 
 
-def _row_hash() -> Column:
+def fetch_tiebreak() -> Column:
     # Deterministic last tie-break between fetches equal in time and window.
     return F.xxhash64("title", "time_published", "summary", "overall_sentiment_score",
                       "overall_sentiment_label", "source", "authors", "topics", "ticker_sentiment")
@@ -35,7 +35,7 @@ def _row_hash() -> Column:
 
 def fetch_order() -> list[Column]:
     """Total order of the fetches of one URL: earliest first."""
-    return [F.col("fetched_at"), window_rank(), _row_hash()]
+    return [F.col("fetched_at"), window_rank(), fetch_tiebreak()]
 
 
 def kept_articles(feed: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def kept_articles(feed: DataFrame) -> DataFrame:
 
 def merge_news_windows(feed: DataFrame) -> DataFrame:
     """One row per (batch_date, url): windows seen, fetch count and the first fetch's fields."""
-    first = F.min(F.struct(F.col("fetched_at"), window_rank().alias("w"), _row_hash().alias("h"),
+    first = F.min(F.struct(F.col("fetched_at"), window_rank().alias("w"), fetch_tiebreak().alias("h"),
                            F.col("title"), F.col("time_published"), F.col("overall_sentiment_score")))
     agg = feed.groupBy("batch_date", "url").agg(
         F.array_sort(F.collect_set("fetch_window")).alias("windows"),

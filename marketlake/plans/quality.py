@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import publish_date, publish_seconds, utc_date_of_instant
 from marketlake.operators.checks import check_columns, check_unique
 from marketlake.plans.master import clean_listings, company_candidates
-from marketlake.plans.news import SENTIMENT_LABELS, window_rank, _row_hash
+from marketlake.plans.news import SENTIMENT_LABELS, window_rank, fetch_tiebreak
 
 
 def bar_quality_checks(daily_bars: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ def bar_corrections(parsed: DataFrame) -> DataFrame:
 def news_revisions(feed: DataFrame) -> DataFrame:
     """URLs whose overall sentiment differs between fetches (null counts as a value)."""
     s = F.col("overall_sentiment_score")
-    first = F.min(F.struct(F.col("fetched_at"), window_rank().alias("w"), _row_hash().alias("h"), s.alias("s")))
+    first = F.min(F.struct(F.col("fetched_at"), window_rank().alias("w"), fetch_tiebreak().alias("h"), s.alias("s")))
     # Latest fetch; equal times prefer pm, then am, then day.
-    last = F.max(F.struct(F.col("fetched_at"), window_rank().alias("w"), _row_hash().alias("h"), s.alias("s")))
+    last = F.max(F.struct(F.col("fetched_at"), window_rank().alias("w"), fetch_tiebreak().alias("h"), s.alias("s")))
     agg = feed.groupBy("url").agg(
         (F.count_distinct(s) + F.max(s.isNull().cast("int"))).alias("scores"),
         first.getField("s").alias("first_score"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import calendar_attributes, utc_date_of_instant
@@ -30,7 +30,7 @@ from marketlake.plans import master as M
 from marketlake.plans import news as N
 from marketlake.plans.model import Model
 from marketlake.plans.store import Store, insert_missing, materialize, replace_rows_of, upsert
-from marketlake.schemas import FACT_TABLES, MASTER_TABLES, TABLES, WAREHOUSE_TABLES
+from marketlake.schemas import FACT_TABLES, TABLES
 from marketlake.sources.bars import parse_bar_responses
 
 
@@ -121,7 +121,7 @@ def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None
     topics = N.topic_names(feed)
     insert_missing(store, "dim_topics", topics, ["topic_name"], ["first_batch", "topic_name"])
     kept = N.kept_articles(feed).withColumns(
-        {"fetch_rank": N.window_rank(), "fetch_hash": N._row_hash()}
+        {"fetch_rank": N.window_rank(), "fetch_hash": N.fetch_tiebreak()}
     )
     kept = materialize(kept)
     load_dates(store, kept.select("publish_date"))
@@ -214,7 +214,7 @@ def full_refresh(store: Store, model: Model) -> DataFrame:
     store.overwrite("dim_time", model.dim_time)
     store.overwrite("dim_companies", model.dim_companies)
     store.overwrite("dim_topics", model.dim_topics)
-    kept = model.kept_articles.withColumns({"fetch_rank": N.window_rank(), "fetch_hash": N._row_hash()})
+    kept = model.kept_articles.withColumns({"fetch_rank": N.window_rank(), "fetch_hash": N.fetch_tiebreak()})
     store.overwrite("dim_news", model.dim_news.join(
         kept.select(F.col("url").alias("new_url"), "fetched_at", "fetch_rank", "fetch_hash"), "new_url"))
     store.overwrite("fact_candles", C.load_fact_candles_with_source(model.daily_bars, model.companies, model.dim_time))

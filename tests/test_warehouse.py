@@ -71,7 +71,7 @@ def test_full_refresh_restarts_keys_and_resolves_foreign_keys(spark, built):
 
 
 def test_streamed_candles_equal_batch_in_any_arrival_order(spark, small_root, tmp_path):
-    from marketlake.streaming.loads import file_stream, stream_into_warehouse
+    from marketlake.streaming.loads import stream_into_warehouse
 
     m = Model.from_root(spark, small_root)
     # Land the responses as one file per response, newest first, so refetches arrive before originals.
