@@ -80,14 +80,14 @@ def _typed(e: DataFrame) -> DataFrame:
     return nums.select(
         *_META,
         "ticker",
-        F.col(_NUM["t"]).cast("bigint").alias("epoch_ms"),
+        F.col(_NUM["t"]).try_cast("bigint").alias("epoch_ms"),
         round_half_even_long(F.col(_NUM["v"])).alias("volume"),
         F.col(_NUM["vw"]).alias("volume_weighted"),
         F.col(_NUM["o"]).alias("open"),
         F.col(_NUM["c"]).alias("close"),
         F.col(_NUM["h"]).alias("high"),
         F.col(_NUM["l"]).alias("low"),
-        F.col(_NUM["n"]).cast("bigint").alias("num_of_trades"),
+        F.col(_NUM["n"]).try_cast("bigint").alias("num_of_trades"),
         F.when(F.lower(_RAW["otc"]) == "true", F.lit(True)).alias("is_otc"),
         problem.alias("problem"),
     )
