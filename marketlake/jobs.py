@@ -200,6 +200,11 @@ def moving_average_close(spark, root):
     return A.moving_average_close(_model(spark, root).candles)
 
 
+def weekly_candles(spark, root):
+    """Weekly OHLC roll-up of each ticker's candles."""
+    return A.weekly_candles(_model(spark, root).candles)
+
+
 def sector_returns_daily(spark, root):
     m = _model(spark, root)
     return A.sector_returns_daily(A.daily_returns(m.candles), m.companies)

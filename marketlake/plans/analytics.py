@@ -195,3 +195,27 @@ def sector_returns_daily(returns: DataFrame, companies: DataFrame) -> DataFrame:
             F.max("day_return").alias("max_return"),
         )
     )
+
+
+def weekly_candles(candles: DataFrame) -> DataFrame:
+    """Weekly OHLC bars per ticker (weeks start on Monday).
+
+    open is the first candle's open and close the last candle's close of the
+    week, high and low the extremes, volume the total and vwap the
+    volume-weighted average of the daily volume-weighted prices.  One grouped
+    aggregation with map-side partial aggregation.
+    """
+    week = F.date_trunc("week", F.col("trade_date")).cast("date")
+    agg = candles.groupBy("ticker", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("candles"),
+        F.min_by("candle_open", "trade_date").alias("open"),
+        F.max("candle_high").alias("high"),
+        F.min("candle_low").alias("low"),
+        F.max_by("candle_close", "trade_date").alias("close"),
+        F.sum("candle_volume").alias("volume"),
+        F.sum(F.col("candle_volume_weighted") * F.col("candle_volume")).alias("_pv"),
+    )
+    return agg.select(
+        "ticker", "week_start", F.col("candles").cast("int"), "open", "high", "low", "close", "volume",
+        F.when(F.col("volume") != 0, F.col("_pv") / F.col("volume")).alias("vwap"),
+    )

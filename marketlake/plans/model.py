@@ -95,8 +95,10 @@ class Model:
         """Unkeyed candle rows (same rows as fact_candles, without surrogate or calendar keys)."""
         return self._get(
             "candles", lambda: C.attach_current_company(self.daily_bars, "ticker", "trade_date", self.companies)
-            .select("ticker", "trade_date", "company_id", F.col("close").alias("candle_close"),
-                    F.col("volume").alias("candle_volume"))
+            .select("ticker", "trade_date", "company_id", F.col("open").alias("candle_open"),
+                    F.col("high").alias("candle_high"), F.col("low").alias("candle_low"),
+                    F.col("close").alias("candle_close"), F.col("volume").alias("candle_volume"),
+                    F.col("volume_weighted").alias("candle_volume_weighted"))
         )
 
     @property

@@ -654,3 +654,11 @@ UNION ALL SELECT 'sic_industries', (SELECT count(*) FROM (
   WHERE sic IS NOT NULL AND sicIndustry IS NOT NULL AND sicSector IS NOT NULL AND regexp_matches(sic, '^[0-9]+$')
     AND TRY_CAST(sic AS INTEGER) IS NOT NULL))
 UNION ALL SELECT 'companies', (SELECT count(*) FROM ({_F["cand"][1]}) WHERE snapshot_date = {_SNAP})"""
+
+WEEKLY_CANDLES = _with("""
+SELECT ticker, CAST(date_trunc('week', trade_date) AS DATE) AS week_start, CAST(count(*) AS INTEGER) AS candles,
+       arg_min(candle_open, trade_date) AS open, max(candle_high) AS high, min(candle_low) AS low,
+       arg_max(candle_close, trade_date) AS close, sum(candle_volume) AS volume,
+       CASE WHEN sum(candle_volume) <> 0
+            THEN sum(candle_volume_weighted * candle_volume) / sum(candle_volume) END AS vwap
+FROM candles GROUP BY ALL""", "candles")
