@@ -61,3 +61,31 @@ def test_bridges_by_url_and_by_title(spark):
     assert bridge == {("u1", "Tech"): 0.5, ("u1", "Earnings"): 0.7}
     fan = sorted((r["source_url"], r["url"], r["topic_name"]) for r in N.load_fact_news_topics_by_title(kept, dim).collect())
     assert fan == [("u1", "u1", "Earnings"), ("u1", "u1", "Tech"), ("u1", "u2", "Earnings"), ("u1", "u2", "Tech")]
+
+
+def test_earlier_fetch_arriving_later_replaces_the_article_and_its_bridges(spark):
+    from marketlake.plans.store import Store
+    from marketlake.plans.warehouse import load_news_batch
+    from marketlake.session import new_work_dir
+
+    companies = spark.createDataFrame(
+        [("c1", "ABC", False, dt.date(2025, 3, 3))],
+        "company_id string, company_ticket string, company_is_delisted boolean, update_date date",
+    )
+    mention = [("ABC", "0.9", "0.4", "Bullish")]
+    late = article("u1", "20250312T100000", topics=[("Tech", "0.5")], mentions=mention,
+                   at=dt.datetime(2025, 3, 14, 0, 5), score=0.7)
+    early = article("u1", "20250312T100000", topics=[("Energy", "0.8")], mentions=[("ABC", "0.2", "-0.3", "Bearish")],
+                    at=dt.datetime(2025, 3, 13, 0, 5), score=0.1)
+    other = article("u2", "20250312T110000", topics=[("Tech", "0.3")])
+    store = Store(spark, new_work_dir(spark, "test-news-upsert"))
+    load_news_batch(store, spark.createDataFrame([late, other], FEED), companies)
+    key = store.read("dim_news").where("new_url = 'u1'").first()["new_id"]
+    load_news_batch(store, spark.createDataFrame([early], FEED), companies)
+    load_news_batch(store, spark.createDataFrame([late], FEED), companies)
+    dim = {r["new_url"]: r for r in store.read("dim_news").collect()}
+    assert len(dim) == 2 and dim["u1"]["new_id"] == key and dim["u1"]["new_overall_sentiment_score"] == 0.1
+    topics = sorted((r["url"], r["topic_name"], r["new_topic_relevance_score"]) for r in store.read("fact_news_topics").collect())
+    assert topics == [("u1", "Energy", 0.8), ("u2", "Tech", 0.3)]
+    comp = [(r["url"], r["new_company_ticker_sentiment_label"]) for r in store.read("fact_news_companies").collect()]
+    assert comp == [("u1", "Bearish")]
