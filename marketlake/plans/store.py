@@ -160,13 +160,28 @@ def upsert(
     if not better.isEmpty():
         affected = better.select(F.col("_old_part").alias(part)).union(better.select(part)).distinct()
         better = better.drop("_old_part") if part in keys else better
-        keep = existing.join(affected, part, "left_semi").join(better.select(*keys), keys, "left_anti")
         repl = better.withColumn(key_col, F.col("_old_key")).select(*existing.columns)
-        store.overwrite_partitions(name, materialize(keep.unionByName(repl)))
+        _rewrite(store, name, existing, affected, existing.join(better.select(*keys), keys, "left_anti"), repl)
     store.append(name, assign_keys(new, key_col, key_order, start))
     return new.select(*_cols(keys, part)).unionByName(better.select(*_cols(keys, part)))
 
 
+def _rewrite(store: Store, name: str, existing: DataFrame, affected: DataFrame, kept: DataFrame, added: DataFrame) -> None:
+    """Rewrite the ``affected`` partitions as ``kept`` rows plus ``added`` rows.
+
+    A dynamic overwrite cannot empty a partition that receives no rows, so in
+    the rare case where an affected partition ends up empty the whole table is
+    rewritten instead (from a checkpoint, never from the files being replaced).
+    """
+    part = store.partition(name)
+    rows = materialize(kept.join(affected, part, "left_semi").unionByName(added))
+    emptied = affected.join(rows.select(part).distinct(), part, "left_anti")
+    if emptied.isEmpty():
+        store.overwrite_partitions(name, rows)
+    else:
+        store.overwrite(name, materialize(kept.join(affected, part, "left_anti").unionByName(rows)))
+
+
 def _cols(keys: Sequence[str], part: str) -> list[str]:
     return list(keys) + ([part] if part not in keys else [])
 
@@ -193,5 +208,4 @@ def replace_rows_of(
             store.append(name, fresh)
         return
     affected = stale_parts.unionByName(fresh.select(part)).distinct()
-    keep = existing.join(affected, part, "left_semi").join(ids, owner_key, "left_anti")
-    store.overwrite_partitions(name, materialize(keep.unionByName(fresh.select(*existing.columns))))
+    _rewrite(store, name, existing, affected, existing.join(ids, owner_key, "left_anti"), fresh.select(*existing.columns))

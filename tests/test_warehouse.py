@@ -101,3 +101,31 @@ def test_ingest_restart_adds_nothing_twice(spark, small_root, tmp_path):
     again = jobs.ingest_new_bar_files(spark, small_root, lake=lake, checkpoint=ckpt)
     assert again.count() == n == Model.from_root(spark, small_root).bar_responses.count()
     assert again.select("response_id").distinct().count() == n
+
+
+def test_upsert_moving_a_row_clears_its_emptied_partition(spark):
+    import datetime as dt
+
+    from marketlake.plans.store import upsert
+
+    store = Store(spark, new_work_dir(spark, "test-upsert"))
+    cols = ("new_id bigint, new_url string, new_title string, new_time_published string, new_authors array<string>, "
+            "new_summary string, new_source string, new_overall_sentiment_score double, "
+            "new_overall_sentiment_label string, news_time_id bigint, fetched_at timestamp, fetch_rank int, "
+            "fetch_hash bigint, publish_date date")
+
+    def rows(*r):
+        return spark.createDataFrame(list(r), cols).drop("new_id")
+
+    def row(url, day, at):
+        # Made-up article rows.
+        return (None, url, "t", "x", [], "s", "src", 0.1, "Neutral", None, at, 0, 0, day)
+
+    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    upsert(store, "dim_news", rows(row("a", d1, dt.datetime(2025, 3, 3)), row("b", d2, dt.datetime(2025, 3, 3))),
+           ["new_url"], ["fetched_at", "fetch_rank", "fetch_hash"], ["publish_date", "new_url"])
+    # An earlier fetch of "a" dated d2: "a" moves out of d1, which becomes empty.
+    upsert(store, "dim_news", rows(row("a", d2, dt.datetime(2025, 3, 2))),
+           ["new_url"], ["fetched_at", "fetch_rank", "fetch_hash"], ["publish_date", "new_url"])
+    got = sorted((r["new_url"], r["publish_date"], r["new_id"]) for r in store.read("dim_news").collect())
+    assert got == [("a", d2, 1), ("b", d2, 2)]
