@@ -100,3 +100,36 @@ def test_master_load_is_rerun_safe(spark):
     load_master_batch(store, listings.where("snapshot_date = DATE'2025-03-03'"), mk)
     assert snapshot() == first
     assert len(first["companies"]) == 2 and len(first["exchanges"]) == 2
+
+
+def test_day_by_day_equals_one_batch(spark):
+    from marketlake.plans.warehouse import build_master_data
+
+    d3 = dt.date(2025, 3, 17)
+    rows = [
+        listing("a1", "ABC", sic="1000", names=("Mfg", "Widgets")),
+        listing("b1", "BBB", sic="2000", day=D2, names=("Mfg", "Widgets")),  # second code, same names
+        listing("b2", "BBB", sic="1999", day=D1, names=("Mfg", "Gadgets")),
+        listing("a2", "ABC", delisted=True, day=D2),
+        listing("a1", "ABC", name="RENAMED", day=d3),
+        listing("c1", "CCC", exchange="NASDAQ", day=d3, sic="3000", names=("Svc", "Cloud")),
+    ]
+    listings = spark.createDataFrame(rows, LISTING)
+    mk = spark.createDataFrame(
+        [("Equity", "United States", "NYSE", "09:30", "16:00", "open", "", D1),
+         ("Equity", "United States", "NASDAQ, NYSE", "09:30", "16:00", "open", "", D2),
+         ("Equity", " Japan", "Tokyo, ", "09:00", "15:00", "open", "", D2),
+         ("Equity", " Japan", "Tokyo, Nagoya", "", "15:00", "open", "", D1)],
+        MARKET,
+    )
+
+    def tables(per_snapshot):
+        store = Store(spark, new_work_dir(spark, "test-master-days"))
+        build_master_data(store, listings, mk, per_snapshot=per_snapshot)
+        return {t: sorted(tuple(r) for r in store.read_or_empty(t).collect())
+                for t in ("regions", "exchanges", "industries", "sic_industries", "companies", "company_rejects")}
+
+    daily, batch = tables(True), tables(False)
+    assert daily == batch
+    assert {r[1] for r in daily["exchanges"]} == {"NYSE", "NASDAQ", "Tokyo"}
+    assert [r[0] for r in daily["sic_industries"]] == [1000, 1999, 3000]
