@@ -168,7 +168,10 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULES) ->
 
     Null and empty texts have no words and fail the length rule; repeated rows are judged alike.
     """
-    return measure(docs).where(verdict(rules)).select(*docs.columns)
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("_doc")
+    measured = measure(docs.select(row, docs["text"])).select("_doc", verdict(rules).alias("_good"))
+    # A filter would be pushed below the measures and repeat them for each mention, so rejected rows explode to nothing.
+    return measured.select(F.explode(F.when(F.col("_good"), F.array("_doc"))).alias("_doc")).select("_doc.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
