@@ -31,8 +31,8 @@ SPLIT = regex.compile(
 )
 CUT = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 PIECE = 1 << 16  # characters after which a text is cut at the next certain boundary
-KNOWN_WORDS = 500_000
-KNOWN_STATES = 200_000
+KNOWN_WORDS = 200_000  # bounds on what a worker remembers; it starts anew beyond them
+KNOWN_STATES = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -121,7 +121,9 @@ class TokenCounter:
                 if len(word) <= 64:
                     words[word] = n
             total += n
-        if len(words) > KNOWN_WORDS or len(self.opened) > KNOWN_STATES:
+        if len(words) > KNOWN_WORDS:
+            words.clear()
+        if len(self.opened) > KNOWN_STATES:
             self._restart()
         return total
 
