@@ -6,8 +6,8 @@
    Similar texts share a long common prefix in most orders, so each text is compared with the few rows before
    it.  In a crowded region, such as texts that quote one passage, many rows agree in the first hashes and the
    later ones decide who is next to whom: the depth adapts to the region, and no group is ever paired in full.
-3. Candidates are confirmed on the full shingle sets.  The closest partners come first; other candidates are
-   only confirmed where they would join two groups.
+3. Candidates are confirmed on the full shingle sets.  The closest partners come first; then the forest is
+   searched again for all pairs that would join two groups.
 4. Confirmed links become groups by repeated star contraction on tables; nothing is collected.
 
 A pair at similarity 0.8 is missed by all twelve orders about once in ten million cases.
@@ -30,7 +30,8 @@ TREES = 12
 DEPTH = 12  # minimum hashes in the sort key of a tree
 STRIDE = 4  # between the first hashes of two trees; a key wraps around the signature
 HASHES = TREES * STRIDE
-NEIGHBOURS = 24
+NEIGHBOURS = 32  # rows of a sorted order within which partners are sought
+PARTNERS = 2  # closest partners that every row gets in each tree of the first search
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
 _random = np.random.default_rng(11)
@@ -76,29 +77,54 @@ def _sets(width: int):
     return sets
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each row of a sorted order with the rows shortly before it that share enough of its key."""
-    keys, nodes = np.empty((0, DEPTH + 1), np.uint32), np.empty(0, np.int64)
-    for batch in batches:
-        n = len(batch)
-        if not n:
-            continue
-        raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, DEPTH)
-        tree = np.asarray(batch.column(0)).astype(np.uint32)[:, None]
-        old = len(nodes)
-        keys = np.concatenate([keys, np.hstack([tree, raw])])
-        nodes = np.concatenate([nodes, np.asarray(batch.column(2))])
-        for step in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
-            same = keys[step:] == keys[:-step]
-            agree = same[:, 1:].sum(axis=1)
-            fits = same[:, 0] & same[:, 1] & (agree >= AGREEING)
-            fits[: max(0, old - step)] = False  # both rows came with an earlier batch
-            a, b = nodes[:-step][fits], nodes[step:][fits]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree[fits].astype(np.int32))],
-                ["u", "v", "agree"],
-            )
-        keys, nodes = keys[-NEIGHBOURS:], nodes[-NEIGHBOURS:]
+def _neighbours(partners: int | None):
+    """Pair each row of a sorted order with rows shortly before it that share enough of its key.
+
+    Rows already known to be in one group are not paired.  With ``partners`` given, a pair is left out if both
+    its rows have so many closer ones.
+    """
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = np.empty((0, DEPTH + 1), np.uint32)
+        nodes, groups, found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            n, old = len(batch), len(nodes)
+            if not n:
+                continue
+            raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, DEPTH)
+            tree = np.asarray(batch.column(0)).astype(np.uint32)[:, None]
+            keys = np.concatenate([keys, np.hstack([tree, raw])])
+            nodes = np.concatenate([nodes, np.asarray(batch.column(2))])
+            groups = np.concatenate([groups, np.asarray(batch.column(3))])
+            found = np.concatenate([found, np.zeros(n, np.int64)])
+            for step in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
+                fits = (keys[step:, :2] == keys[:-step, :2]).all(axis=1) & (groups[step:] != groups[:-step])
+                fits[: max(0, old - step)] = False  # both rows came with an earlier batch
+                if partners is not None:
+                    fits &= (found[step:] < partners) | (found[:-step] < partners)
+                at = np.flatnonzero(fits)
+                agree = (keys[at + step, 1:] == keys[at, 1:]).sum(axis=1)
+                at, agree = at[agree >= AGREEING], agree[agree >= AGREEING]
+                found[at] += 1
+                found[at + step] += 1
+                a, b = nodes[at], nodes[at + step]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree.astype(np.int32))],
+                    ["u", "v", "agree"],
+                )
+            keys, nodes, groups, found = (x[-NEIGHBOURS:] for x in (keys, nodes, groups, found))
+
+    return pair
+
+
+def _candidates(texts: DataFrame, partners: int | None = None) -> DataFrame:
+    """Candidate pairs (u > v, agree) of rows (node, signature, group) over all trees of the forest."""
+    wrapped = F.concat("signature", "signature")
+    keys = F.array(*[F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH) for t in range(TREES)])
+    trees = texts.select("node", "group", F.posexplode(keys).alias("tree", "key")).select("tree", "key", "node", "group")
+    forest = trees.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
+    found = forest.mapInArrow(_neighbours(partners), "u long, v long, agree int")
+    return found.groupBy("u", "v").agg(F.max("agree").alias("agree"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -142,15 +168,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     distinct = stored(
         signed.where("n_shingles > 0").groupBy("same_set").agg(F.min("doc_id").alias("node"), F.max("signature").alias("signature"))
     )
-    wrapped = F.concat("signature", "signature")
-    trees = distinct.select(
-        "node",
-        F.posexplode(F.array(*[F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH) for t in range(TREES)])).alias("tree", "key"),
-    ).select("tree", "key", "node")
-    forest = trees.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
-    pairs = stored(
-        forest.mapInArrow(_neighbours, "u long, v long, agree int").where("u <> v").groupBy("u", "v").agg(F.max("agree").alias("agree"))
-    )
+    pairs = stored(_candidates(distinct.withColumn("group", F.col("node")), PARTNERS))
     compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
     first_text = texts.join(compared, "doc_id", "left_semi")
     sets = stored(
@@ -158,14 +176,10 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     )
     closest = Window.partitionBy("u").orderBy(F.col("agree").desc(), "v")
     ranked = pairs.withColumn("_rank", F.row_number().over(closest))
-    links = stored(_confirm(ranked.where("_rank <= 2").select("u", "v"), sets, percent))
-    found = components(links)
-    root = lambda c: found.select(F.col("node").alias(c), F.col("root").alias(f"_{c}"))
-    apart = (
-        ranked.where("_rank > 2").join(root("u"), "u", "left").join(root("v"), "v", "left")
-        .where(F.coalesce("_u", "u") != F.coalesce("_v", "v")).select("u", "v")
-    )
-    found = components(found.select(F.col("node").alias("u"), F.col("root").alias("v")).union(_confirm(apart, sets, percent)))
+    found = components(_confirm(ranked.where("_rank <= 2").select("u", "v"), sets, percent))
+    grouped = distinct.join(found, "node", "left").select("node", "signature", F.coalesce("root", "node").alias("group"))
+    between = _confirm(_candidates(stored(grouped)).select("u", "v"), sets, percent)
+    found = components(found.select(F.col("node").alias("u"), F.col("root").alias("v")).union(between))
     groups = distinct.join(found, "node", "left").select("same_set", F.coalesce("root", "node").alias("_group"))
     return signed.join(groups, "same_set", "left").select(
         "doc_id", "n_shingles", F.coalesce("_group", "doc_id").alias("component_id")
