@@ -7,7 +7,7 @@
    it.  In a crowded region, such as texts that quote one passage, many rows agree in the first hashes and the
    later ones decide who is next to whom: the depth adapts to the region, and no group is ever paired in full.
 3. Candidates are confirmed on the full shingle sets.  The closest partners come first; then the forest is
-   searched again for all pairs that would join two groups.
+   searched again for pairs that would join two groups, at last for all of them.
 4. Confirmed links become groups by repeated star contraction on tables; nothing is collected.
 
 A pair at similarity 0.8 is missed by all twelve orders about once in ten million cases.
@@ -31,7 +31,7 @@ DEPTH = 12  # minimum hashes in the sort key of a tree
 STRIDE = 4  # between the first hashes of two trees; a key wraps around the signature
 HASHES = TREES * STRIDE
 NEIGHBOURS = 32  # rows of a sorted order within which partners are sought
-PARTNERS = 2  # closest partners that every row gets in each tree of the first search
+PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
 _random = np.random.default_rng(11)
@@ -168,18 +168,23 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     distinct = stored(
         signed.where("n_shingles > 0").groupBy("same_set").agg(F.min("doc_id").alias("node"), F.max("signature").alias("signature"))
     )
-    pairs = stored(_candidates(distinct.withColumn("group", F.col("node")), PARTNERS))
-    compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    first_text = texts.join(compared, "doc_id", "left_semi")
-    sets = stored(
-        first_text.mapInArrow(_sets(width), "node long, shingles array<long>").groupBy("node").agg(F.max("shingles").alias("shingles"))
-    )
-    closest = Window.partitionBy("u").orderBy(F.col("agree").desc(), "v")
-    ranked = pairs.withColumn("_rank", F.row_number().over(closest))
-    found = components(_confirm(ranked.where("_rank <= 2").select("u", "v"), sets, percent))
-    grouped = distinct.join(found, "node", "left").select("node", "signature", F.coalesce("root", "node").alias("group"))
-    between = _confirm(_candidates(stored(grouped)).select("u", "v"), sets, percent)
-    found = components(found.select(F.col("node").alias("u"), F.col("root").alias("v")).union(between))
+    found = sets = None
+    for partners in (PARTNERS, PARTNERS, None):
+        grouped = distinct.withColumn("group", F.col("node")) if found is None else distinct.join(found, "node", "left").select(
+            "node", "signature", F.coalesce("root", "node").alias("group")
+        )
+        pairs = stored(_candidates(grouped if found is None else stored(grouped), partners))
+        if sets is None:  # every text with any candidate has one in the first search
+            compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+            own = texts.join(compared, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
+            sets = stored(own.groupBy("node").agg(F.max("shingles").alias("shingles")))
+        if partners is not None:
+            closest = Window.partitionBy("u").orderBy(F.col("agree").desc(), "v")
+            pairs = pairs.withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= partners)
+        links = _confirm(pairs.select("u", "v"), sets, percent)
+        if found is not None:
+            links = links.union(found.select(F.col("node").alias("u"), F.col("root").alias("v")))
+        found = components(links)
     groups = distinct.join(found, "node", "left").select("same_set", F.coalesce("root", "node").alias("_group"))
     return signed.join(groups, "same_set", "left").select(
         "doc_id", "n_shingles", F.coalesce("_group", "doc_id").alias("component_id")
