@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Decimal or exponent notation with an optional sign: what a JSON number or a
 # quoted number looks like.  NaN, Infinity and hex forms are not numbers here.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def numeric_text(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 # str.isspace() also treats as space.
 BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def is_blank(c: Column) -> Column:

@@ -29,7 +29,8 @@ from marketlake.plans.store import Store, materialize
 from marketlake.schemas import MASTER_TABLES, WAREHOUSE_TABLES
 from marketlake.session import new_work_dir
 from marketlake.sinks.files import CSV_READ_OPTIONS, export_csv, land_partitioned, write_json_lines
-from marketlake.sources.tables import Feeds
+from marketlake.sources.landed import ARTICLE, landed_articles, newest_files
+from marketlake.sources.tables import Feeds, read_table
 from marketlake.streaming.loads import file_stream, ingest_files, stream_into_warehouse
 
 
@@ -252,7 +253,7 @@ def load_fact_news_topics(spark, root):
 
 def load_fact_news_topics_by_title(spark, root):
     m = _model(spark, root)
-    return N.load_fact_news_topics_by_title(m.kept_articles, m.dim_news)
+    return N.load_fact_news_topics_by_title(m.kept_articles, m.articles)
 
 
 def load_fact_news_companies(spark, root):
@@ -261,15 +262,15 @@ def load_fact_news_companies(spark, root):
 
 def load_fact_news_companies_by_title(spark, root):
     m = _model(spark, root)
-    return N.load_fact_news_companies_by_title(m.kept_articles, m.companies, m.dim_news)
+    return N.load_fact_news_companies_by_title(m.kept_articles, m.companies, m.articles)
 
 
 def news_in_window(spark, root, day: str = "2025-03-12", window: str = "pm"):
-    return N.news_in_window(_model(spark, root).dim_news, day, window)
+    return N.news_in_window(_model(spark, root).articles, day, window)
 
 
 def latest_news(spark, root, n: int = 1000):
-    return N.latest_news(_model(spark, root).dim_news, n)
+    return N.latest_news(_model(spark, root).articles, n)
 
 
 def news_revisions(spark, root):
@@ -277,7 +278,7 @@ def news_revisions(spark, root):
 
 
 def news_column_checks(spark, root):
-    return Q.news_column_checks(_model(spark, root).dim_news)
+    return Q.news_column_checks(_model(spark, root).articles)
 
 
 def unresolved_mentions(spark, root):
@@ -305,7 +306,7 @@ def sentiment_next_return(spark, root):
 
 def topic_daily_activity(spark, root):
     m = _model(spark, root)
-    return A.topic_daily_activity(m.fact_news_topics, m.dim_news)
+    return A.topic_daily_activity(N.topic_elements(m.kept_articles), m.articles)
 
 
 def top_mentioned_tickers(spark, root, k: int = 10):
@@ -317,7 +318,7 @@ def source_daily_activity(spark, root):
 
 
 def sentiment_label_mix(spark, root):
-    return A.sentiment_label_mix(_model(spark, root).dim_news)
+    return A.sentiment_label_mix(_model(spark, root).articles)
 
 
 def approx_daily_distinct_tickers(spark, root):
@@ -467,7 +468,7 @@ def snapshot_clean_entities(spark, root, batch_date: str = "2025-03-10", out_roo
                 "snapshot_date", "sic", F.col("sicIndustry").alias("sic_industry"), F.col("sicSector").alias("sic_sector")
             ),
             ("sic", "sic_industry", "sic_sector"),
-        ).where(F.col("sic").rlike("^[0-9]+$")).select(
+        ).where(F.col("sic").rlike(r"^[0-9]+\z")).select(
             F.col("sic").try_cast("int").alias("sic_id"), "sic_industry", "sic_sector"
         ).where(F.col("sic_id").isNotNull()).distinct(),
         "companies": M.company_candidates(listings).drop("snapshot_date"),
@@ -533,3 +534,22 @@ def stream_news(spark, root, store_root: str | None = None, checkpoint: str | No
         "url", "ticker", "company_id", "new_company_relevance_score", "new_company_ticker_sentiment_score",
         "new_company_ticker_sentiment_label",
     )
+
+
+# ------------------------------------------------------------------ landed files
+def json_feed_to_parquet(spark, root, folder: str | None = None):
+    """Convert landed JSON files to Parquet, one partition per file, and read the articles back.
+
+    Converting a file again replaces its partition.
+    """
+    path = folder or new_work_dir(spark, "briefs")
+    articles = landed_articles(read_table(spark, root, "landed_files"), "folder", "file_name")
+    writer = articles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("folder", "file_name").parquet(path)
+    stored = spark.read.schema(f"folder string, file_name string, {ARTICLE}").parquet(path)
+    return stored.select(*articles.columns)
+
+
+def newest_landed_file(spark, root):
+    """The articles of the last modified file of each landing folder."""
+    return landed_articles(newest_files(read_table(spark, root, "landed_files")), "folder", "file_name", "modified_at")

@@ -89,8 +89,9 @@ def sentiment_next_return(sentiment: DataFrame, returns: DataFrame) -> DataFrame
         F.lit(None).cast("double").alias("avg_sentiment"),
         F.struct(F.col("trade_date").alias("d"), F.col("day_return").alias("r")).alias("_c"),
     )
-    w = Window.partitionBy("ticker").orderBy("_d", "_k").rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.first("_c", ignorenulls=True).over(w)
+    # Newest first, so that the next candle is the latest one passed: a running value, not a frame per row.
+    w = Window.partitionBy("ticker").orderBy(F.desc("_d"), F.desc("_k")).rowsBetween(Window.unboundedPreceding, -1)
+    nxt = F.last("_c", ignorenulls=True).over(w)
     u = s.unionByName(c).withColumn("_n", nxt).where(F.col("_k") == 1)
     return u.select(
         "ticker", "publish_date", "mentions", "avg_sentiment",

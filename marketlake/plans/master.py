@@ -277,19 +277,15 @@ def companies_and_rejects(listings, exchanges, industries, sics, stored=None) ->
 class MasterData:
     """The five master tables (and company rejects) of a listing and a market feed.
 
-    Tables are lazy DataFrames built once per instance; ``persist()`` pins the
-    small parent tables so children reuse them instead of recomputing.
+    Tables are lazy DataFrames built once per instance.
     """
 
-    def __init__(self, listings: DataFrame, markets: DataFrame, persist: bool = True):
+    def __init__(self, listings: DataFrame, markets: DataFrame):
         self.listings = listings
         self.markets = markets
-        self._persist = persist
         self._cache: dict[str, DataFrame] = {}
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if self._persist:
-            df = df.persist()
         self._cache[name] = df
         return df
 

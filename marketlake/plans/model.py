@@ -1,13 +1,14 @@
 """The whole model of one set of landed feeds, built lazily and reused.
 
 ``Model`` wires master data, bars and news into the four dimensions and three
-facts.  Each table is a lazy DataFrame computed at most once per instance;
-small parents (master tables, calendar, topics, kept articles) are persisted
-so their children do not recompute them.
+facts.  A feed is opened when a table first needs it.  Nothing is kept on the
+executors, so a later job in the same session sees files landed meanwhile.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +20,37 @@ from marketlake.sources.tables import Feeds
 
 
 class Model:
-    def __init__(self, listings: DataFrame, markets: DataFrame, bar_responses: DataFrame, news_feed: DataFrame):
-        self.listings = listings
-        self.markets = markets
-        self.bar_responses = bar_responses
-        self.news_feed = news_feed
-        self.master = MasterData(listings, markets)
+    def __init__(self, feeds: Feeds):
+        self.feeds = feeds
         self._t: dict[str, DataFrame] = {}
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> "Model":
-        f = Feeds(spark, root)
-        return cls(f.listings, f.markets, f.bar_responses, f.news_feed)
+        return cls(Feeds(spark, root))
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return self.feeds.listings
+
+    @cached_property
+    def markets(self) -> DataFrame:
+        return self.feeds.markets
+
+    @cached_property
+    def bar_responses(self) -> DataFrame:
+        return self.feeds.bar_responses
+
+    @cached_property
+    def news_feed(self) -> DataFrame:
+        return self.feeds.news_feed
+
+    @cached_property
+    def master(self) -> MasterData:
+        return MasterData(self.listings, self.markets)
 
-    def _get(self, name: str, build, persist: bool = False) -> DataFrame:
+    def _get(self, name: str, build) -> DataFrame:
         if name not in self._t:
-            df = build()
-            self._t[name] = df.persist() if persist else df
+            self._t[name] = build()
         return self._t[name]
 
     # ---- bars
@@ -49,12 +64,17 @@ class Model:
 
     @property
     def daily_bars(self) -> DataFrame:
-        return self._get("daily_bars", lambda: C.daily_bars(self.parsed_bars), persist=True)
+        return self._get("daily_bars", lambda: C.daily_bars(self.parsed_bars))
 
     # ---- news
     @property
     def kept_articles(self) -> DataFrame:
-        return self._get("kept_articles", lambda: N.kept_articles(self.news_feed), persist=True)
+        return self._get("kept_articles", lambda: N.kept_articles(self.news_feed))
+
+    @property
+    def articles(self) -> DataFrame:
+        """The article dimension's rows without surrogate or calendar keys; needs the news feed only."""
+        return self._get("articles", lambda: N.article_rows(self.kept_articles))
 
     # ---- dimensions
     @property
@@ -73,15 +93,15 @@ class Model:
             )
             return C.load_dim_time(dates)
 
-        return self._get("dim_time", build, persist=True)
+        return self._get("dim_time", build)
 
     @property
     def dim_topics(self) -> DataFrame:
-        return self._get("dim_topics", lambda: N.load_dim_topics(self.news_feed), persist=True)
+        return self._get("dim_topics", lambda: N.load_dim_topics(self.news_feed))
 
     @property
     def dim_news(self) -> DataFrame:
-        return self._get("dim_news", lambda: N.load_dim_news(self.kept_articles, self.dim_time), persist=True)
+        return self._get("dim_news", lambda: N.load_dim_news(self.kept_articles, self.dim_time))
 
     # ---- facts
     @property
@@ -116,13 +136,3 @@ class Model:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-    def release(self) -> None:
-        """Unpersist every cached table of this model."""
-        for df in list(self._t.values()) + list(self.master._cache.values()):
-            try:
-                df.unpersist()
-            except Exception:
-                pass
-
-

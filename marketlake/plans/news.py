@@ -67,10 +67,9 @@ DIM_NEWS_COLUMNS = (
 )
 
 
-def dim_news_rows(kept: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Unkeyed article rows in dimension layout (plus fetch order columns)."""
-    t = dim_time.select(F.col("date").alias("publish_date"), F.col("time_id").alias("news_time_id"))
-    return kept.join(t, "publish_date", "left").select(
+def article_rows(kept: DataFrame) -> DataFrame:
+    """Kept articles under the dimension's column names, without keys."""
+    return kept.select(
         F.col("url").alias("new_url"),
         F.col("title").alias("new_title"),
         F.col("time_published").alias("new_time_published"),
@@ -80,10 +79,15 @@ def dim_news_rows(kept: DataFrame, dim_time: DataFrame) -> DataFrame:
         F.col("overall_sentiment_score").alias("new_overall_sentiment_score"),
         F.col("overall_sentiment_label").alias("new_overall_sentiment_label"),
         "publish_date",
-        "news_time_id",
     )
 
 
+def dim_news_rows(kept: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Article rows with the key of their publication date."""
+    t = dim_time.select(F.col("date").alias("publish_date"), F.col("time_id").alias("news_time_id"))
+    return article_rows(kept).join(t, "publish_date", "left")
+
+
 def load_dim_news(kept: DataFrame, dim_time: DataFrame, key_start: int = 0) -> DataFrame:
     rows = dim_news_rows(kept, dim_time)
     return assign_keys(rows, "new_id", ["publish_date", "new_url"], key_start).select(*DIM_NEWS_COLUMNS)

@@ -52,7 +52,9 @@ class Store:
         """The stored table, or None if it was never written."""
         try:
             df = self.spark.read.schema(self.schema(name)).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         cols = [c.split(" ")[0] for c in _split_ddl(self.schema(name))]
         return df.select(*cols)

@@ -3,14 +3,13 @@
 The daily jobs are expressed as batch loads that can be replayed:
 
 * ``load_master_batch`` applies listing and market snapshots (parents first:
-  regions, exchanges, industries, SIC industries, companies, rejects) and
-  records the snapshot dates it has applied, so a replayed snapshot changes
-  nothing.
+  regions, exchanges, industries, SIC industries, companies, rejects);
+  known keys are skipped, so a replayed snapshot changes nothing.
 * ``load_bar_batch`` adds missing calendar dates, then adds candles or
   replaces a stored candle when an earlier-landed copy arrives.
 * ``load_news_batch`` adds topics and dates, then articles (an earlier fetch
   replaces a stored article), then rebuilds the bridge rows of exactly the
-  articles that were added or replaced.
+  articles whose stored rows are missing or outdated.
 
 The same functions serve the daily batch jobs and the streaming
 ``foreachBatch`` loads, so streaming and batch give the same tables.
@@ -36,14 +35,11 @@ from marketlake.sources.bars import parse_bar_responses
 
 # ------------------------------------------------------------------ master data
 def load_master_batch(store: Store, listings: DataFrame, markets: DataFrame) -> None:
-    """Apply the snapshots in ``listings`` / ``markets`` that were not applied before."""
-    done = store.read("loaded_snapshots")
-    if done is not None:
-        listings = listings.join(done, "snapshot_date", "left_anti")
-        markets = markets.join(done, "snapshot_date", "left_anti")
-    dates = listings.select("snapshot_date").union(markets.select("snapshot_date")).distinct()
-    if dates.isEmpty():
-        return
+    """Apply listing and market snapshots; what is stored already stays as it is.
+
+    The two feeds of a date may come together, one after the other or in parts: known keys are never added
+    again, and the rejects of the given listings are judged anew.
+    """
     insert_missing(store, "regions", M.load_regions(markets, store.read("regions")), ["region_name"])
     regions = store.read("regions")
     insert_missing(store, "exchanges", M.load_exchanges(markets, regions, store.read("exchanges")), ["exchange_name"])
@@ -55,14 +51,24 @@ def load_master_batch(store: Store, listings: DataFrame, markets: DataFrame) ->
     companies, rejects = M.companies_and_rejects(
         listings, store.read("exchanges"), store.read("industries"), store.read("sic_industries"), stored
     )
-    added = insert_missing(store, "companies", companies, ["company_ticket", "company_is_delisted"])
-    # A row the same run added as a company is never also a reject.
-    rejects = rejects.join(
-        added.select(F.col("company_id").alias("id"), F.col("update_date").alias("snapshot_date")),
-        ["id", "snapshot_date"], "left_anti",
-    )
-    insert_missing(store, "company_rejects", rejects.dropDuplicates(["snapshot_date", "id"]), ["snapshot_date", "id"])
-    store.append("loaded_snapshots", dates)
+    rejects = materialize(rejects)
+    insert_missing(store, "companies", companies, ["company_ticket", "company_is_delisted"])
+    # A row that is stored as a company is never also a reject.
+    own = store.read("companies").select(F.col("company_id").alias("id"), F.col("update_date").alias("snapshot_date"))
+    _judge_again(store, listings, rejects.join(own, ["id", "snapshot_date"], "left_anti").dropDuplicates(["snapshot_date", "id"]))
+
+
+def _judge_again(store: Store, listings: DataFrame, rejects: DataFrame) -> None:
+    """Store ``rejects``, and drop stored rejects of these listings that no longer hold."""
+    keys = ["snapshot_date", "id"]
+    old = store.read("company_rejects")
+    if old is not None:
+        judged = listings.select(*keys).distinct()
+        outdated = old.join(judged, keys, "left_semi").join(rejects.select(*keys, "reason"), [*keys, "reason"], "left_anti")
+        if not outdated.isEmpty():
+            store.overwrite("company_rejects", materialize(old.join(judged, keys, "left_anti").unionByName(rejects)))
+            return
+    insert_missing(store, "company_rejects", rejects, keys)
 
 
 def build_master_data(store: Store, listings: DataFrame, markets: DataFrame, per_snapshot: bool = True) -> None:
@@ -128,17 +134,28 @@ def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None
     rows = N.dim_news_rows(kept, store.read("dim_time")).join(
         kept.select(F.col("url").alias("new_url"), "fetched_at", "fetch_rank", "fetch_hash"), "new_url"
     )
-    changed = upsert(store, "dim_news", rows, ["new_url"], ["fetched_at", "fetch_rank", "fetch_hash"],
-                     ["publish_date", "new_url"])
-    if changed.isEmpty():
-        return
-    urls = changed.select(F.col("new_url").alias("url"))
-    articles = kept.join(urls, "url", "left_semi")
-    dim_news = store.read("dim_news").join(changed.select("new_url"), "new_url", "left_semi")
+    version = ["fetched_at", "fetch_rank", "fetch_hash"]
+    upsert(store, "dim_news", rows, ["new_url"], version, ["publish_date", "new_url"])
+    # The bridges follow from what is stored, not from what this attempt added: if an earlier attempt failed
+    # after writing the articles, the next one still completes them.
+    dim_news = store.read("dim_news")
+    articles = kept.join(dim_news.select(F.col("new_url").alias("url"), *version), ["url", *version], "left_semi")
     topic_rows = N.topic_bridge_rows(articles, dim_news, store.read("dim_topics"))
-    replace_rows_of(store, "fact_news_topics", urls, "url", topic_rows, ["url", "topic_name"])
+    _complete_bridge(store, "fact_news_topics", articles, topic_rows, ["url", "topic_name"])
     company_rows = N.company_bridge_rows(articles, companies).drop("title")
-    replace_rows_of(store, "fact_news_companies", urls, "url", company_rows, ["url", "ticker"])
+    _complete_bridge(store, "fact_news_companies", articles, company_rows, ["url", "ticker"])
+
+
+def _complete_bridge(store: Store, name: str, articles: DataFrame, rows: DataFrame, key_order: list[str]) -> None:
+    """Replace the bridge rows of those articles whose stored rows differ from ``rows``."""
+    rows, urls, old = materialize(rows), articles.select("url"), store.read(name)
+    if old is not None:
+        values = [c for c in rows.columns if not c.endswith("_id")]
+        new, old = rows.select(*values), old.join(urls, "url", "left_semi").select(*values)
+        urls = materialize(new.exceptAll(old).union(old.exceptAll(new)).select("url").distinct())
+        if urls.isEmpty():
+            return
+    replace_rows_of(store, name, urls, "url", rows.join(urls, "url", "left_semi"), key_order)
 
 
 def landing_date(responses: DataFrame) -> DataFrame:
@@ -201,7 +218,7 @@ def full_refresh(store: Store, model: Model) -> DataFrame:
     Returns (table, rows, min_key, max_key) for the keyed tables.
     """
     for name in (*FACT_TABLES, "dim_news", "dim_topics", "dim_companies", "dim_time", "company_rejects",
-                 "companies", "sic_industries", "industries", "exchanges", "regions", "loaded_snapshots"):
+                 "companies", "sic_industries", "industries", "exchanges", "regions"):
         store.empty(name)
     m = model.master
     store.overwrite("regions", m.regions)
@@ -210,7 +227,6 @@ def full_refresh(store: Store, model: Model) -> DataFrame:
     store.overwrite("sic_industries", m.sic_industries)
     store.overwrite("companies", m.companies)
     store.overwrite("company_rejects", m.rejects)
-    store.overwrite("loaded_snapshots", model.listings.select("snapshot_date").union(model.markets.select("snapshot_date")).distinct())
     store.overwrite("dim_time", model.dim_time)
     store.overwrite("dim_companies", model.dim_companies)
     store.overwrite("dim_topics", model.dim_topics)

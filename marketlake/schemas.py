@@ -29,7 +29,6 @@ TABLES: dict[str, tuple[str, str | None, str | None]] = {
     "company_rejects": (
         "snapshot_date date, id string, ticker string, isDelisted boolean, sic string, reason string", None, None,
     ),
-    "loaded_snapshots": ("snapshot_date date", None, None),
     "dim_time": (
         "time_id bigint, date date, day_of_week string, month string, quarter string, year int", None, "time_id",
     ),
