@@ -129,7 +129,7 @@ def learn_languages(labelled: DataFrame, rows: int = TRAIN_ROWS, chars: int = TR
 
 
 def predict_languages(docs: DataFrame, field: Field) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1).  A text without letters, or null, is ``und`` with score 0."""
+    """Add ``lang_pred`` and ``score`` (0 to 1), replacing columns of these names.  A text without letters, or null, is ``und`` with score 0."""
     model = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.arrow_udf("language string, score double")
@@ -143,8 +143,9 @@ def predict_languages(docs: DataFrame, field: Field) -> DataFrame:
         )
 
     letters = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return docs.withColumn("_best", best(docs["text"])).withColumn("_letters", letters).select(
-        *docs.columns,
+        *kept,
         F.when(F.col("_letters"), F.col("_best.language")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("_letters"), F.col("_best.score")).otherwise(0.0).alias("score"),
     )

@@ -59,8 +59,8 @@ def _fill(units: DataFrame, seed: int) -> DataFrame:
                   _docs,
                   named_struct('need', _need, 'taken', cast(array() AS array<boolean>)),
                   (s, d) -> named_struct(
-                    'need', s.need - if(d.size * d.copies <= s.need, d.size * d.copies, 0D),
-                    'taken', array_append(s.taken, d.size * d.copies <= s.need)),
+                    'need', s.need - if(d.size * d.copies <= s.need, d.size * d.copies, 0),
+                    'taken', array_append(s.taken, d.size > 0 AND d.size * d.copies <= s.need)),
                   s -> s.taken)
                 """
             ),
