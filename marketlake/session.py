@@ -1,9 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that write tables put them under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), read from the running session.  The library never
-falls back to a machine-local temporary folder: a session without that
-setting is an error, and the caller (a test, a notebook) must set one.
+(``spark.checkpoint.dir``), read from the running session.  On a cluster a
+session without that setting is an error; only a single-machine session falls
+back to a temporary folder.
 """
 
 from __future__ import annotations
