@@ -6,6 +6,9 @@
    Similar texts share a long common prefix in most orders, so each text is compared with the few rows before
    it.  In a crowded region, such as texts that quote one passage, many rows agree in the first hashes and the
    later ones decide who is next to whom: the depth adapts to the region, and no group is ever paired in full.
+   Pairs that cannot be similar enough go at once: each text carries the size of its set and ``PARITY_BITS`` bits,
+   each telling whether an odd number of shingles falls on it.  Two texts differ in at least as many shingles as
+   in bits, so this test never loses a link.
 3. Candidates are confirmed on the full shingle sets.  The closest partners come first; then the forest is
    searched again for pairs that would join two groups, at last for all of them.
 4. Confirmed links become groups by repeated star contraction on tables; nothing is collected.
@@ -32,6 +35,7 @@ STRIDE = 4  # between the first hashes of two trees; a key wraps around the sign
 HASHES = TREES * STRIDE
 NEIGHBOURS = 32  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
+PARITY_BITS = 256
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
 _random = np.random.default_rng(11)
@@ -49,18 +53,27 @@ def _signature(shingles: np.ndarray) -> bytes:
     return (least >> np.uint64(32)).astype(">u4").tobytes()
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """The number of shingles (32 bits), then the parity of their number on each of ``PARITY_BITS`` places."""
+    places = (shingles * _FACTORS[1] ^ (shingles >> np.uint64(31))) % np.uint64(PARITY_BITS)
+    odd = np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.uint32(shingles.size).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, prints, signatures = [], [], []
+            counts, prints, signatures, sketches = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 counts.append(s.size)
                 twisted = s * _FACTORS[0] ^ (s >> np.uint64(29))
                 prints.append(np.array([s.sum(), (twisted * twisted).sum()], np.uint64).tobytes())
                 signatures.append(_signature(s) if s.size else b"")
+                sketches.append(_sketch(s))
+            binaries = [pa.array(x, pa.binary()) for x in (prints, signatures, sketches)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(prints, pa.binary()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "same_set", "signature"],
+                [batch.column(0), pa.array(counts, pa.int64()), *binaries],
+                ["doc_id", "n_shingles", "same_set", "signature", "sketch"],
             )
 
     return sign
@@ -77,21 +90,31 @@ def _sets(width: int):
     return sets
 
 
-def _neighbours(partners: int | None):
+def _may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether texts with these sketches, one in each row, can be ``percent`` similar."""
+    sizes_a, sizes_b = a[:, 0].astype(np.int64), b[:, 0].astype(np.int64)
+    odd = np.bitwise_count(a[:, 1:] ^ b[:, 1:]).sum(axis=1, dtype=np.int64)
+    differing = np.maximum(odd, np.abs(sizes_a - sizes_b))
+    return differing * (100 + percent) <= (sizes_a + sizes_b) * (100 - percent)
+
+
+def _neighbours(partners: int | None, percent: int):
     """Pair each row of a sorted order with rows shortly before it that share enough of its key.
 
-    Rows already known to be in one group are not paired.  With ``partners`` given, a pair is left out if both
+    A key is followed by the text's sketch, which rules out pairs that cannot be ``percent`` similar.  Rows
+    already known to be in one group are not paired.  With ``partners`` given, a pair is left out if both
     its rows have so many closer ones.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = np.empty((0, DEPTH + 1), np.uint32)
+        width = DEPTH + 1 + PARITY_BITS // 32
+        keys = np.empty((0, 1 + width), np.uint32)
         nodes, groups, found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             n, old = len(batch), len(nodes)
             if not n:
                 continue
-            raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, DEPTH)
+            raw = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, width)
             tree = np.asarray(batch.column(0)).astype(np.uint32)[:, None]
             keys = np.concatenate([keys, np.hstack([tree, raw])])
             nodes = np.concatenate([nodes, np.asarray(batch.column(2))])
@@ -103,8 +126,9 @@ def _neighbours(partners: int | None):
                 if partners is not None:
                     fits &= (found[step:] < partners) | (found[:-step] < partners)
                 at = np.flatnonzero(fits)
-                agree = (keys[at + step, 1:] == keys[at, 1:]).sum(axis=1)
-                at, agree = at[agree >= AGREEING], agree[agree >= AGREEING]
+                agree = (keys[at + step, 1 : DEPTH + 1] == keys[at, 1 : DEPTH + 1]).sum(axis=1)
+                close = (agree >= AGREEING) & _may_link(keys[at + step, DEPTH + 1 :], keys[at, DEPTH + 1 :], percent)
+                at, agree = at[close], agree[close]
                 found[at] += 1
                 found[at + step] += 1
                 a, b = nodes[at], nodes[at + step]
@@ -117,13 +141,13 @@ def _neighbours(partners: int | None):
     return pair
 
 
-def _candidates(texts: DataFrame, partners: int | None = None) -> DataFrame:
-    """Candidate pairs (u > v, agree) of rows (node, signature, group) over all trees of the forest."""
+def _candidates(texts: DataFrame, percent: int, partners: int | None = None) -> DataFrame:
+    """Candidate pairs (u > v, agree) of rows (node, signature, sketch, group) over all trees of the forest."""
     wrapped = F.concat("signature", "signature")
-    keys = F.array(*[F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH) for t in range(TREES)])
+    keys = F.array(*[F.concat(F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH), "sketch") for t in range(TREES)])
     trees = texts.select("node", "group", F.posexplode(keys).alias("tree", "key")).select("tree", "key", "node", "group")
     forest = trees.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
-    found = forest.mapInArrow(_neighbours(partners), "u long, v long, agree int")
+    found = forest.mapInArrow(_neighbours(partners, percent), "u long, v long, agree int")
     return found.groupBy("u", "v").agg(F.max("agree").alias("agree"))
 
 
@@ -164,16 +188,19 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     different texts under one doc_id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(texts.mapInArrow(_sign(width), "doc_id long, n_shingles long, same_set binary, signature binary"))
+    columns = "doc_id long, n_shingles long, same_set binary, signature binary, sketch binary"
+    signed = stored(texts.mapInArrow(_sign(width), columns))
     distinct = stored(
-        signed.where("n_shingles > 0").groupBy("same_set").agg(F.min("doc_id").alias("node"), F.max("signature").alias("signature"))
+        signed.where("n_shingles > 0").groupBy("same_set").agg(
+            F.min("doc_id").alias("node"), F.max("signature").alias("signature"), F.max("sketch").alias("sketch")
+        )
     )
     found = sets = None
     for partners in (PARTNERS, PARTNERS, None):
         grouped = distinct.withColumn("group", F.col("node")) if found is None else distinct.join(found, "node", "left").select(
-            "node", "signature", F.coalesce("root", "node").alias("group")
+            "node", "signature", "sketch", F.coalesce("root", "node").alias("group")
         )
-        pairs = stored(_candidates(grouped if found is None else stored(grouped), partners))
+        pairs = stored(_candidates(grouped if found is None else stored(grouped), percent, partners))
         if sets is None:  # every text with any candidate has one in the first search
             compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
             own = texts.join(compared, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
