@@ -33,7 +33,7 @@ TREES = 12
 DEPTH = 12  # minimum hashes in the sort key of a tree
 STRIDE = 4  # between the first hashes of two trees; a key wraps around the signature
 HASHES = TREES * STRIDE
-NEIGHBOURS = 32  # rows of a sorted order within which partners are sought
+NEIGHBOURS = 128  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 PARITY_BITS = 256
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
@@ -121,7 +121,10 @@ def _neighbours(partners: int | None, percent: int):
             groups = np.concatenate([groups, np.asarray(batch.column(3))])
             found = np.concatenate([found, np.zeros(n, np.int64)])
             for step in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
-                fits = (keys[step:, :2] == keys[:-step, :2]).all(axis=1) & (groups[step:] != groups[:-step])
+                near = (keys[step:, :2] == keys[:-step, :2]).all(axis=1)
+                if not near.any():  # nor are rows farther apart, as they are sorted
+                    break
+                fits = near & (groups[step:] != groups[:-step])
                 fits[: max(0, old - step)] = False  # both rows came with an earlier batch
                 if partners is not None:
                     fits &= (found[step:] < partners) | (found[:-step] < partners)
