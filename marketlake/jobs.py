@@ -74,10 +74,10 @@ def listing_universe(spark, root):
 
 
 def read_latest_snapshot(spark, root):
-    """Rows of the newest snapshot only; the max date is one scalar aggregate."""
+    """Rows of the newest snapshot only; its date is fetched first, so that the scan skips older snapshots."""
     listings = Feeds(spark, root).listings
-    newest = listings.agg(F.max("snapshot_date").alias("_d"))
-    return listings.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_d")).drop("_d")
+    newest = listings.agg(F.max("snapshot_date")).first()[0]
+    return listings.where(F.col("snapshot_date") == F.lit(newest))
 
 
 def load_regions(spark, root):
@@ -490,26 +490,33 @@ def _feed_source(root: str, name: str) -> tuple[str, str | None]:
     return path, None
 
 
-def ingest_new_bar_files(spark, root, lake: str | None = None, checkpoint: str | None = None):
-    """Stream newly landed bar responses into a lake table partitioned by request_date."""
+def ingest_new_bar_files(
+    spark, root, lake: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+):
+    """Stream newly landed bar responses into a lake table partitioned by request_date.
+
+    All files that wait form one micro-batch unless ``files_per_batch`` limits it.
+    """
     f = Feeds(spark, root)
     folder, pattern = _feed_source(root, "bar_responses")
     work = new_work_dir(spark, "bar-ingest")
     lake = lake or os.path.join(work, "lake")
     checkpoint = checkpoint or os.path.join(work, "checkpoint")
-    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch=1)
+    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch)
     ingest_files(stream, lake, "request_date", checkpoint)
     return spark.read.parquet(lake).select(*f.bar_responses.columns)
 
 
-def stream_candles(spark, root, store_root: str | None = None, checkpoint: str | None = None):
+def stream_candles(
+    spark, root, store_root: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+):
     """Incremental candle load from the bar-response stream."""
     f = Feeds(spark, root)
     work = new_work_dir(spark, "candle-stream")
     store = Store(spark, store_root or os.path.join(work, "warehouse"))
     companies = materialize(_master(spark, root).companies)
     folder, pattern = _feed_source(root, "bar_responses")
-    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch=1)
+    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch)
     stream_into_warehouse(
         stream, lambda b: W.load_bar_batch(store, b, companies), checkpoint or os.path.join(work, "checkpoint")
     )
@@ -519,14 +526,16 @@ def stream_candles(spark, root, store_root: str | None = None, checkpoint: str |
     )
 
 
-def stream_news(spark, root, store_root: str | None = None, checkpoint: str | None = None):
+def stream_news(
+    spark, root, store_root: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+):
     """Incremental news load from the article stream; returns the company bridge."""
     f = Feeds(spark, root)
     work = new_work_dir(spark, "news-stream")
     store = Store(spark, store_root or os.path.join(work, "warehouse"))
     companies = materialize(_master(spark, root).companies)
     folder, pattern = _feed_source(root, "news_feed")
-    stream = file_stream(spark, folder, f.news_feed.schema, pattern, files_per_batch=1)
+    stream = file_stream(spark, folder, f.news_feed.schema, pattern, files_per_batch)
     stream_into_warehouse(
         stream, lambda b: W.load_news_batch(store, b, companies), checkpoint or os.path.join(work, "checkpoint")
     )
