@@ -36,6 +36,7 @@ HASHES = TREES * STRIDE
 NEIGHBOURS = 128  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 PARITY_BITS = 256
+SENT_IDS = 1 << 21  # most ids (8 bytes each) sent to all tasks that look for their texts; more are joined by a shuffle
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
 _random = np.random.default_rng(11)
@@ -209,7 +210,9 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         )
         pairs = stored(_candidates(grouped if found is None else stored(grouped), percent, partners))
         if sets is None:  # every text with any candidate has one in the first search
-            compared = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+            compared = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
+            if compared.count() <= SENT_IDS:  # spares a shuffle of all texts
+                compared = F.broadcast(compared)
             own = texts.join(compared, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
             sets = stored(own.groupBy("node").agg(F.max("shingles").alias("shingles")))
         if partners is not None:
