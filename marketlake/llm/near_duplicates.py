@@ -10,7 +10,7 @@
    each telling whether an odd number of shingles falls on it.  Two texts differ in at least as many shingles as
    in bits, so this test never loses a link.
 3. Candidates are confirmed on the full shingle sets.  The closest partners come first; then the forest is
-   searched again for pairs that would join two groups, at last for all of them.
+   searched again for all pairs that would join two groups.
 4. Confirmed links become groups by repeated star contraction on tables; nothing is collected.
 
 A pair at similarity 0.8 is missed by all twelve orders about once in ten million cases.
@@ -102,13 +102,13 @@ def _may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 def _neighbours(partners: int | None, percent: int):
     """Pair each row of a sorted order with rows shortly before it that share enough of its key.
 
-    Rows already known to be in one group are not paired.  Without ``partners``, the text's sketch follows its key
-    and rules out pairs that cannot be ``percent`` similar.  With ``partners`` given, a pair is left out if both
-    its rows have so many closer ones.
+    Rows already known to be in one group are not paired.  The text's sketch follows its key and rules out pairs
+    that cannot be ``percent`` similar.  With ``partners`` given, a pair is left out if both its rows have so many
+    closer ones.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = DEPTH + (1 + PARITY_BITS // 32 if partners is None else 0)
+        width = DEPTH + 1 + PARITY_BITS // 32
         keys = np.empty((0, 1 + width), np.uint32)
         nodes, groups, found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -131,9 +131,7 @@ def _neighbours(partners: int | None, percent: int):
                     fits &= (found[step:] < partners) | (found[:-step] < partners)
                 at = np.flatnonzero(fits)
                 agree = (keys[at + step, 1 : DEPTH + 1] == keys[at, 1 : DEPTH + 1]).sum(axis=1)
-                close = agree >= AGREEING
-                if partners is None:
-                    close &= _may_link(keys[at + step, DEPTH + 1 :], keys[at, DEPTH + 1 :], percent)
+                close = (agree >= AGREEING) & _may_link(keys[at + step, DEPTH + 1 :], keys[at, DEPTH + 1 :], percent)
                 at, agree = at[close], agree[close]
                 found[at] += 1
                 found[at + step] += 1
@@ -150,9 +148,7 @@ def _neighbours(partners: int | None, percent: int):
 def _candidates(texts: DataFrame, percent: int, partners: int | None = None) -> DataFrame:
     """Candidate pairs (u > v, agree) of rows (node, signature, sketch, group) over all trees of the forest."""
     wrapped = F.concat("signature", "signature")
-    keys = F.array(*[F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH) for t in range(TREES)])
-    if partners is None:  # a search with few partners makes few pairs, and is cheaper without the sketches
-        keys = F.transform(keys, lambda key: F.concat(key, "sketch"))
+    keys = F.array(*[F.concat(F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH), "sketch") for t in range(TREES)])
     trees = texts.select("node", "group", F.posexplode(keys).alias("tree", "key")).select("tree", "key", "node", "group")
     forest = trees.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
     found = forest.mapInArrow(_neighbours(partners, percent), "u long, v long, agree int")
@@ -204,7 +200,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         )
     )
     found = sets = None
-    for partners in (PARTNERS, PARTNERS, None):
+    for partners in (PARTNERS, None):
         grouped = distinct.withColumn("group", F.col("node")) if found is None else distinct.join(found, "node", "left").select(
             "node", "signature", "sketch", F.coalesce("root", "node").alias("group")
         )
