@@ -85,6 +85,13 @@ class Store:
         """Replace only the partitions present in ``df``."""
         self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
 
+    def empty_partition(self, name: str, value: object) -> None:
+        """Leave no rows in one partition; files of other partitions stay as they are."""
+        part = self.partition(name)
+        folder = f"{part}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        none = self.spark.createDataFrame([], self.schema(name)).drop(part)
+        none.write.mode("overwrite").parquet(os.path.join(self.path(name), folder))
+
     def empty(self, name: str) -> None:
         self.overwrite(name, self.spark.createDataFrame([], self.schema(name)))
 
@@ -171,17 +178,16 @@ def upsert(
 def _rewrite(store: Store, name: str, existing: DataFrame, affected: DataFrame, kept: DataFrame, added: DataFrame) -> None:
     """Rewrite the ``affected`` partitions as ``kept`` rows plus ``added`` rows.
 
-    A dynamic overwrite cannot empty a partition that receives no rows, so in
-    the rare case where an affected partition ends up empty the whole table is
-    rewritten instead (from a checkpoint, never from the files being replaced).
+    A dynamic overwrite cannot empty a partition that receives no rows, so those
+    that end up empty are cleared one by one afterwards.  A load that fails in
+    between leaves moved rows in both places, and its retry clears the old one.
     """
     part = store.partition(name)
     rows = materialize(kept.join(affected, part, "left_semi").unionByName(added))
-    emptied = affected.join(rows.select(part).distinct(), part, "left_anti")
-    if emptied.isEmpty():
-        store.overwrite_partitions(name, rows)
-    else:
-        store.overwrite(name, materialize(kept.join(affected, part, "left_anti").unionByName(rows)))
+    emptied = affected.join(rows.select(part).distinct(), part, "left_anti").distinct().collect()
+    store.overwrite_partitions(name, rows)
+    for row in emptied:
+        store.empty_partition(name, row[part])
 
 
 def _cols(keys: Sequence[str], part: str) -> list[str]:

@@ -103,7 +103,7 @@ def test_ingest_restart_adds_nothing_twice(spark, small_root, tmp_path):
     assert again.select("response_id").distinct().count() == n
 
 
-def test_upsert_moving_a_row_clears_its_emptied_partition(spark):
+def test_upsert_moving_a_row_clears_its_emptied_partition_only(spark, monkeypatch):
     import datetime as dt
 
     from marketlake.plans.store import upsert
@@ -121,11 +121,21 @@ def test_upsert_moving_a_row_clears_its_emptied_partition(spark):
         # Made-up article rows.
         return (None, url, "t", "x", [], "s", "src", 0.1, "Neutral", None, at, 0, 0, day)
 
-    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
-    upsert(store, "dim_news", rows(row("a", d1, dt.datetime(2025, 3, 3)), row("b", d2, dt.datetime(2025, 3, 3))),
-           ["new_url"], ["fetched_at", "fetch_rank", "fetch_hash"], ["publish_date", "new_url"])
+    def load(*r):
+        upsert(store, "dim_news", rows(*r), ["new_url"], ["fetched_at", "fetch_rank", "fetch_hash"], ["publish_date", "new_url"])
+
+    d1, d2, d3 = (dt.date(2025, 3, day) for day in (1, 2, 3))
+    late = dt.datetime(2025, 3, 3)
+    load(row("a", d1, late), row("b", d2, late), row("c", d3, late))
+    untouched = os.path.join(store.path("dim_news"), f"publish_date={d3}")
+    files = sorted(os.listdir(untouched))
     # An earlier fetch of "a" dated d2: "a" moves out of d1, which becomes empty.
-    upsert(store, "dim_news", rows(row("a", d2, dt.datetime(2025, 3, 2))),
-           ["new_url"], ["fetched_at", "fetch_rank", "fetch_hash"], ["publish_date", "new_url"])
+    moved = row("a", d2, dt.datetime(2025, 3, 2))
+    with monkeypatch.context() as broken:
+        broken.setattr(Store, "empty_partition", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load(moved)
+    load(moved)  # the retry of a load that failed before it cleared the old place
     got = sorted((r["new_url"], r["publish_date"], r["new_id"]) for r in store.read("dim_news").collect())
-    assert got == [("a", d2, 1), ("b", d2, 2)]
+    assert got == [("a", d2, 1), ("b", d2, 2), ("c", d3, 3)]
+    assert sorted(os.listdir(untouched)) == files
