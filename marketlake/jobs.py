@@ -160,14 +160,22 @@ def load_fact_candles_all_versions(spark, root):
     return C.load_fact_candles_all_versions(m.daily_bars, m.companies)
 
 
-def candles_view(spark, root, time_id: str | None = None):
-    """All candles, or those of one calendar key given as base-ten text."""
-    facts = _model(spark, root).fact_candles
+def candles_view(spark, root, time_id: str | None = None, store_root: str | None = None):
+    """All candles, or those of one calendar key given as base-ten text.
+
+    With ``store_root`` the candles come from the warehouse stored there instead of the feeds in ``root``, and
+    one calendar key reads one date partition.
+    """
+    store = Store(spark, store_root) if store_root else None
+    facts = store.read_or_empty("fact_candles").select(*C.CANDLE_COLUMNS) if store else _model(spark, root).fact_candles
     if time_id is None:
         return facts
     text = str(time_id).strip()
     if not text.lstrip("+-").isdigit():
         raise ValueError(f"invalid time_id parameter: {time_id!r} is not a base-ten integer")
+    if store:
+        day = store.read_or_empty("dim_time").where(F.col("time_id") == F.lit(int(text))).select("date").first()
+        facts = facts.where(F.col("trade_date") == F.lit(day[0]) if day else F.lit(False))
     return facts.where(F.col("candles_time_id") == F.lit(int(text)))
 
 
@@ -225,8 +233,10 @@ def load_dim_news(spark, root):
     return _model(spark, root).dim_news
 
 
-def news_view(spark, root):
-    return _model(spark, root).dim_news.select(
+def news_view(spark, root, store_root: str | None = None):
+    """Articles with their sentiment, from the feeds in ``root`` or the warehouse stored in ``store_root``."""
+    articles = Store(spark, store_root).read_or_empty("dim_news") if store_root else _model(spark, root).dim_news
+    return articles.select(
         "new_id", "new_title", "new_url", "new_time_published", "new_overall_sentiment_score",
         "new_overall_sentiment_label", "news_time_id",
     )
