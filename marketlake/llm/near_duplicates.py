@@ -11,7 +11,9 @@
    in bits, so this test never loses a link.
 3. Candidates are confirmed on the full shingle sets.  The closest partners come first; then the forest is
    searched again for all pairs that would join two groups.
-4. Confirmed links become groups by repeated star contraction on tables; nothing is collected.
+4. Where more rows agree than the forest compares, as with form letters, the texts are searched once more by
+   their rarest shingles.  Two similar sets always share one of these, so this search loses no link.
+5. Confirmed links become groups by repeated star contraction on tables; no texts or links are collected.
 
 A pair at similarity 0.8 is missed by all twelve orders about once in ten million cases.
 """
@@ -37,6 +39,9 @@ NEIGHBOURS = 128  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 PARITY_BITS = 256
 SENT_IDS = 1 << 21  # most ids (8 bytes each) sent to all tasks that look for their texts; more are joined by a shuffle
+SLOT_BITS = 20  # shingles are counted by slots of their hash
+SLICE = 1 << 14  # slots whose counts are added up in one row
+CELL = 4096  # rows with one rare shingle that are compared in one go; more are split and compared part by part
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
 _random = np.random.default_rng(11)
@@ -104,11 +109,15 @@ def _neighbours(partners: int | None, percent: int):
 
     Rows already known to be in one group are not paired.  The text's sketch follows its key and rules out pairs
     that cannot be ``percent`` similar.  With ``partners`` given, a pair is left out if both its rows have so many
-    closer ones.
+    closer ones.  Without, a row that agrees in the first hash with rows beyond its reach, or may do so in another
+    partition, is also paired with itself.
     """
 
+    def alone(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows), pa.array(np.zeros(len(rows), np.int32))], ["u", "v", "agree"])
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = DEPTH + 1 + PARITY_BITS // 32
+        width, first = DEPTH + 1 + PARITY_BITS // 32, None
         keys = np.empty((0, 1 + width), np.uint32)
         nodes, groups, found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -121,6 +130,11 @@ def _neighbours(partners: int | None, percent: int):
             nodes = np.concatenate([nodes, np.asarray(batch.column(2))])
             groups = np.concatenate([groups, np.asarray(batch.column(3))])
             found = np.concatenate([found, np.zeros(n, np.int64)])
+            if partners is None:
+                first = keys[0, :2].copy() if first is None else first
+                yield alone(nodes[old:][(keys[old:, :2] == first).all(axis=1)])
+                beyond = np.flatnonzero((keys[NEIGHBOURS + 1 :, :2] == keys[: -NEIGHBOURS - 1, :2]).all(axis=1))
+                yield alone(np.unique(nodes[np.concatenate([beyond, beyond + NEIGHBOURS + 1])]))
             for step in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
                 near = (keys[step:, :2] == keys[:-step, :2]).all(axis=1)
                 if not near.any():  # nor are rows farther apart, as they are sorted
@@ -140,13 +154,18 @@ def _neighbours(partners: int | None, percent: int):
                     [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree.astype(np.int32))],
                     ["u", "v", "agree"],
                 )
-            keys, nodes, groups, found = (x[-NEIGHBOURS:] for x in (keys, nodes, groups, found))
+            keys, nodes, groups, found = (x[-NEIGHBOURS - 1 :] for x in (keys, nodes, groups, found))
+        if partners is None and len(nodes):
+            yield alone(nodes[(keys[:, :2] == keys[-1, :2]).all(axis=1)])
 
     return pair
 
 
 def _candidates(texts: DataFrame, percent: int, partners: int | None = None) -> DataFrame:
-    """Candidate pairs (u > v, agree) of rows (node, signature, sketch, group) over all trees of the forest."""
+    """Candidate pairs (u > v, agree) of rows (node, signature, sketch, group) over all trees of the forest.
+
+    Without ``partners``, rows with u = v name the texts that some tree did not compare with all it should.
+    """
     wrapped = F.concat("signature", "signature")
     keys = F.array(*[F.concat(F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH), "sketch") for t in range(TREES)])
     trees = texts.select("node", "group", F.posexplode(keys).alias("tree", "key")).select("tree", "key", "node", "group")
@@ -155,6 +174,136 @@ def _candidates(texts: DataFrame, percent: int, partners: int | None = None) ->
     return found.groupBy("u", "v").agg(F.max("agree").alias("agree"))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) * _FACTORS[2] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        np.add.at(counts, _slots(np.asarray(batch.column(0).flatten())), 1)
+    slices = counts.reshape(-1, SLICE)
+    used = np.flatnonzero(slices.any(axis=1))
+    filled = [np.flatnonzero(slices[k]) for k in used]
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(used),
+            pa.array([f.tobytes() for f in filled], pa.binary()),
+            pa.array([slices[k][f].tobytes() for k, f in zip(used, filled)], pa.binary()),
+        ],
+        ["slice", "slots", "counts"],
+    )
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    total = np.zeros(SLICE, np.int64)
+    for slots, counts in zip(table["slots"].to_pylist(), table["counts"].to_pylist()):
+        total[np.frombuffer(slots, np.int64)] += np.frombuffer(counts, np.int64)
+    return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def _rarest(counts, percent: int):
+    """The shingles of each set of which similar sets share at least one, with their place from the rarest on.
+
+    The order is by the broadcast slot counts, then by hash.  Shingles that no other set has are left out.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = counts.value
+        for batch in batches:
+            values = np.asarray(batch.column(3).flatten())
+            sizes = np.asarray(batch.column(3).value_lengths()).astype(np.int64)
+            shingles, places = [], []
+            for s in np.split(values, np.cumsum(sizes)[:-1]):
+                n = often[_slots(s)]
+                order = np.lexsort((s, n))[: s.size * (100 - percent) // 100 + 1]
+                place = np.flatnonzero(n[order] > 1)
+                shingles.append(s[order[place]])
+                places.append(place)
+            rows = pa.array(np.repeat(np.arange(len(sizes)), [len(p) for p in places]))
+            if len(rows):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(shingles)), pa.array(np.concatenate(places)), *[batch.column(k).take(rows) for k in range(3)]],
+                    ["shingle", "place", "node", "group", "sketch"],
+                )
+
+    return rarest
+
+
+def _cell_pairs(percent: int):
+    """Pair rows of different groups in each cell (shingle, a, b); between parts a and b only rows of different parts."""
+
+    def pairs(cell, group, part, place, node, sketch) -> Iterator[pa.RecordBatch]:
+        n = len(node)
+        new_cell = np.append((cell[1:] != cell[:-1]).any(axis=1), True)
+        new_group = new_cell | np.append(group[1:] != group[:-1], True)
+        ends = np.flatnonzero(new_cell) + 1
+        end = ends[np.searchsorted(ends, np.arange(n), side="right")]
+        ends = np.flatnonzero(new_group) + 1
+        other = ends[np.searchsorted(ends, np.arange(n), side="right")]
+        size = sketch[:, 0].astype(np.int64)
+        left = size - place
+        one = np.arange(n)
+        while True:
+            going = other < end[one]
+            one, other = one[going], other[going]
+            if not one.size:
+                break
+            fits = (cell[one, 1] == cell[one, 2]) | (part[one] != part[other])
+            fits &= np.minimum(left[one], left[other]) * (100 + percent) >= (size[one] + size[other]) * percent
+            i, j = one[fits], other[fits]
+            close = _may_link(sketch[i], sketch[j], percent)
+            a, b = node[i[close]], node[j[close]]
+            if a.size:
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["u", "v"])
+            other = other + 1
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            numbers = [np.asarray(batch.column(k)).astype(np.int64) for k in range(7)]
+            sketches = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint32).reshape(len(batch), -1)
+            rows = [np.stack(numbers[:3], axis=1), *numbers[3:], sketches]
+            if held is not None:
+                rows = [np.concatenate(x) for x in zip(held, rows)]
+            last = int(np.argmax((rows[0] == rows[0][-1]).all(axis=1)))  # where the cell begins that may go on
+            if last:
+                yield from pairs(*[x[:last] for x in rows])
+            held = [x[last:] for x in rows]
+        if held is not None:
+            yield from pairs(*held)
+
+    return pair
+
+
+def _rare_candidates(texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs (u > v) of rows (node, group, sketch, shingles) in different groups that may be similar.
+
+    In one order of all shingles, the first that two similar sets share stands near the beginning of both.  With
+    the rarest in front, hardly any other sets meet there.  Any order gives the same links.
+    """
+    spark = texts.sparkSession
+    sums = texts.select("shingles").mapInArrow(_count, "slice long, slots binary, counts binary")
+    counts = np.zeros(((1 << SLOT_BITS) // SLICE, SLICE), np.int64)
+    for row in sums.groupBy("slice").applyInArrow(_add_counts, "slice long, counts binary").collect():
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    kept = spark.sparkContext.broadcast(counts.ravel())
+    columns = "shingle long, place long, node long, group long, sketch binary"
+    rows = stored(texts.select("node", "group", "sketch", "shingles").mapInArrow(_rarest(kept, percent), columns))
+    met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("group").alias("_low"), F.max("group").alias("_high"))
+    parts = F.ceil(F.col("_n") / CELL).cast("int")
+    cells = (
+        rows.join(met.where("_low < _high"), "shingle")
+        .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("shingle", F.least("part", "_other").alias("a"), F.greatest("part", "_other").alias("b"), "group", "part", "place", "node", "sketch")
+    )
+    dealt = cells.repartition("shingle", "a", "b").sortWithinPartitions("shingle", "a", "b", "group")
+    return dealt.mapInArrow(_cell_pairs(percent), "u long, v long").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (u, v) with u > v: rows (node, root), root the smallest node.
 
@@ -183,6 +332,22 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("_both") * 100 >= (F.size("_a") + F.size("_b") - F.col("_both")) * percent).select("u", "v")
 
 
+def _with_group(distinct: DataFrame, found: DataFrame) -> DataFrame:
+    return distinct.join(found, "node", "left").select("node", "signature", "sketch", F.coalesce("root", "node").alias("group"))
+
+
+def _as_links(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("u"), F.col("root").alias("v"))
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingle sets (node, shingles) of the texts with these ids (doc_id)."""
+    if ids.count() <= SENT_IDS:  # spares a shuffle of all texts
+        ids = F.broadcast(ids)
+    own = texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
+    return stored(own.groupBy("node").agg(F.max("shingles").alias("shingles")))
+
+
 def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row (doc_id, n_shingles, component_id) per document.
 
@@ -201,23 +366,20 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     )
     found = sets = None
     for partners in (PARTNERS, None):
-        grouped = distinct.withColumn("group", F.col("node")) if found is None else distinct.join(found, "node", "left").select(
-            "node", "signature", "sketch", F.coalesce("root", "node").alias("group")
-        )
-        pairs = stored(_candidates(grouped if found is None else stored(grouped), percent, partners))
+        grouped = distinct.withColumn("group", F.col("node")) if found is None else stored(_with_group(distinct, found))
+        pairs = stored(_candidates(grouped, percent, partners))
         if sets is None:  # every text with any candidate has one in the first search
-            compared = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
-            if compared.count() <= SENT_IDS:  # spares a shuffle of all texts
-                compared = F.broadcast(compared)
-            own = texts.join(compared, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
-            sets = stored(own.groupBy("node").agg(F.max("shingles").alias("shingles")))
+            sets = _sets_of(texts, stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()), width)
         if partners is not None:
             closest = Window.partitionBy("u").orderBy(F.col("agree").desc(), "v")
             pairs = pairs.withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= partners)
-        links = _confirm(pairs.select("u", "v"), sets, percent)
-        if found is not None:
-            links = links.union(found.select(F.col("node").alias("u"), F.col("root").alias("v")))
-        found = components(links)
+        links = _confirm(pairs.where("u > v").select("u", "v"), sets, percent)
+        found = components(links if found is None else links.union(_as_links(found)))
+    crowded = _sets_of(texts, stored(pairs.where("u = v").select(F.col("u").alias("doc_id"))), width)
+    again = _with_group(distinct, found).join(crowded, "node")
+    links = stored(_confirm(_rare_candidates(again, percent), crowded, percent))
+    if not links.isEmpty():
+        found = components(links.union(_as_links(found)))
     groups = distinct.join(found, "node", "left").select("same_set", F.coalesce("root", "node").alias("_group"))
     return signed.join(groups, "same_set", "left").select(
         "doc_id", "n_shingles", F.coalesce("_group", "doc_id").alias("component_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -44,6 +45,18 @@ def test_near_duplicate_groups(docs, none):
     assert near_duplicates.drop_duplicates(none).count() == 0
 
 
+def test_near_duplicates_among_form_letters(spark):
+    r = random.Random(4)
+    own = lambda n: [f"w{r.getrandbits(60)}" for _ in range(n)]
+    form, texts = own(170), []
+    for _ in range(1500):  # each letter is 0.74 similar to the others and 0.81 to its partner
+        ending = own(30)
+        texts += [form + ending, form + ending[:9] + own(21)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = {g["doc_id"]: g["component_id"] for g in near_duplicates.duplicate_groups(table, width=1).collect()}
+    assert groups == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_a_chain_of_links_is_one_group(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(1, 40)] + [(90, 80)], "u long, v long")
     roots = {r["node"]: r["root"] for r in near_duplicates.components(links).collect()}
