@@ -64,20 +64,22 @@ def _writer(folder: str, roll_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         part, out, temporary, files = TaskContext.get().partitionId(), None, "", []
-        noted = (None, None)  # the latest page known to repeat another one, and that one
+        noted, known = None, {}  # the latest page known to repeat others, and those by the hash of the payload
 
         def close():
             out.close()
             store.move(temporary, f"{base}/{files[-1]['file']}")
 
         for batch in batches:
-            for page_id, note, refers_to, url, html in zip(*[c.to_pylist() for c in batch.columns]):
-                if note:
-                    noted = (page_id, refers_to)
+            for page_id, repeated, refers_to, url, html in zip(*[c.to_pylist() for c in batch.columns]):
+                if page_id != noted:
+                    noted, known = page_id, {}
+                if repeated:
+                    known[repeated] = refers_to
                     continue
-                data = gzip.compress(
-                    record(page_id, url, (html or "").encode(), noted[1] if noted[0] == page_id else None), 4, mtime=0
-                )
+                payload = (html or "").encode()
+                first = known.get(hashlib.sha1(payload).hexdigest()) if known else None
+                data = gzip.compress(record(page_id, url, payload, first), 4, mtime=0)
                 if out is None or files[-1]["bytes"] >= roll_bytes:
                     if out is not None:
                         close()
@@ -105,12 +107,12 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     light = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("_sum"), F.octet_length("html").alias("_size"))
     light = light.where(F.coalesce("_size", F.lit(0)) >= least_revisit)
     newest = light.groupBy("_sum").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    notes = stored(light.join(newest, "_sum").where("page_id <> refers_to").select("page_id", "refers_to").distinct())
+    notes = stored(light.join(newest, "_sum").where("page_id <> refers_to").select("page_id", "_sum", "refers_to").distinct())
     # Notes about repeated payloads travel with the pages and sort just before them, so html is moved once.
     rows = notes.select(
-        "page_id", F.lit(True).alias("note"), "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html")
-    ).union(pages.select("page_id", F.lit(False), F.lit(None).cast("long"), "url", "html"))
-    ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("note").desc(), "url", F.length("html"))
+        "page_id", F.col("_sum").alias("repeated"), "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html")
+    ).union(pages.select("page_id", F.lit(None).cast("string"), F.lit(None).cast("long"), "url", "html"))
+    ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("repeated").desc_nulls_last(), "url", F.length("html"))
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
     manifest = ordered.mapInArrow(_writer(folder, roll_bytes), "file string, records long, bytes long")

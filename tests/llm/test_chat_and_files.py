@@ -38,6 +38,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(df.limit(0), empty), empty).count() == 0
 
 
+def test_only_the_repeated_text_of_a_page_is_a_revisit(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a", "both"), (1, "a", "own"), (2, "b", "both")], "page_id long, url string, html string")
+    folder = str(tmp_path / "archives")
+    got = warc.read_archives(warc.write_archives(df, folder), folder).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in got) == [(1, 3, "response"), (1, 4, "revisit"), (2, 4, "response")]
+
+
 def test_token_counts_equal_the_library(docs, rows):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
