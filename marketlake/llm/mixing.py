@@ -43,13 +43,16 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
 def _fill(units: DataFrame, seed: int) -> DataFrame:
     """Choose units (one row per distinct document) for one more repetition, group by group.
 
-    Within a group the documents come in seeded order and each is taken if it still fits.
+    Within a group the documents come in seeded order and are taken while they fit.  The first that does not is
+    taken with a probability equal to the part of it that fits, so that long documents have their chance as well
+    and the expected size is the one asked for.
     """
     groups = (
         units.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
         .withColumn("_group", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.ceil(F.col("_rows") / GROUP_ROWS)))
+        .withColumn("chance", (F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id", "size"), F.lit(1 << 30)) + 0.5) / (1 << 30))
         .groupBy("source", "_group", "_part")
-        .agg(F.array_sort(F.collect_list(F.struct("_draw", "doc_id", "size", "copies"))).alias("_docs"))
+        .agg(F.array_sort(F.collect_list(F.struct("_draw", "doc_id", "size", "copies", "chance"))).alias("_docs"))
         .withColumn("_need", F.expr("_part * aggregate(_docs, 0D, (s, d) -> s + d.size * d.copies)"))
         .withColumn(
             "_extra",
@@ -59,8 +62,8 @@ def _fill(units: DataFrame, seed: int) -> DataFrame:
                   _docs,
                   named_struct('need', _need, 'taken', cast(array() AS array<boolean>)),
                   (s, d) -> named_struct(
-                    'need', s.need - if(d.size * d.copies <= s.need, d.size * d.copies, 0),
-                    'taken', array_append(s.taken, d.size > 0 AND d.size * d.copies <= s.need)),
+                    'need', greatest(s.need - d.size * d.copies, 0D),
+                    'taken', array_append(s.taken, d.size > 0 AND d.chance * d.size * d.copies < s.need)),
                   s -> s.taken)
                 """
             ),

@@ -93,6 +93,12 @@ def test_mix_meets_its_targets(docs, none):
     assert mixing.mix(none, F.lit(1)).count() == 0
 
 
+def test_a_source_of_one_document_is_drawn_by_its_share(spark):
+    table = spark.createDataFrame([(i, f"s{i}", 100) for i in range(400)], "doc_id long, source string, size long")
+    taken = mixing.plan_mix(table, F.lit(1), share=0.75).agg(F.sum("repeats")).first()[0]
+    assert 260 < taken < 340
+
+
 def test_shards_are_even_and_slots_gapless(docs, rows, none):
     out = sharding.shard(docs.where("doc_id NOT IN (10, 11)"), 3).collect()
     assert len(out) == len(rows) - 2
