@@ -3,6 +3,9 @@
 ``measure`` adds the statistics that the rules use, ``verdict`` turns a table of
 :class:`Rule` rows into one boolean expression over them.  Everything is built-in
 Spark SQL, evaluated row by row without a shuffle, so the cost follows the text size.
+
+Stop words are listed for English, German, French and Spanish.  Documents marked as being in another
+language need none; those without a language are judged by the lists.
 """
 
 from __future__ import annotations
@@ -25,13 +28,15 @@ STOP_WORDS = (
     "le la les des et de un une du que qui dans pour "
     "el los las y en una por con para del se su"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
     """Keep a document only if ``low <= numerator / denominator <= high`` (a bound may be None).
 
-    ``denominator`` None compares the plain value.  A ratio whose denominator is 0 counts as 0.
+    ``denominator`` None compares the plain value.  A ratio whose denominator is 0 counts as 0.  With
+    ``languages``, documents whose column ``lang`` names another language pass.
     """
 
     name: str
@@ -39,6 +44,7 @@ class Rule:
     denominator: str | None = None
     low: float | None = None
     high: float | None = None
+    languages: tuple[str, ...] = ()
 
     def passes(self) -> Column:
         value = F.col(self.numerator).cast("double")
@@ -49,6 +55,9 @@ class Rule:
             ok = ok & (value >= self.low)
         if self.high is not None:
             ok = ok & (value <= self.high)
+        if self.languages:
+            code = F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0))  # en of en-US
+            ok = ok | F.coalesce(~code.isin("", "und", *self.languages), F.lit(False))
         return ok
 
 
@@ -61,7 +70,7 @@ BASE_RULES = (
 RULES = (
     Rule("word length", "word_chars", "n_words", low=2, high=15),
     Rule("few symbols", "n_symbols", "n_words", high=0.4),
-    Rule("has stop words", "n_stop_words", low=2),
+    Rule("has stop words", "n_stop_words", low=2, languages=STOP_WORD_LANGUAGES),
     Rule("few repeated lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -169,14 +178,15 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULES) ->
     Null and empty texts have no words and fail the length rule; repeated rows are judged alike.
     """
     row = F.struct(*[docs[c] for c in docs.columns]).alias("_doc")
-    measured = measure(docs.select(row, docs["text"])).select("_doc", verdict(rules).alias("_good"))
+    lang = docs["lang"] if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
+    measured = measure(docs.select(row, docs["text"], lang)).select("_doc", verdict(rules).alias("_good"))
     # A filter would be pushed below the measures and repeat them for each mention, so rejected rows explode to nothing.
     return measured.select(F.explode(F.when(F.col("_good"), F.array("_doc"))).alias("_doc")).select("_doc.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and verdict for every document of ``<root>/documents.parquet``."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     return (
         measure(docs)
         .withColumn("base_failed", ~verdict(BASE_RULES))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import decontamination, mixing, near_duplicates, quality, sharding
 
+from .conftest import prose
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -36,6 +38,13 @@ def test_quality_keeps_prose_and_columns(docs, none):
     assert quality.keep_good(none).count() == 0
 
 
+def test_stop_words_are_asked_only_of_listed_languages(spark):
+    text = prose(5, 100)  # made-up words, none of them a stop word
+    table = spark.createDataFrame([(i, text, lang) for i, lang in enumerate(["ru", "pl-PL", "en", "de-AT", "und", None])], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in quality.keep_good(table).collect()} == {0, 1}
+    assert quality.keep_good(table.drop("lang")).count() == 0
+
+
 def test_near_duplicate_groups(docs, none):
     groups = {r["doc_id"]: r["component_id"] for r in near_duplicates.duplicate_groups(docs, width=4).collect()}
     assert {groups[i] for i in (5, 6, 7, 8)} == {5}
