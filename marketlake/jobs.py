@@ -12,10 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions import publish_seconds
 from marketlake.plans import analytics as A
 from marketlake.plans import candles as C
+from marketlake.plans import coverage as S
+from marketlake.plans import history as H
 from marketlake.plans import news as N
 from marketlake.plans import quality as Q
+from marketlake.plans import reprints as R
+from marketlake.plans import risk as K
 from marketlake.plans.master import (
     MasterData,
     clean_listings as _clean_listings,
@@ -151,8 +156,11 @@ def load_dim_time(spark, root):
     return _model(spark, root).dim_time
 
 
-def load_fact_candles(spark, root):
-    return _model(spark, root).fact_candles
+def load_fact_candles(spark, root, store_root: str | None = None):
+    """Write the calendar, then the candles partitioned by date; loading the same responses again adds nothing."""
+    m, store = _model(spark, root), _store(spark, "candles", store_root)
+    W.load_bar_batch(store, m.bar_responses, materialize(m.companies), m.kept_articles.select("publish_date"))
+    return store.read_or_empty("fact_candles").select(*C.CANDLE_COLUMNS)
 
 
 def load_fact_candles_all_versions(spark, root):
@@ -229,8 +237,11 @@ def merge_news_windows(spark, root):
     return N.merge_news_windows(Feeds(spark, root).news_feed)
 
 
-def load_dim_news(spark, root):
-    return _model(spark, root).dim_news
+def load_dim_news(spark, root, store_root: str | None = None):
+    """Write the calendar, then the articles partitioned by date; loading the same feed again adds nothing."""
+    m, store = _model(spark, root), _store(spark, "articles", store_root)
+    W.load_article_batch(store, m.news_feed, m.daily_bars.select("trade_date"))
+    return store.read_or_empty("dim_news").select(*N.DIM_NEWS_COLUMNS)
 
 
 def news_view(spark, root, store_root: str | None = None):
@@ -300,8 +311,14 @@ def _company_bridge(m: Model) -> DataFrame:
     return N.company_bridge_rows(m.kept_articles, m.companies)
 
 
+def _ticker_sentiment(m: Model) -> DataFrame:
+    """Mentions are added up by ticker and day first, so that a ticker in a tenth of all news joins as few rows."""
+    daily = A.ticker_sentiment_daily(N.mention_elements(m.kept_articles))
+    return C.attach_current_company(daily, "ticker", "publish_date", m.companies).drop("company_id")
+
+
 def ticker_sentiment_daily(spark, root):
-    return A.ticker_sentiment_daily(_company_bridge(_model(spark, root)))
+    return _ticker_sentiment(_model(spark, root))
 
 
 def sector_sentiment_daily(spark, root):
@@ -311,7 +328,7 @@ def sector_sentiment_daily(spark, root):
 
 def sentiment_next_return(spark, root):
     m = _model(spark, root)
-    return A.sentiment_next_return(A.ticker_sentiment_daily(_company_bridge(m)), A.daily_returns(m.candles))
+    return A.sentiment_next_return(_ticker_sentiment(m), A.daily_returns(m.candles))
 
 
 def topic_daily_activity(spark, root):
@@ -320,7 +337,7 @@ def topic_daily_activity(spark, root):
 
 
 def top_mentioned_tickers(spark, root, k: int = 10):
-    return A.top_mentioned_tickers(A.ticker_sentiment_daily(_company_bridge(_model(spark, root))), k)
+    return A.top_mentioned_tickers(_ticker_sentiment(_model(spark, root)), k)
 
 
 def source_daily_activity(spark, root):
@@ -555,6 +572,91 @@ def stream_news(
     )
 
 
+# ------------------------------------------------------------------ history, risk and coverage
+def company_history(spark, root, store_root: str | None = None):
+    """Every version of each listed company's attributes with the period in which it held.
+
+    Only snapshots that the stored history has not seen yet are read.
+    """
+    store = _store(spark, "history", store_root)
+    H.load_company_history(store, Feeds(spark, root).listings)
+    return H.with_periods(store.read_or_empty("company_history"))
+
+
+def article_reprints(spark, root):
+    """Articles that reprint an earlier one, with the earliest such article and how similar they are."""
+    return R.article_reprints(_model(spark, root).kept_texts)
+
+
+def related_companies(spark, root, k: int = 10):
+    return S.related_companies(_company_bridge(_model(spark, root)), k)
+
+
+def topic_event_returns(spark, root):
+    m = _model(spark, root)
+    return S.topic_event_returns(_company_bridge(m), N.topic_elements(m.kept_articles), A.daily_returns(m.candles))
+
+
+def news_bursts(spark, root):
+    m = _model(spark, root)
+    times = m.kept_articles.select("url", publish_seconds("time_published").alias("second"))
+    return S.news_bursts(_company_bridge(m), times)
+
+
+def news_reach(spark, root, store_root: str | None = None):
+    """Distinct companies and articles in the news per day and week, from stored daily sketches."""
+    m, store = _model(spark, root), _store(spark, "reach", store_root)
+    store.overwrite_partitions("news_reach_daily", S.reach_sketches(_company_bridge(m), m.companies))
+    return S.news_reach(store.read_or_empty("news_reach_daily"))
+
+
+def missing_candles(spark, root):
+    m = _model(spark, root)
+    return K.missing_candles(m.candles, m.companies)
+
+
+def ticker_risk(spark, root):
+    return K.ticker_risk(A.daily_returns(_model(spark, root).candles))
+
+
+def sentiment_backtest(spark, root):
+    return K.sentiment_backtest(sentiment_next_return(spark, root))
+
+
+def company_day_mart(spark, root, store_root: str | None = None, day: str | None = None, warehouse_root: str | None = None):
+    """Write each company's candle, return, mentions and sentiment per day, partitioned by date.
+
+    ``warehouse_root`` names a stored warehouse to read instead of building the facts from the feeds.  With ``day``
+    only that date is written again; all others stay as they are.
+    """
+    if warehouse_root:
+        stored = Store(spark, warehouse_root)
+        candles, companies = stored.read_or_empty("fact_candles"), stored.read_or_empty("companies")
+        sentiment = A.ticker_sentiment_daily(stored.read_or_empty("fact_news_companies"))
+    else:
+        m = _model(spark, root)
+        candles, companies, sentiment = m.candles, m.companies, _ticker_sentiment(m)
+    store = _store(spark, "mart", store_root)
+    K.write_day_mart(store, K.company_day_mart(candles, A.daily_returns(candles), sentiment, companies), day)
+    return store.read_or_empty("company_day_mart")
+
+
+def stream_bar_gaps(
+    spark, root, store_root: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+):
+    """Follow the bar stream and keep a table of the days on which a ticker's bars broke off.
+
+    After each micro-batch the stored table holds the gaps of all bars so far, so late bars correct it.
+    """
+    f = Feeds(spark, root)
+    work = new_work_dir(spark, "gap-stream")
+    store = Store(spark, store_root or os.path.join(work, "gaps"))
+    folder, pattern = _feed_source(root, "bar_responses")
+    stream = file_stream(spark, folder, f.bar_responses.schema, pattern, files_per_batch)
+    stream_into_warehouse(stream, lambda b: K.load_bar_gaps(store, b), checkpoint or os.path.join(work, "checkpoint"))
+    return store.read_or_empty("bar_gaps")
+
+
 # ------------------------------------------------------------------ landed files
 def json_feed_to_parquet(spark, root, folder: str | None = None):
     """Convert landed JSON files to Parquet, one partition per file, and read the articles back.

@@ -69,8 +69,14 @@ class Model:
     # ---- news
     @property
     def kept_articles(self) -> DataFrame:
+        """The first fetch of every article, without its summary and authors."""
         return self._get("kept_articles", lambda: N.kept_articles(self.news_feed))
 
+    @property
+    def kept_texts(self) -> DataFrame:
+        """The same rows with summary and authors."""
+        return self._get("kept_texts", lambda: N.kept_articles(self.news_feed, texts=True))
+
     @property
     def articles(self) -> DataFrame:
         """The article dimension's rows without surrogate or calendar keys; needs the news feed only."""
@@ -101,7 +107,11 @@ class Model:
 
     @property
     def dim_news(self) -> DataFrame:
-        return self._get("dim_news", lambda: N.load_dim_news(self.kept_articles, self.dim_time))
+        return self._get("dim_news", lambda: N.load_dim_news(self.kept_texts, self.article_keys, self.dim_time))
+
+    @property
+    def article_keys(self) -> DataFrame:
+        return self._get("article_keys", lambda: N.article_keys(self.kept_articles))
 
     # ---- facts
     @property
@@ -125,7 +135,7 @@ class Model:
     def fact_news_topics(self) -> DataFrame:
         return self._get(
             "fact_news_topics",
-            lambda: N.load_fact_news_topics(self.kept_articles, self.dim_news, self.dim_topics),
+            lambda: N.load_fact_news_topics(self.kept_articles, self.article_keys, self.dim_topics),
         )
 
     @property

@@ -28,20 +28,23 @@ def window_rank(c: Column | str = "fetch_window") -> Column:
 
 
 def fetch_tiebreak() -> Column:
-    # Deterministic last tie-break between fetches equal in time and window.
-    return F.xxhash64("title", "time_published", "summary", "overall_sentiment_score",
-                      "overall_sentiment_label", "source", "authors", "topics", "ticker_sentiment")
+    """Tells apart fetches of one URL that are equal in time and window."""
+    return F.xxhash64("title", "time_published", "overall_sentiment_score", "overall_sentiment_label", "source",
+                      "topics", "ticker_sentiment")
 
 
-def fetch_order() -> list[Column]:
-    """Total order of the fetches of one URL: earliest first."""
-    return [F.col("fetched_at"), window_rank(), fetch_tiebreak()]
+def kept_articles(feed: DataFrame, texts: bool = False) -> DataFrame:
+    """The kept (first-fetched) row of every URL, with ``publish_date``.
 
-
-def kept_articles(feed: DataFrame) -> DataFrame:
-    """The kept (first-fetched) row of every URL, with ``publish_date``."""
-    first = first_per_key(feed, ["url"], fetch_order())
-    return first.withColumn("publish_date", publish_date("time_published"))
+    The summary and the authors, by far the largest columns, are left out and never read unless ``texts`` asks for
+    them.  They then decide last between fetches that are equal in all else, so every other column is the same.
+    """
+    order = [F.col("fetched_at"), window_rank(), fetch_tiebreak()]
+    if texts:
+        order.append(F.xxhash64("summary", "authors"))
+    else:
+        feed = feed.drop("summary", "authors")
+    return first_per_key(feed, ["url"], order).withColumn("publish_date", publish_date("time_published"))
 
 
 def merge_news_windows(feed: DataFrame) -> DataFrame:
@@ -68,13 +71,13 @@ DIM_NEWS_COLUMNS = (
 
 
 def article_rows(kept: DataFrame) -> DataFrame:
-    """Kept articles under the dimension's column names, without keys."""
+    """Kept articles under the dimension's column names, without keys, and without texts that ``kept`` lacks."""
+    texts = [F.col(c).alias(f"new_{c}") for c in ("authors", "summary") if c in kept.columns]
     return kept.select(
         F.col("url").alias("new_url"),
         F.col("title").alias("new_title"),
         F.col("time_published").alias("new_time_published"),
-        F.col("authors").alias("new_authors"),
-        F.col("summary").alias("new_summary"),
+        *texts,
         F.col("source").alias("new_source"),
         F.col("overall_sentiment_score").alias("new_overall_sentiment_score"),
         F.col("overall_sentiment_label").alias("new_overall_sentiment_label"),
@@ -88,9 +91,15 @@ def dim_news_rows(kept: DataFrame, dim_time: DataFrame) -> DataFrame:
     return article_rows(kept).join(t, "publish_date", "left")
 
 
-def load_dim_news(kept: DataFrame, dim_time: DataFrame, key_start: int = 0) -> DataFrame:
-    rows = dim_news_rows(kept, dim_time)
-    return assign_keys(rows, "new_id", ["publish_date", "new_url"], key_start).select(*DIM_NEWS_COLUMNS)
+def article_keys(kept: DataFrame, key_start: int = 0) -> DataFrame:
+    """(new_id, new_url, publish_date) of every kept article; reads none of its other columns."""
+    keys = kept.select(F.col("url").alias("new_url"), "publish_date")
+    return assign_keys(keys, "new_id", ["publish_date", "new_url"], key_start)
+
+
+def load_dim_news(texts: DataFrame, keys: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """The article dimension from kept articles with their texts and ``article_keys``."""
+    return dim_news_rows(texts, dim_time).join(keys.select("new_url", "new_id"), "new_url").select(*DIM_NEWS_COLUMNS)
 
 
 def topic_names(feed: DataFrame) -> DataFrame:

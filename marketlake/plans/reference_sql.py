@@ -662,3 +662,124 @@ SELECT ticker, CAST(date_trunc('week', trade_date) AS DATE) AS week_start, CAST(
        CASE WHEN sum(candle_volume) <> 0
             THEN sum(candle_volume_weighted * candle_volume) / sum(candle_volume) END AS vwap
 FROM candles GROUP BY ALL""", "candles")
+
+# ------------------------------------------------------------------ history, risk and coverage
+_STATE = "(name, exchange, isDelisted, category, sector, industry, sic, currency, location)"
+
+COMPANY_HISTORY = _with(f"""
+, seen AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, ticker ORDER BY id) AS rn FROM clean_l) WHERE rn = 1),
+begins AS (
+  SELECT * FROM (
+    SELECT *, lag({_STATE}) OVER (PARTITION BY ticker ORDER BY snapshot_date) AS before FROM seen)
+  WHERE before IS DISTINCT FROM {_STATE})
+SELECT ticker, CAST(row_number() OVER w AS INTEGER) AS version, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER w AS valid_to, name, exchange, isDelisted, category, sector, industry, sic, currency, location
+FROM begins WINDOW w AS (PARTITION BY ticker ORDER BY snapshot_date)""", "clean_l").replace(")\n\n, seen", "),\nseen")
+
+_frag("seconds", ("kept",), """
+SELECT url, summary, CASE WHEN regexp_full_match(time_published, '[0-9]{8}T[0-9]{4}([0-9]{2})?') THEN
+  epoch(coalesce(try_strptime(time_published, '%Y%m%dT%H%M%S'), try_strptime(time_published, '%Y%m%dT%H%M'))) END AS second
+FROM kept""")
+
+_frag("run_sets", ("seconds",), r"""
+SELECT url, rank, list_distinct(list_transform(range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1:i + 5], ' '))) AS runs
+FROM (SELECT url, row_number() OVER (ORDER BY second IS NULL, second, url) AS rank,
+             list_filter(regexp_split_to_array(lower(summary), '[\s\p{Z}\x{0B}\x{85}\x{1C}-\x{1F}]+'), lambda x: x <> '') AS w
+      FROM seconds WHERE summary IS NOT NULL) WHERE len(w) > 0""")
+
+ARTICLE_REPRINTS = _with("""
+SELECT url, arg_min(original_url, other) AS original_url, arg_min(similarity, other) AS similarity FROM (
+  SELECT a.url, b.url AS original_url, b.rank AS other,
+         len(list_intersect(a.runs, b.runs)) AS n, n / (len(a.runs) + len(b.runs) - n) AS similarity
+  FROM run_sets a JOIN run_sets b ON b.rank < a.rank AND least(len(a.runs), len(b.runs)) >= 0.79 * greatest(len(a.runs), len(b.runs)))
+WHERE similarity >= 0.8 GROUP BY url""", "run_sets")
+
+RELATED_COMPANIES = _with("""
+SELECT ticker, CAST(rank AS INTEGER) AS rank, related_ticker, shared_articles, overlap FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY overlap DESC, related_ticker) AS rank FROM (
+    SELECT p.ticker, p.related_ticker, n AS shared_articles, n / (a.m + b.m - n) AS overlap FROM (
+      SELECT a.ticker, b.ticker AS related_ticker, count(*) AS n
+      FROM company_bridge a JOIN company_bridge b ON a.url = b.url AND a.ticker <> b.ticker GROUP BY ALL) p
+    JOIN (SELECT ticker, count(*) AS m FROM company_bridge GROUP BY ALL) a ON a.ticker = p.ticker
+    JOIN (SELECT ticker, count(*) AS m FROM company_bridge GROUP BY ALL) b ON b.ticker = p.related_ticker))
+WHERE rank <= 10""", "company_bridge")
+
+TOPIC_EVENT_RETURNS = _with("""
+, excess AS (
+  SELECT ticker, trade_date, day_return - avg(day_return) OVER (PARTITION BY trade_date) AS x,
+         row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS pos FROM returns),
+events AS (
+  SELECT b.url, b.ticker, t.topic_name,
+         (SELECT min(e.pos) FROM excess e WHERE e.ticker = b.ticker AND e.trade_date >= b.publish_date) AS day0
+  FROM company_bridge b JOIN topic_elems t ON t.url = b.url)
+SELECT topic_name, CAST(pos - day0 AS INTEGER) AS day_offset, count(*) AS events, avg(x) AS mean_excess
+FROM events e JOIN excess x ON x.ticker = e.ticker AND x.pos BETWEEN day0 - 1 AND day0 + 3
+WHERE x IS NOT NULL GROUP BY ALL""", "returns", "company_bridge", "topic_elems").replace(")\n\n, excess", "),\nexcess")
+
+_frag("calendar", ("candles",), """
+SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no FROM (SELECT DISTINCT trade_date FROM candles)""")
+
+MISSING_CANDLES = _with("""
+SELECT ticker, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*) AS days FROM (
+  SELECT v.company_ticket AS ticker, t.trade_date,
+         t.day_no - row_number() OVER (PARTITION BY v.company_ticket ORDER BY t.day_no) AS run
+  FROM intervals v JOIN companies c ON c.company_id = v.company_id AND NOT c.company_is_delisted
+  JOIN calendar t ON t.trade_date >= v.valid_from AND (v.valid_to IS NULL OR t.trade_date < v.valid_to)
+  WHERE NOT EXISTS (SELECT 1 FROM candles k WHERE k.ticker = v.company_ticket AND k.trade_date = t.trade_date))
+GROUP BY ticker, run""", "calendar", "intervals", "companies", "candles")
+
+TICKER_RISK = _with("""
+, known AS (
+  SELECT *, avg(day_return) OVER (PARTITION BY trade_date) AS market FROM returns WHERE day_return IS NOT NULL),
+falls AS (
+  SELECT ticker, close, max(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS peak FROM returns)
+SELECT k.ticker, count(*) AS returns, stddev_samp(day_return) AS volatility,
+       CASE WHEN min(market) < max(market) THEN covar_pop(day_return, market) / var_pop(market) END AS beta,
+       (SELECT coalesce(max(1 - f.close / f.peak), 0.0) FROM falls f WHERE f.ticker = k.ticker AND f.peak > 0) AS max_drawdown
+FROM known k GROUP BY k.ticker HAVING count(*) > 1""", "returns").replace(")\n\n, known", "),\nknown")
+
+COMPANY_DAY_MART = _with("""
+SELECT ticker, date, c.company_name, c.company_exchange_name AS exchange_name, c.company_industry_sector AS industry_sector,
+       close, volume, day_return, coalesce(mentions, 0) AS mentions, avg_sentiment
+FROM (SELECT coalesce(r.ticker, s.ticker) AS ticker, coalesce(r.trade_date, s.publish_date) AS date, r.close,
+             k.candle_volume AS volume, r.day_return, s.mentions, s.avg_sentiment
+      FROM returns r JOIN candles k USING (ticker, trade_date)
+      FULL JOIN tsd s ON s.ticker = r.ticker AND s.publish_date = r.trade_date) d
+JOIN intervals v ON v.company_ticket = d.ticker AND d.date >= v.valid_from AND (v.valid_to IS NULL OR d.date < v.valid_to)
+JOIN companies c ON c.company_id = v.company_id""", "returns", "candles", "tsd", "intervals", "companies")
+
+NEWS_BURSTS = _with("""
+SELECT ticker, make_timestamptz(CAST(min(second) * 1000000 AS BIGINT)) AS burst_start,
+       make_timestamptz(CAST(max(second) * 1000000 AS BIGINT)) AS burst_end, count(*) AS articles, avg(score) AS avg_sentiment
+FROM (SELECT *, sum(begins) OVER (PARTITION BY ticker ORDER BY second, url) AS chain FROM (
+  SELECT b.ticker, b.url, s.second, b.new_company_ticker_sentiment_score AS score,
+         CASE WHEN s.second - lag(s.second) OVER (PARTITION BY b.ticker ORDER BY s.second, b.url) < 7200 THEN 0 ELSE 1 END AS begins
+  FROM company_bridge b JOIN seconds s ON s.url = b.url AND s.second IS NOT NULL))
+GROUP BY ticker, chain HAVING count(*) >= 3""", "company_bridge", "seconds")
+
+STREAM_BAR_GAPS = _with("""
+, days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no FROM (SELECT DISTINCT trade_date FROM daily)),
+bars AS (
+  SELECT ticker, trade_date, day_no, lead(trade_date) OVER w AS resumed_on,
+         coalesce(lead(day_no) OVER w, (SELECT max(day_no) + 1 FROM days)) AS next_no
+  FROM daily JOIN days USING (trade_date) WINDOW w AS (PARTITION BY ticker ORDER BY day_no))
+SELECT ticker, b.trade_date AS last_bar, d.trade_date AS gap_start, next_no - b.day_no - 1 AS days, resumed_on
+FROM bars b JOIN days d ON d.day_no = b.day_no + 1 WHERE next_no > b.day_no + 1""", "daily").replace(")\n\n, days", "),\ndays")
+
+_frag("next_returns", ("tsd", "returns"), """
+SELECT s.ticker, s.publish_date, s.avg_sentiment, r.trade_date, r.day_return AS r
+FROM tsd s JOIN returns r ON r.ticker = s.ticker AND r.trade_date =
+  (SELECT min(n.trade_date) FROM returns n WHERE n.ticker = s.ticker AND n.trade_date > s.publish_date)
+WHERE r.day_return IS NOT NULL""")
+
+SENTIMENT_BACKTEST = _with("""
+SELECT *, product(1 + spread) OVER (ORDER BY trade_date) AS equity FROM (
+  SELECT trade_date, tickers, held, avg(r) FILTER (WHERE place > tickers - held) AS long_return,
+         avg(r) FILTER (WHERE place <= held) AS short_return, long_return - short_return AS spread
+  FROM (SELECT trade_date, r, count(*) OVER (PARTITION BY trade_date) AS tickers, tickers // 5 AS held,
+               row_number() OVER (PARTITION BY trade_date ORDER BY round(avg_sentiment, 9), ticker) AS place
+        FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY publish_date DESC) AS rn FROM next_returns)
+        WHERE rn = 1)
+  WHERE held > 0 GROUP BY trade_date, tickers, held)""", "next_returns")

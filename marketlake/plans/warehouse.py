@@ -109,33 +109,49 @@ def load_dates(store: Store, dates: DataFrame) -> None:
     insert_missing(store, "dim_time", calendar_attributes(d, "date"), ["date"], ["date"])
 
 
-def load_bar_batch(store: Store, responses: DataFrame, companies: DataFrame) -> None:
-    """Calendar dates first, then candles: new ones added, earlier-landed copies replace stored ones."""
+def load_bar_batch(store: Store, responses: DataFrame, companies: DataFrame, more_dates: DataFrame | None = None) -> None:
+    """Calendar dates first, then candles: new ones added, earlier-landed copies replace stored ones.
+
+    The bodies are parsed once, for the dates as well as the rows.  ``more_dates`` join the calendar with them.
+    """
     daily = materialize(C.daily_bars(parse_bar_responses(responses)))
+    dates = daily.select("trade_date")
+    load_dates(store, dates if more_dates is None else dates.union(more_dates))
     if daily.isEmpty():
         return
-    load_dates(store, daily.select("trade_date"))
     rows = C.candle_rows(daily, companies, store.read("dim_time"))
     upsert(store, "fact_candles", rows, ["ticker", "trade_date"], ["fetched_at", "response_id", "pos"],
            ["trade_date", "ticker"])
 
 
+ARTICLE_VERSION = ["fetched_at", "fetch_rank", "fetch_hash"]
+
+
+def load_article_batch(store: Store, feed: DataFrame, more_dates: DataFrame | None = None) -> DataFrame:
+    """Calendar dates first, then articles: new ones added, an earlier fetch replaces a stored one.
+
+    Returns the batch's kept articles.  ``more_dates`` join the calendar with theirs.
+    """
+    kept = N.kept_articles(feed, texts=True).withColumns(
+        {"fetch_rank": N.window_rank(), "fetch_hash": N.fetch_tiebreak()}
+    )
+    kept = materialize(kept)
+    dates = kept.select("publish_date")
+    load_dates(store, dates if more_dates is None else dates.union(more_dates))
+    rows = N.dim_news_rows(kept, store.read("dim_time")).join(
+        kept.select(F.col("url").alias("new_url"), *ARTICLE_VERSION), "new_url"
+    )
+    upsert(store, "dim_news", rows, ["new_url"], ARTICLE_VERSION, ["publish_date", "new_url"])
+    return kept
+
+
 def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None:
     """Topics and dates, then articles, then the bridges of added or replaced articles."""
     if feed.isEmpty():
         return
     topics = N.topic_names(feed)
     insert_missing(store, "dim_topics", topics, ["topic_name"], ["first_batch", "topic_name"])
-    kept = N.kept_articles(feed).withColumns(
-        {"fetch_rank": N.window_rank(), "fetch_hash": N.fetch_tiebreak()}
-    )
-    kept = materialize(kept)
-    load_dates(store, kept.select("publish_date"))
-    rows = N.dim_news_rows(kept, store.read("dim_time")).join(
-        kept.select(F.col("url").alias("new_url"), "fetched_at", "fetch_rank", "fetch_hash"), "new_url"
-    )
-    version = ["fetched_at", "fetch_rank", "fetch_hash"]
-    upsert(store, "dim_news", rows, ["new_url"], version, ["publish_date", "new_url"])
+    kept, version = load_article_batch(store, feed), ARTICLE_VERSION
     # The bridges follow from what is stored, not from what this attempt added: if an earlier attempt failed
     # after writing the articles, the next one still completes them.
     dim_news = store.read("dim_news")

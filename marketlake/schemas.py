@@ -65,6 +65,20 @@ TABLES: dict[str, tuple[str, str | None, str | None]] = {
         "new_company_ticker_sentiment_score double, new_company_ticker_sentiment_label string, publish_date date",
         "publish_date", "new_company_id",
     ),
+    "company_history": (
+        "ticker string, version int, name string, exchange string, isDelisted boolean, category string, "
+        "sector string, industry string, sic string, currency string, location string, valid_from date",
+        "valid_from", None,
+    ),
+    "company_history_snapshots": ("snapshot_date date", None, None),
+    "company_day_mart": (
+        "ticker string, date date, company_name string, exchange_name string, industry_sector string, close double, "
+        "volume bigint, day_return double, mentions bigint, avg_sentiment double",
+        "date", None,
+    ),
+    "news_reach_daily": ("sector string, tickers binary, articles binary, publish_date date", "publish_date", None),
+    "bar_days": ("ticker string, trade_date date", "trade_date", None),
+    "bar_gaps": ("ticker string, last_bar date, gap_start date, days bigint, resumed_on date", None, None),
 }
 
 MASTER_TABLES = ("regions", "exchanges", "industries", "sic_industries", "companies")

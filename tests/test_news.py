@@ -33,7 +33,7 @@ def test_window_edges_and_dedupe(spark):
     ]
     feed = spark.createDataFrame(rows, FEED)
     kept = N.kept_articles(feed)
-    dim = N.load_dim_news(kept, load_dim_time(calendar_dates(kept.select("publish_date"))))
+    dim = N.load_dim_news(N.kept_articles(feed, texts=True), N.article_keys(kept), load_dim_time(calendar_dates(kept.select("publish_date"))))
     assert dim.count() == 3
     assert dim.where("new_url = 'u3'").first()["new_overall_sentiment_score"] == 0.2
     am = {r["url"] for r in N.news_in_window(dim, "2025-03-12", "am").collect()}
@@ -53,7 +53,7 @@ def test_bridges_by_url_and_by_title(spark):
     feed = spark.createDataFrame(rows, FEED)
     kept = N.kept_articles(feed)
     dim_time = load_dim_time(calendar_dates(kept.select("publish_date")))
-    dim = N.load_dim_news(kept, dim_time)
+    dim = N.load_dim_news(N.kept_articles(feed, texts=True), N.article_keys(kept), dim_time)
     topics = N.load_dim_topics(feed)
     assert sorted(r["topic_name"] for r in topics.collect()) == ["Earnings", "Energy", "Tech"]
     bridge = {(r["url"], r["topic_name"]): r["new_topic_relevance_score"]

@@ -16,7 +16,8 @@ from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 NAMES = sorted(k for k in dir(R) if k.isupper() and not k.startswith("_"))
 # Jobs that write tables take longer; they are compared on the smallest scale only.
 STORING = {"BUILD_MASTER_DATA", "BUILD_WAREHOUSE", "FULL_REFRESH", "EXPORT_DASHBOARD_CSV", "SNAPSHOT_CLEAN_ENTITIES",
-           "LAND_NEWS_BY_BATCH", "PUBLISH_DAILY_BARS", "INGEST_NEW_BAR_FILES", "STREAM_CANDLES", "STREAM_NEWS"}
+           "LAND_NEWS_BY_BATCH", "PUBLISH_DAILY_BARS", "INGEST_NEW_BAR_FILES", "STREAM_CANDLES", "STREAM_NEWS",
+           "STREAM_BAR_GAPS", "COMPANY_DAY_MART"}
 
 
 @pytest.fixture(scope="module")
