@@ -11,8 +11,8 @@
    in bits, so this test never loses a link.
 3. Candidates are confirmed on the full shingle sets.  The closest partners come first; then the forest is
    searched again for all pairs that would join two groups.
-4. Where more rows agree than the forest compares, as with form letters, the texts are searched once more by
-   their rarest shingles.  Two similar sets always share one of these, so this search loses no link.
+4. Where more rows agree than the forest compares in several orders, as with form letters, the texts are searched once
+   more by their rarest shingles.  Two similar sets always share one of these, so this search loses no link.
 5. Confirmed links become groups by repeated star contraction on tables; no texts or links are collected.
 
 A pair at similarity 0.8 is missed by all twelve orders about once in ten million cases.
@@ -39,8 +39,7 @@ NEIGHBOURS = 128  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 PARITY_BITS = 256
 SENT_IDS = 1 << 21  # most ids (8 bytes each) sent to all tasks that look for their texts; more are joined by a shuffle
-SLOT_BITS = 20  # shingles are counted by slots of their hash
-SLICE = 1 << 14  # slots whose counts are added up in one row
+CROWDED_TREES = 4  # from so many crowded trees on, a text is searched again by its rarest shingles
 CELL = 4096  # rows with one rare shingle that are compared in one go; more are split and compared part by part
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
@@ -109,15 +108,11 @@ def _neighbours(partners: int | None, percent: int):
 
     Rows already known to be in one group are not paired.  The text's sketch follows its key and rules out pairs
     that cannot be ``percent`` similar.  With ``partners`` given, a pair is left out if both its rows have so many
-    closer ones.  Without, a row that agrees in the first hash with rows beyond its reach, or may do so in another
-    partition, is also paired with itself.
+    closer ones.
     """
 
-    def alone(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows), pa.array(np.zeros(len(rows), np.int32))], ["u", "v", "agree"])
-
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, first = DEPTH + 1 + PARITY_BITS // 32, None
+        width = DEPTH + 1 + PARITY_BITS // 32
         keys = np.empty((0, 1 + width), np.uint32)
         nodes, groups, found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -130,11 +125,6 @@ def _neighbours(partners: int | None, percent: int):
             nodes = np.concatenate([nodes, np.asarray(batch.column(2))])
             groups = np.concatenate([groups, np.asarray(batch.column(3))])
             found = np.concatenate([found, np.zeros(n, np.int64)])
-            if partners is None:
-                first = keys[0, :2].copy() if first is None else first
-                yield alone(nodes[old:][(keys[old:, :2] == first).all(axis=1)])
-                beyond = np.flatnonzero((keys[NEIGHBOURS + 1 :, :2] == keys[: -NEIGHBOURS - 1, :2]).all(axis=1))
-                yield alone(np.unique(nodes[np.concatenate([beyond, beyond + NEIGHBOURS + 1])]))
             for step in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
                 near = (keys[step:, :2] == keys[:-step, :2]).all(axis=1)
                 if not near.any():  # nor are rows farther apart, as they are sorted
@@ -154,18 +144,13 @@ def _neighbours(partners: int | None, percent: int):
                     [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree.astype(np.int32))],
                     ["u", "v", "agree"],
                 )
-            keys, nodes, groups, found = (x[-NEIGHBOURS - 1 :] for x in (keys, nodes, groups, found))
-        if partners is None and len(nodes):
-            yield alone(nodes[(keys[:, :2] == keys[-1, :2]).all(axis=1)])
+            keys, nodes, groups, found = (x[-NEIGHBOURS:] for x in (keys, nodes, groups, found))
 
     return pair
 
 
 def _candidates(texts: DataFrame, percent: int, partners: int | None = None) -> DataFrame:
-    """Candidate pairs (u > v, agree) of rows (node, signature, sketch, group) over all trees of the forest.
-
-    Without ``partners``, rows with u = v name the texts that some tree did not compare with all it should.
-    """
+    """Candidate pairs (u > v, agree) of rows (node, signature, sketch, group) over all trees of the forest."""
     wrapped = F.concat("signature", "signature")
     keys = F.array(*[F.concat(F.substring(wrapped, 1 + 4 * STRIDE * t, 4 * DEPTH), "sketch") for t in range(TREES)])
     trees = texts.select("node", "group", F.posexplode(keys).alias("tree", "key")).select("tree", "key", "node", "group")
@@ -174,60 +159,39 @@ def _candidates(texts: DataFrame, percent: int, partners: int | None = None) ->
     return found.groupBy("u", "v").agg(F.max("agree").alias("agree"))
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles.view(np.uint64) * _FACTORS[2] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    for batch in batches:
-        np.add.at(counts, _slots(np.asarray(batch.column(0).flatten())), 1)
-    slices = counts.reshape(-1, SLICE)
-    used = np.flatnonzero(slices.any(axis=1))
-    filled = [np.flatnonzero(slices[k]) for k in used]
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(used),
-            pa.array([f.tobytes() for f in filled], pa.binary()),
-            pa.array([slices[k][f].tobytes() for k, f in zip(used, filled)], pa.binary()),
-        ],
-        ["slice", "slots", "counts"],
-    )
+def _crowded(texts: DataFrame) -> DataFrame:
+    """The texts (doc_id) that ``CROWDED_TREES`` or more trees did not compare with all they should.
 
-
-def _add_counts(table: pa.Table) -> pa.Table:
-    total = np.zeros(SLICE, np.int64)
-    for slots, counts in zip(table["slots"].to_pylist(), table["counts"].to_pylist()):
-        total[np.frombuffer(slots, np.int64)] += np.frombuffer(counts, np.int64)
-    return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    In such a tree a text agrees in the first hash with more rows than are compared, not all of them in one group
+    already.  With fewer such trees the others find its partners: a pair at similarity 0.8 is missed in all of them
+    at most once in 17000 cases, even if four fifths of its shingles are crowded.
+    """
+    firsts = F.array(*[F.substring("signature", 1 + 4 * STRIDE * t, 4) for t in range(TREES)])
+    runs = texts.select("node", "group", F.posexplode(firsts).alias("tree", "hash"))
+    full = runs.groupBy("tree", "hash").agg(F.count(F.lit(1)).alias("_n"), F.min("group").alias("_low"), F.max("group").alias("_high"))
+    full = full.where((F.col("_n") > NEIGHBOURS + 1) & (F.col("_low") < F.col("_high"))).select("tree", "hash")
+    often = runs.join(full, ["tree", "hash"]).groupBy("node").agg(F.count(F.lit(1)).alias("_trees"))
+    return often.where(F.col("_trees") >= CROWDED_TREES).select(F.col("node").alias("doc_id"))
 
 
-def _rarest(counts, percent: int):
-    """The shingles of each set of which similar sets share at least one, with their place from the rarest on.
+def _rarest(texts: DataFrame, percent: int) -> DataFrame:
+    """For each set (node, group, shingles) its first shingles of which similar sets share one: (shingle, place, node).
 
-    The order is by the broadcast slot counts, then by hash.  Shingles that no other set has are left out.
+    The order is by the number of sets that hold a shingle.  Shingles of one group only cannot join two groups, so they
+    come first and are left out.
     """
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = counts.value
-        for batch in batches:
-            values = np.asarray(batch.column(3).flatten())
-            sizes = np.asarray(batch.column(3).value_lengths()).astype(np.int64)
-            shingles, places = [], []
-            for s in np.split(values, np.cumsum(sizes)[:-1]):
-                n = often[_slots(s)]
-                order = np.lexsort((s, n))[: s.size * (100 - percent) // 100 + 1]
-                place = np.flatnonzero(n[order] > 1)
-                shingles.append(s[order[place]])
-                places.append(place)
-            rows = pa.array(np.repeat(np.arange(len(sizes)), [len(p) for p in places]))
-            if len(rows):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(shingles)), pa.array(np.concatenate(places)), *[batch.column(k).take(rows) for k in range(3)]],
-                    ["shingle", "place", "node", "group", "sketch"],
-                )
-
-    return rarest
+    each = texts.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    met = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"), F.min("group").alias("_low"), F.max("group").alias("_high"))
+    shared = (
+        each.drop("group").join(met.where("_low < _high").select("shingle", "often"), "shingle")
+        .groupBy("node", "size").agg(F.collect_list(F.struct("often", "shingle")).alias("shared"))
+        .withColumn("alone", F.col("size") - F.size("shared"))
+        .withColumn("length", F.expr(f"cast(size * {100 - percent} div 100 AS int) + 1 - alone"))
+    )
+    first = F.slice(F.array_sort("shared"), F.lit(1), F.col("length"))
+    return shared.where("length > 0").select("node", "alone", F.posexplode(first).alias("at", "s")).select(
+        F.col("s.shingle").alias("shingle"), (F.col("alone") + F.col("at")).alias("place"), "node"
+    )
 
 
 def _cell_pairs(percent: int):
@@ -284,14 +248,8 @@ def _rare_candidates(texts: DataFrame, percent: int) -> DataFrame:
     In one order of all shingles, the first that two similar sets share stands near the beginning of both.  With
     the rarest in front, hardly any other sets meet there.  Any order gives the same links.
     """
-    spark = texts.sparkSession
-    sums = texts.select("shingles").mapInArrow(_count, "slice long, slots binary, counts binary")
-    counts = np.zeros(((1 << SLOT_BITS) // SLICE, SLICE), np.int64)
-    for row in sums.groupBy("slice").applyInArrow(_add_counts, "slice long, counts binary").collect():
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    kept = spark.sparkContext.broadcast(counts.ravel())
-    columns = "shingle long, place long, node long, group long, sketch binary"
-    rows = stored(texts.select("node", "group", "sketch", "shingles").mapInArrow(_rarest(kept, percent), columns))
+    texts = stored(texts)
+    rows = stored(_rarest(texts, percent).join(texts.select("node", "group", "sketch"), "node"))
     met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("group").alias("_low"), F.max("group").alias("_high"))
     parts = F.ceil(F.col("_n") / CELL).cast("int")
     cells = (
@@ -354,13 +312,14 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Two documents are linked if their sets of ``width``-word shingles (A-Z in lower case) have a Jaccard
     similarity of at least ``percent``; component_id is the smallest doc_id reachable over links.  Texts
     without words, null or empty, are linked with nothing.  Repeated rows are copies of each other, and
-    different texts under one doc_id count as one document.
+    different texts under one doc_id count as one document.  Rows without doc_id are linked with nothing and have no
+    component_id.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     columns = "doc_id long, n_shingles long, same_set binary, signature binary, sketch binary"
     signed = stored(texts.mapInArrow(_sign(width), columns))
     distinct = stored(
-        signed.where("n_shingles > 0").groupBy("same_set").agg(
+        signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same_set").agg(
             F.min("doc_id").alias("node"), F.max("signature").alias("signature"), F.max("sketch").alias("sketch")
         )
     )
@@ -373,27 +332,29 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         if partners is not None:
             closest = Window.partitionBy("u").orderBy(F.col("agree").desc(), "v")
             pairs = pairs.withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= partners)
-        links = _confirm(pairs.where("u > v").select("u", "v"), sets, percent)
+        links = _confirm(pairs.select("u", "v"), sets, percent)
         found = components(links if found is None else links.union(_as_links(found)))
-    crowded = _sets_of(texts, stored(pairs.where("u = v").select(F.col("u").alias("doc_id"))), width)
-    again = _with_group(distinct, found).join(crowded, "node")
+    grouped = stored(_with_group(distinct, found))
+    crowded = _sets_of(texts, stored(_crowded(grouped)), width)
+    again = grouped.select("node", "group", "sketch").join(crowded, "node")
     links = stored(_confirm(_rare_candidates(again, percent), crowded, percent))
     if not links.isEmpty():
         found = components(links.union(_as_links(found)))
     groups = distinct.join(found, "node", "left").select("same_set", F.coalesce("root", "node").alias("_group"))
     return signed.join(groups, "same_set", "left").select(
-        "doc_id", "n_shingles", F.coalesce("_group", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id")).alias("component_id")
     )
 
 
 def drop_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group, that with the smallest doc_id, and all documents without words.
+    """Keep one document of each group, that with the smallest doc_id, and all documents without words or doc_id.
 
     Of repeated rows under one doc_id one stays.
     """
     groups = duplicate_groups(docs, width, percent)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,33 @@ def test_near_duplicate_groups(docs, none):
     assert near_duplicates.drop_duplicates(none).count() == 0
 
 
+def test_documents_without_id_are_left_alone(spark, rows):
+    table = spark.createDataFrame([(None, rows[5][1]), (None, rows[5][1]), (None, prose(77, 90)), (3, rows[5][1]), (4, None)], "doc_id long, text string")
+    groups = near_duplicates.duplicate_groups(table).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, groups), key=str) == [(3, 3), (4, 4), (None, None), (None, None), (None, None)]
+    assert near_duplicates.drop_duplicates(table).count() == 5
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    r = random.Random(12)
+    stories, texts = [prose(900 + i, 60).split() for i in range(15)], []
+    for i in range(500):  # copies with few to many changed words, some with a passage that many share
+        words = list(r.choice(stories)) + (stories[0][:40] if i % 5 == 0 else [])
+        for _ in range(r.choice([0, 1, 2, 3, 5])):
+            words[r.randrange(len(words))] = f"x{r.randrange(1000)}"
+        texts.append(words)
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if root[i] != root[j] and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    got = {g["doc_id"]: g["component_id"] for g in near_duplicates.duplicate_groups(table, width=4).collect()}
+    assert got == dict(enumerate(root))
+
+
 def test_near_duplicates_among_form_letters(spark):
     r = random.Random(4)
     own = lambda n: [f"w{r.getrandbits(60)}" for _ in range(n)]
