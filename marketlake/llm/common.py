@@ -22,6 +22,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+SENT_ROWS = 1 << 21
+
+
+def sent(few: DataFrame) -> DataFrame:
+    """Send a stored table of short rows to all tasks if it has at most ``SENT_ROWS``; a larger one is joined by a shuffle.
+
+    This spares a shuffle of what it is joined with, and a key that many rows share stays spread over the tasks.
+    """
+    return F.broadcast(few) if few.count() <= SENT_ROWS else few
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

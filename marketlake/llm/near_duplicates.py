@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import stored
+from marketlake.llm.common import sent, stored
 from marketlake.llm.text_hashes import shingle_sets
 from marketlake.sources.tables import read_table
 
@@ -38,7 +38,6 @@ HASHES = TREES * STRIDE
 NEIGHBOURS = 128  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 PARITY_BITS = 256
-SENT_IDS = 1 << 21  # most ids (8 bytes each) sent to all tasks that look for their texts; more are joined by a shuffle
 CROWDED_TREES = 4  # from so many crowded trees on, a text is searched again by its rarest shingles
 CELL = 4096  # rows with one rare shingle that are compared in one go; more are split and compared part by part
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
@@ -170,7 +169,7 @@ def _crowded(texts: DataFrame) -> DataFrame:
     runs = texts.select("node", "group", F.posexplode(firsts).alias("tree", "hash"))
     full = runs.groupBy("tree", "hash").agg(F.count(F.lit(1)).alias("_n"), F.min("group").alias("_low"), F.max("group").alias("_high"))
     full = full.where((F.col("_n") > NEIGHBOURS + 1) & (F.col("_low") < F.col("_high"))).select("tree", "hash")
-    often = runs.join(full, ["tree", "hash"]).groupBy("node").agg(F.count(F.lit(1)).alias("_trees"))
+    often = runs.join(sent(stored(full)), ["tree", "hash"]).groupBy("node").agg(F.count(F.lit(1)).alias("_trees"))
     return often.where(F.col("_trees") >= CROWDED_TREES).select(F.col("node").alias("doc_id"))
 
 
@@ -269,17 +268,16 @@ def components(links: DataFrame) -> DataFrame:
     are hung on the smallest node it knows.  Roots themselves have no row.
     """
     edges, before = stored(links.select("u", "v").distinct()), None
+    least = F.min("v").over(Window.partitionBy("u"))
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        hung = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(hung.union(least.select("u", "m")).distinct())
+        both = edges.union(edges.select("v", "u")).withColumn("m", F.least(least, "u"))
+        large = both.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).withColumn("m", least)
+        hung = large.select(F.inline(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))))
+        edges = stored(hung.where("u <> v").distinct())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -291,7 +289,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_group(distinct: DataFrame, found: DataFrame) -> DataFrame:
-    return distinct.join(found, "node", "left").select("node", "signature", "sketch", F.coalesce("root", "node").alias("group"))
+    return distinct.join(sent(found), "node", "left").select("node", "signature", "sketch", F.coalesce("root", "node").alias("group"))
 
 
 def _as_links(found: DataFrame) -> DataFrame:
@@ -300,9 +298,7 @@ def _as_links(found: DataFrame) -> DataFrame:
 
 def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """The shingle sets (node, shingles) of the texts with these ids (doc_id)."""
-    if ids.count() <= SENT_IDS:  # spares a shuffle of all texts
-        ids = F.broadcast(ids)
-    own = texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
+    own = texts.join(sent(ids), "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles array<long>")
     return stored(own.groupBy("node").agg(F.max("shingles").alias("shingles")))
 
 
@@ -340,7 +336,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     links = stored(_confirm(_rare_candidates(again, percent), crowded, percent))
     if not links.isEmpty():
         found = components(links.union(_as_links(found)))
-    groups = distinct.join(found, "node", "left").select("same_set", F.coalesce("root", "node").alias("_group"))
+    groups = distinct.join(sent(found), "node", "left").select("same_set", F.coalesce("root", "node").alias("_group"))
     return signed.join(groups, "same_set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id")).alias("component_id")
     )
