@@ -41,8 +41,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     * ``regenerate`` drops the message and all after it; its text (often empty) begins the new one.
 
     Returns conv_id and ``messages``, an array of (message, role, text) in order.  A null text appends
-    nothing, the last role that is not null counts, and a message without any role has an empty one.
-    Events with a null kind are deltas.  Repeated events are separate events.
+    nothing, the last role that is not null counts, also one named before an edit, and a message without any role
+    has an empty one.  Events with a null kind are deltas, and those without seq are left out.  Repeated events are
+    separate events.
     """
     kind = F.coalesce("kind", F.lit("delta"))
     upto = Window.partitionBy("conv_id").orderBy("message").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -50,9 +51,10 @@ def fold_events(events: DataFrame) -> DataFrame:
     live = (
         events.withColumn("_cut", F.max(F.when(kind == "regenerate", F.col("seq"))).over(upto))
         .withColumn("_edit", F.max(F.when(kind == "edit", F.col("seq"))).over(own))
-        .where(F.col("seq") >= F.coalesce(F.greatest("_cut", "_edit"), F.col("seq")))
+        .where(F.col("seq") >= F.coalesce("_cut", "seq"))
     )
-    event = F.struct("seq", "role", F.coalesce("text", F.lit("")).alias("text"))
+    said = F.when(F.col("seq") >= F.coalesce("_edit", "seq"), F.col("text"))
+    event = F.struct("seq", "role", F.coalesce(said, F.lit("")).alias("text"))
     messages = live.groupBy("conv_id", "message").agg(F.array_sort(F.collect_list(event)).alias("_log")).select(
         "conv_id",
         F.struct(

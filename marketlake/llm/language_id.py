@@ -129,14 +129,15 @@ def learn_languages(labelled: DataFrame, rows: int = TRAIN_ROWS, chars: int = TR
 
 
 def predict_languages(docs: DataFrame, field: Field) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1), replacing columns of these names.  A text without letters, or null, is ``und`` with score 0."""
+    """Add ``lang_pred`` and ``score`` (0 to 1), replacing columns of these names.  A text without letters, or null, is ``und``
+    with score 0, and so is every text if no language was learned."""
     model = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.arrow_udf("language string, score double")
     def best(texts: pa.Array) -> pa.Array:
-        chances = text_chances(model.value, texts)
-        if not chances.shape[1]:
+        if not model.value.languages:  # nothing was labelled
             return pa.array([{"language": UNKNOWN, "score": 0.0}] * len(texts))
+        chances = text_chances(model.value, texts)
         names = np.array(model.value.languages, object)[chances.argmax(axis=1)]
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(np.clip(chances.max(axis=1), 0, 1), pa.float64())], ["language", "score"]

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import stored
+from marketlake.llm.common import sent, stored
 from marketlake.session import new_work_dir
 from marketlake.sources.tables import read_table
 
@@ -38,14 +38,14 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; a revisit keeps the HTTP header, with the payload's length, but not the payload."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     if refers_to is None:
         block += payload
     headers = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+        ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
         ("WARC-Date", DATE),
         ("WARC-Target-URI", "".join((url or "").split())),
         ("WARC-Payload-Digest", f"sha1:{digest(payload)}"),
@@ -102,12 +102,12 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     """Write (page_id, url, html) as archives into the new ``folder`` and return their manifest.
 
     Payloads under ``least_revisit`` bytes are always written in full.  A null html is an empty payload, and
-    repeated rows of one page give repeated records.  The folder must be one that all executors reach.
+    repeated rows of one page give repeated records.  Pages without page_id are written in full.  The folder must be one that all executors reach.
     """
     light = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("_sum"), F.octet_length("html").alias("_size"))
     light = light.where(F.coalesce("_size", F.lit(0)) >= least_revisit)
     newest = light.groupBy("_sum").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    notes = stored(light.join(newest, "_sum").where("page_id <> refers_to").select("page_id", "_sum", "refers_to").distinct())
+    notes = stored(light.join(sent(stored(newest)), "_sum").where("page_id <> refers_to").select("page_id", "_sum", "refers_to").distinct())
     # Notes about repeated payloads travel with the pages and sort just before them, so html is moved once.
     rows = notes.select(
         "page_id", F.col("_sum").alias("repeated"), "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html")
@@ -135,7 +135,7 @@ def _records(data) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _reader(folder: str):
-    number = lambda urn: int(urn[len("<urn:page:") : -1])
+    number = lambda urn: int(urn[len("<urn:page:") : -1]) if urn != "<urn:page:>" else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -164,7 +164,8 @@ def _reader(folder: str):
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     """What the archives of a manifest say about each record; every stored payload is checked against its digest."""
-    files = manifest.select("file").repartition("file")
+    files = manifest.select("file")
+    files = files.repartition(max(1, files.count()))  # a task per archive
     return files.mapInArrow(_reader(folder), RECORDS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -19,10 +20,32 @@ def test_event_log_is_folded_and_read_back(spark):
     events = spark.createDataFrame(log, "conv_id long, seq int, message int, kind string, role string, text string")
     out = chat.render(chat.fold_events(events)).select("conv_id", "formatted", chat.parse("formatted").alias("turns")).collect()
     turns = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in out}
-    assert turns == {1: [("", "<</turn>\n###"), ("assistant", "bye\\")], 2: [("a: b:", "")]}
+    assert turns == {1: [("user", "<</turn>\n###"), ("assistant", "bye\\")], 2: [("a: b:", "")]}
     assert chat.fold_events(events.limit(0)).count() == 0
 
 
+def test_any_log_equals_its_replay(spark):
+    r, log, expected = random.Random(8), [], {}
+    for conv in range(60):  # made-up events
+        live = {}
+        for seq in range(r.randint(0, 14)):
+            message = r.randint(0, 3)
+            kind, role, text = r.choice(["delta", "delta", "edit", "regenerate", None]), r.choice([None, "user", "assistant"]), r.choice([None, "a", "b#"])
+            log.append((conv, seq, message, kind, role, text))
+            if kind == "regenerate":
+                live = {m: v for m, v in live.items() if m < message}
+            before = live.get(message, ("", ""))
+            live[message] = (role or before[0], (text or "") if kind == "edit" else before[1] + (text or ""))
+        if live:
+            expected[conv] = [live[m] for m in sorted(live)]
+    events = spark.createDataFrame(log, "conv_id long, seq int, message int, kind string, role string, text string").repartition(3)
+    out = chat.render(chat.fold_events(events)).select("conv_id", "formatted", "loss_spans", chat.parse("formatted").alias("turns")).collect()
+    assert {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in out} == expected
+    for row in out:
+        learned = [row["formatted"][s["start"] : s["start"] + s["length"]].replace("\\", "") for s in row["loss_spans"]]
+        assert learned == [text for role, text in expected[row["conv_id"]] if role == "assistant"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "same"), (2, None, "same"), (3, "http://c\r\nX: y", None), (4, "u", ""), (5, "v", "é" * 50_000), (6, "w", "six")]
     df = spark.createDataFrame([*pages, pages[5]], "page_id long, url string, html string")
@@ -38,6 +61,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(df.limit(0), empty), empty).count() == 0
 
 
+def test_archives_are_read_in_parallel_and_pages_may_lack_an_id(spark, tmp_path):
+    pages = [(None, "a", "same"), (None, "b", "same"), (1, "c", "same"), *[(i, "d", f"own {i}") for i in range(2, 9)]]
+    folder = str(tmp_path / "archives")
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, roll_bytes=1)
+    out = warc.read_archives(manifest, folder)
+    assert out.rdd.getNumPartitions() == manifest.count() == len(pages)
+    got = [(r["page_id"], r["record_type"]) for r in out.collect()]
+    assert sorted(got, key=str) == sorted([(p[0], "response") for p in pages], key=str)
+
+
 def test_only_the_repeated_text_of_a_page_is_a_revisit(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", "both"), (1, "a", "own"), (2, "b", "both")], "page_id long, url string, html string")
     folder = str(tmp_path / "archives")

@@ -21,6 +21,11 @@ def test_languages_of_unseen_texts(docs):
     assert got[9]["lang_pred"] == "x" and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_without_labels_no_language_is_known(docs):
+    field = language_id.learn_languages(docs.where("lang = 'xx'"))
+    assert {(r["lang_pred"], r["score"]) for r in language_id.predict_languages(docs, field).collect()} == {("und", 0.0)}
+
+
 def test_a_bad_word_is_found_in_a_long_text(docs):
     bad = lambda seed: prose(seed, 40) + " zzbad " + prose(seed + 500, 40)
     model = toxicity.train([prose(i, 80) for i in range(60)] + [bad(i) for i in range(100, 120)], [0] * 60 + [1] * 20)
