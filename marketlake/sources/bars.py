@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import numeric_text, round_half_even_long, utc_date_of_epoch_ms
+from marketlake.functions.json import STRICT, in_brackets, json_value
 
-RESULTS_SCHEMA = "struct<results: array<map<string,string>>>"
+BAR = "map<string,string>"
 
 # Fields every loadable bar must carry, and those among them that are numbers.
 REQUIRED_FIELDS = ("T", "v", "vw", "o", "c", "h", "l", "t", "n")
@@ -39,18 +40,27 @@ def _spread(responses: DataFrame) -> DataFrame:
     return responses
 
 
+def bars_of(body: Column) -> Column:
+    """The bars of a response body, one for each element of ``results``; null if it is not valid JSON or has none.
+
+    An element that is no object has no fields.  It makes the direct reading of the whole array fail, so only then
+    are the elements read one by one.
+    """
+
+    def results(kind: str) -> Column:
+        bodies = F.from_json(in_brackets(body), f"array<struct<results: array<{kind}>>>", STRICT)
+        return F.when(F.size(bodies) == 1, F.get(bodies, 0)["results"])
+
+    return F.coalesce(results(BAR), F.transform(results("string"), lambda e: F.from_json(e, BAR, STRICT)))
+
+
 def bar_elements(responses: DataFrame) -> DataFrame:
     """One row per element of ``results`` of each 200 response with a parseable body.
 
     Columns: response_id, request_date, fetched_at, pos, bar (map of raw texts).
     """
     ok = _spread(responses.where(F.col("status_code") == 200).where(F.col("body").isNotNull()))
-    parsed = ok.select(
-        "response_id",
-        "request_date",
-        "fetched_at",
-        F.from_json("body", RESULTS_SCHEMA).getField("results").alias("results"),
-    )
+    parsed = ok.select("response_id", "request_date", "fetched_at", bars_of(F.col("body")).alias("results"))
     return parsed.select(
         "response_id", "request_date", "fetched_at", F.posexplode("results").alias("pos", "bar")
     )
@@ -130,7 +140,7 @@ def bar_rejects(responses: DataFrame) -> DataFrame:
         "request_date",
         F.lit(None).cast("string").alias("ticker"),
         F.when(F.col("status_code") != 200, F.lit("http_error"))
-        .when(F.col("body").isNull() | F.try_parse_json("body").isNull(), F.lit("invalid_json"))
+        .when(json_value(F.col("body")).isNull(), F.lit("invalid_json"))
         .alias("reason"),
     ).where(F.col("reason").isNotNull())
     bad_bars = (

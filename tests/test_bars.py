@@ -55,3 +55,31 @@ def test_first_landed_copy_wins(spark):
     assert (kept["response_id"], kept["close"]) == (5, 2.0)
     [corr] = bar_corrections(parsed).collect()
     assert (corr["copies"], corr["kept_close"], corr["last_close"]) == (3, 2.0, 2.2)
+
+
+def test_only_strict_json_loads_and_every_element_counts(spark):
+    # Made-up bodies, some deliberately corrupted.
+    bar = '{"T": "A", "t": 1741000000000, "v": 1, "vw": 1, "o": 1, "c": 2, "h": 3, "l": 1, "n": 1}'
+    bodies = {
+        1: '{"results": [%s]}' % bar,
+        2: '{"results": [%s]}' % bar.replace('"', "'"),
+        3: '{"results": [%s]} x' % bar,
+        4: '{"results": [%s]}{"a": 1}' % bar,
+        5: '{"results": [%s]}, {"a": 1}' % bar,
+        6: '{"a": 1, "a": 2, "results": [%s]}' % bar,
+        7: '{"results": [5, %s, null, "x"]}' % bar,
+        8: '{"results": [%s' % bar,
+        9: '{"results": 5}',
+        10: "[1, 2]",
+        11: "null",
+        12: " ",
+        13: '{"results": [%s]}\n ' % bar,
+        14: '{"results": [{"v": NaN}]}',
+    }
+    rows = [(i, "2025-03-03", 200, b) for i, b in bodies.items()]
+    table = spark.createDataFrame(rows, "response_id long, day string, status_code int, body string").selectExpr(
+        "response_id", "cast(day AS date) AS request_date", "timestamp_seconds(0) AS fetched_at", "status_code", "body"
+    )
+    assert sorted(r["response_id"] for r in parse_bar_responses(table).collect()) == [1, 6, 7, 13]
+    rejects = sorted((r["response_id"], r["reason"]) for r in bar_rejects(table).collect())
+    assert rejects == [(i, "invalid_json") for i in (2, 3, 4, 5)] + [(7, "missing_field")] * 3 + [(i, "invalid_json") for i in (8, 12, 14)]

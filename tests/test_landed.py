@@ -39,11 +39,11 @@ def test_given_files(spark, small_root, tmp_path):
 
 def test_damaged_and_tied_files(spark, tmp_path):
     # Made-up files: cut off, followed by more text, not an array, empty, and two of one time.
-    texts = ['[{"url": "a"', '[{"url": "b"}] x', '[{"url": "b"}],[1]', '{"url": "c"}', "[]", " ", None, '[{"url": "d"}, {}]', '[\n{"url": "\\u00e9"}]']
-    rows = [(i, "f", f"n{i}", datetime(2025, 1, 1), t) for i, t in enumerate(texts)]
+    texts = ["[{'url': 'q'}]", '[1, null, "x", {"url": "e"}]', '[{"url": "a"', '[{"url": "b"}] x', '[{"url": "b"}],[1]', '{"url": "c"}', "[]", " ", None, '[{"url": "d"}, {}]', '[\n{"url": "\\u00e9"}]']
+    rows = [(i, "f", f"n{i:02}", datetime(2025, 1, 1), t) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "file_id long, folder string, file_name string, modified_at timestamp, content string").write.parquet(
         str(tmp_path / "landed_files.parquet")
     )
     found = jobs.json_feed_to_parquet(spark, str(tmp_path))
-    assert sorted((r["url"] for r in found.collect()), key=str) == [None, "d", "é"]
+    assert sorted((r["url"] for r in found.collect()), key=str) == [None, "d", "e", "é"]
     assert [r["url"] for r in jobs.newest_landed_file(spark, str(tmp_path)).collect()] == ["é"]
