@@ -16,11 +16,13 @@ from marketlake.functions import publish_seconds
 from marketlake.plans import analytics as A
 from marketlake.plans import candles as C
 from marketlake.plans import coverage as S
+from marketlake.plans import features as P
 from marketlake.plans import history as H
 from marketlake.plans import news as N
 from marketlake.plans import quality as Q
 from marketlake.plans import reprints as R
 from marketlake.plans import risk as K
+from marketlake.plans import stories as T
 from marketlake.plans.master import (
     MasterData,
     clean_listings as _clean_listings,
@@ -588,6 +590,22 @@ def article_reprints(spark, root):
     return R.article_reprints(_model(spark, root).kept_texts)
 
 
+def news_corpus_pipeline(spark, root, store_root: str | None = None):
+    """Verdict and story of every article of the feed and the partners; writes daily sentiment that counts a story once."""
+    articles = materialize(T.all_articles(_model(spark, root).kept_texts, read_table(spark, root, "partner_news")))
+    verdicts = materialize(T.clean_corpus(articles))
+    _store(spark, "stories", store_root).overwrite("story_sentiment", T.story_sentiment(articles, verdicts))
+    return verdicts
+
+
+def point_in_time_features(spark, root):
+    """Prices and sentiment as known before each trading day's open, beside that day's return."""
+    m = _model(spark, root)
+    mentions = P.known_mentions(N.mention_elements(m.kept_articles, "fetched_at"))
+    mentions = C.attach_current_company(mentions, "ticker", "publish_date", m.companies)
+    return P.point_in_time_features(A.daily_returns(m.candles), m.parsed_bars, mentions)
+
+
 def related_companies(spark, root, k: int = 10):
     return S.related_companies(_company_bridge(_model(spark, root)), k)
 

@@ -167,10 +167,10 @@ def load_fact_news_topics_by_title(kept: DataFrame, dim_news: DataFrame) -> Data
     )
 
 
-def mention_elements(kept: DataFrame) -> DataFrame:
-    """(url, ticker, scores, label) of kept articles: numeric scores, first per ticker."""
-    e = kept.select("url", "title", "publish_date", F.posexplode("ticker_sentiment").alias("pos", "e")).select(
-        "url", "title", "publish_date", "pos",
+def mention_elements(kept: DataFrame, *also: str) -> DataFrame:
+    """(url, ticker, scores, label) of kept articles: numeric scores, first per ticker; ``also`` names further columns."""
+    e = kept.select("url", "title", "publish_date", *also, F.posexplode("ticker_sentiment").alias("pos", "e")).select(
+        "url", "title", "publish_date", *also, "pos",
         F.col("e.ticker").alias("ticker"),
         numeric_text(F.col("e.relevance_score")).alias("new_company_relevance_score"),
         numeric_text(F.col("e.ticker_sentiment_score")).alias("new_company_ticker_sentiment_score"),

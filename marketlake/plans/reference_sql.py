@@ -783,3 +783,24 @@ SELECT *, product(1 + spread) OVER (ORDER BY trade_date) AS equity FROM (
         FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY publish_date DESC) AS rn FROM next_returns)
         WHERE rn = 1)
   WHERE held > 0 GROUP BY trade_date, tickers, held)""", "next_returns")
+
+_frag("known_bars", ("returns", "parsed"), """
+SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY date DESC) AS back FROM (
+  SELECT r.ticker, r.trade_date, p.trade_date AS date, p.close,
+         row_number() OVER (PARTITION BY r.ticker, r.trade_date, p.trade_date
+                            ORDER BY p.fetched_at DESC, p.response_id DESC, p.pos DESC) AS copy
+  FROM returns r JOIN parsed p ON p.ticker = r.ticker AND p.trade_date < r.trade_date
+                              AND epoch(p.fetched_at) < epoch(r.trade_date) + 43200) WHERE copy = 1""")
+
+_frag("known_news", ("returns", "company_bridge", "kept"), """
+SELECT r.ticker, r.trade_date, count(*) AS mentions, avg(b.new_company_ticker_sentiment_score) AS avg_sentiment
+FROM returns r JOIN company_bridge b ON b.ticker = r.ticker AND r.trade_date - b.publish_date BETWEEN 1 AND 7
+JOIN kept k ON k.url = b.url AND epoch(k.fetched_at) < epoch(r.trade_date) + 43200 GROUP BY ALL""")
+
+POINT_IN_TIME_FEATURES = _with("""
+SELECT r.ticker, r.trade_date, a.date AS last_date, a.close AS last_close,
+       CASE WHEN b.close <> 0 THEN a.close / b.close - 1 END AS last_return,
+       coalesce(n.mentions, 0) AS mentions, n.avg_sentiment, r.day_return
+FROM returns r LEFT JOIN known_bars a ON a.ticker = r.ticker AND a.trade_date = r.trade_date AND a.back = 1
+LEFT JOIN known_bars b ON b.ticker = r.ticker AND b.trade_date = r.trade_date AND b.back = 2
+LEFT JOIN known_news n ON n.ticker = r.ticker AND n.trade_date = r.trade_date""", "returns", "known_bars", "known_news")

@@ -71,6 +71,7 @@ TABLES: dict[str, tuple[str, str | None, str | None]] = {
         "valid_from", None,
     ),
     "company_history_snapshots": ("snapshot_date date", None, None),
+    "story_sentiment": ("ticker string, publish_date date, mentions bigint, avg_sentiment double", None, None),
     "company_day_mart": (
         "ticker string, date date, company_name string, exchange_name string, industry_sector string, close double, "
         "volume bigint, day_return double, mentions bigint, avg_sentiment double",
