@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.word_features import Shape, words_of
 from marketlake.sources.tables import read_table
 
-SHAPE = Shape(prefixes=(1, 2, 3), suffixes=(1, 2, 3, 4), grams=(2, 3), bits=16)
+SHAPE = Shape(prefixes=(1, 2, 3), suffixes=(1, 2, 3, 4), grams=(2, 3), bits=16, cut=True)
 CHAIN = 64  # words labelled together; longer texts are several chains
 TRAIN_ROWS = 2000
 TRAIN_CHARS = 20_000  # longer texts are not trained on; all are labelled whole

@@ -1,7 +1,8 @@
 """Hashed features of the distinct words in a batch of texts: the word itself, affixes and inner n-grams.
 
 Words here are runs of ASCII letters (lower-cased) and bytes outside ASCII.  Features are computed once per
-distinct word and looked up for every occurrence.
+distinct word and looked up for every occurrence.  A run too long for its inner n-grams can be cut into pieces
+that count as words of their own, so that a text without spaces is read to its end.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 HEAD = 12  # bytes of a word's beginning in which n-grams are taken
+STEP = HEAD - 3  # bytes after which a longer run is cut at the next character, so that no piece exceeds HEAD
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Shape:
     suffixes: tuple[int, ...]
     grams: tuple[int, ...]
     bits: int
+    cut: bool = False  # whether runs of more than HEAD bytes are cut into pieces
 
 
 @dataclass
@@ -72,6 +75,17 @@ def words_of(texts: pa.Array, shape: Shape) -> Iterator[Words]:
         row = last
 
 
+def _cuts(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where new pieces begin inside runs of more than HEAD bytes."""
+    starts, lengths = starts[lengths > HEAD], lengths[lengths > HEAD]
+    run = np.repeat(np.arange(lengths.size), lengths)
+    place = np.arange(run.size) - (np.cumsum(lengths) - lengths)[run]
+    at = starts[run] + place
+    begins = (raw[at] & 0xC0) != 0x80  # first bytes of characters
+    run, place, at = run[begins], place[begins] // STEP, at[begins]
+    return at[1:][(run[1:] == run[:-1]) & (place[1:] > place[:-1])]
+
+
 def _words(raw: np.ndarray, at: np.ndarray, shape: Shape) -> Words:
     letter = _LETTER[raw]
     begins, ends = letter.copy(), letter.copy()
@@ -80,6 +94,10 @@ def _words(raw: np.ndarray, at: np.ndarray, shape: Shape) -> Words:
     inner = at[(at > 0) & (at < raw.size)]
     begins[inner] = letter[inner]
     ends[inner - 1] = letter[inner - 1]
+    if shape.cut:
+        starts = np.flatnonzero(begins)
+        cuts = _cuts(raw, starts, np.flatnonzero(ends) + 1 - starts)
+        begins[cuts] = ends[cuts - 1] = True
     starts = np.flatnonzero(begins)
     first = np.searchsorted(starts, at)
     if not starts.size:

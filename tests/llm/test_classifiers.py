@@ -21,6 +21,15 @@ def test_languages_of_unseen_texts(docs):
     assert got[9]["lang_pred"] == "x" and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_texts_without_spaces_are_read_to_their_end():
+    joined = lambda seed, letters: prose(seed, 60).translate(str.maketrans("aiou ", letters))[: -1]
+    one, two = "かきくけこ", "ваеиу"
+    field = language_id.train([joined(i, one) for i in range(30)] + [joined(i, two) for i in range(30)], ["x"] * 30 + ["y"] * 30)
+    start = joined(90, one)
+    texts = [start, start + joined(91, two) * 3, joined(92, two)]
+    assert [field.languages[k] for k in language_id.text_chances(field, pa.array(texts)).argmax(axis=1)] == ["x", "y", "y"]
+
+
 def test_without_labels_no_language_is_known(docs):
     field = language_id.learn_languages(docs.where("lang = 'xx'"))
     assert {(r["lang_pred"], r["score"]) for r in language_id.predict_languages(docs, field).collect()} == {("und", 0.0)}
