@@ -6,25 +6,28 @@ search may jump when a block ends at the current place: far for blocks that no p
 block ends some pattern's search window, the patterns filed under that block are compared directly.  Many
 places of a batch of texts advance together in numpy, each in a lane of its own.
 
-Patterns are compiled in blocks of bounded size and sent to the tasks, so documents are read once and never
-shuffled, whatever the size of the benchmark.
+Tasks compile the patterns in blocks of bounded size.  Neither the driver nor a worker holds more than one block at a
+time.  Documents are read once for each block; only where there are several blocks, what they found is joined by text.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import stored
 from marketlake.llm.text_hashes import text_bytes
 from marketlake.sources.tables import read_table
 
 WINDOW = 10
-BLOCK_PATTERNS = 200_000  # patterns compiled into one set of tables
+BLOCK_PATTERNS = 200_000  # patterns in one block, on average
 TABLE_BITS = 18
 LANE = 2048  # bytes that one place of the search covers
 MAX_PIECE = 1 << 22  # bytes of text searched in one go; a longer text is a piece of its own
@@ -94,6 +97,14 @@ class PatternSet:
                     yield start, pattern, items
 
 
+def _add_span(spans: list[dict], start: int, end: int) -> None:
+    """Add a word range to disjoint ones; it begins no earlier than the last of them."""
+    if spans and start <= spans[-1]["end"]:
+        spans[-1]["end"] = max(spans[-1]["end"], end)
+    else:
+        spans.append({"start": start, "end": end})
+
+
 def compile_patterns(windows: Iterable[tuple[str, bytes]]) -> list[PatternSet]:
     """Pattern sets by length class for (item, pattern) pairs."""
     classes: dict[int, dict[bytes, list[str]]] = defaultdict(lambda: defaultdict(list))
@@ -117,55 +128,101 @@ def _search(texts: list[bytes], sets: list[PatternSet]) -> Iterator[tuple[int, l
             spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
             for start, pattern, items in sorted(hits[row], key=lambda h: h[0]):
                 first = int(np.searchsorted(spaces, start - at[row]))
-                end = first + pattern.count(b" ") - 1
                 names.update(items)
-                if spans and first <= spans[-1]["end"]:
-                    spans[-1]["end"] = max(spans[-1]["end"], end)
-                else:
-                    spans.append({"start": first, "end": end})
+                _add_span(spans, first, first + pattern.count(b" ") - 1)
         yield n_words, spans, sorted(names)
 
 
-def passage_finder(spark: SparkSession, benchmark: DataFrame, window: int = WINDOW):
-    """A function of a text column: struct of n_words, spans (start and end word) and items (sorted text ids).
+SPANS = "array<struct<start: int, end: int>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
 
-    ``benchmark`` has item_id and text.  Null texts and ids are skipped; equal passages of several items
-    count for each of them.
+def pattern_blocks(benchmark: DataFrame, window: int = WINDOW, size: int = BLOCK_PATTERNS) -> DataFrame:
+    """The benchmark's patterns as a stored table with one row of compiled, pickled tables per block.
+
+    ``benchmark`` has item_id and text.  Null texts and ids are skipped; equal passages of several items count for
+    each of them.
     """
-    blocks, block = [], []
-    for row in benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(
-        F.col("item_id").cast("string").alias("item_id"), "text"
-    ).distinct().toLocalIterator():
-        block += [(row["item_id"], w) for w in item_windows(row["text"], window)]
-        if len(block) >= BLOCK_PATTERNS:
-            blocks.append(spark.sparkContext.broadcast(compile_patterns(block)))
-            block = []
-    blocks.append(spark.sparkContext.broadcast(compile_patterns(block)))
-    kind = pa.struct(
-        [
-            ("n_words", pa.int64()),
-            ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            ("items", pa.list_(pa.string())),
-        ]
-    )
 
-    @F.arrow_udf("n_words long, spans array<struct<start: int, end: int>>, items array<string>")
+    @F.arrow_udf("array<binary>")
+    def windows(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(item_windows(t, window)) for t in texts.to_pylist()], pa.list_(pa.binary()))
+
+    def compiled(block: pa.Table) -> pa.Table:
+        pairs = zip(block["item"].to_pylist(), block["pattern"].to_pylist())
+        return pa.table({"tables": pa.array([pickle.dumps(compile_patterns(pairs))], pa.binary())})
+
+    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL")
+    items = items.select(F.col("item_id").cast("string").alias("item"), "text").distinct()
+    patterns = stored(items.select("item", F.explode(windows("text")).alias("pattern")))
+    blocks = patterns.count() // size + 1
+    block = F.pmod(F.xxhash64("pattern"), F.lit(blocks))
+    return stored(patterns.groupBy(block.alias("block")).applyInArrow(compiled, "tables binary"))
+
+
+def _finder(spark: SparkSession, sets: list[PatternSet]):
+    """A function of a text column that searches one block: struct of n_words, spans and items."""
+    block = spark.sparkContext.broadcast(sets)
+    kind = pa.struct([("n_words", pa.int64()), ("spans", _SPANS), ("items", pa.list_(pa.string()))])
+
+    @F.arrow_udf(f"n_words long, spans {SPANS}, items array<string>")
     def find(texts: pa.Array) -> pa.Array:
-        sets = [s for b in blocks for s in b.value]
         raw, at = text_bytes(texts)
         raw, rows, piece, size = raw.tobytes(), [], [], 0
         for a, b in zip(at[:-1], at[1:]):
             piece.append(word_text(raw[a:b]))
             size += len(piece[-1])
             if size >= MAX_PIECE:
-                rows += _search(piece, sets)
+                rows += _search(piece, block.value)
                 piece, size = [], 0
-        rows += _search(piece, sets)
+        rows += _search(piece, block.value)
         return pa.array([{"n_words": n, "spans": s, "items": i} for n, s, i in rows], kind)
 
     return find
 
 
+def _merged(rows: pa.Array) -> pa.Array:
+    """Disjoint ranges that cover the same words as the given ones."""
+    out = []
+    for row in rows.to_pylist():
+        out.append([])
+        for span in sorted(row or [], key=lambda s: s["start"]):
+            _add_span(out[-1], span["start"], span["end"])
+    return pa.array(out, _SPANS)
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, size: int = BLOCK_PATTERNS) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with ``n_words``, ``spans`` (start and end word) and ``items`` (sorted text ids).
+
+    Blocks of about ``size`` patterns are searched one after the other.  What a text contains depends on the text alone,
+    so the findings of several blocks meet by its digest, once for all its copies.
+    """
+    spark = docs.sparkSession
+    blocks = pattern_blocks(benchmark, window, size)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), docs["text"].alias("text"))
+    several = blocks.count() > 1
+    sets, found = [], []
+    for row in blocks.toLocalIterator():
+        sets = pickle.loads(row["tables"])
+        if several:
+            one = rows.select(F.sha2("text", 256).alias("digest"), _finder(spark, sets)("text").alias("f"))
+            found.append(stored(one.where(F.size("f.items") > 0).groupBy("digest").agg(F.first("f").alias("f"))))
+    if not several:
+        return rows.select("doc", _finder(spark, sets)("text").alias("f")).select("doc", "f.*")
+    hits = reduce(DataFrame.union, found).groupBy("digest").agg(
+        F.flatten(F.collect_list("f.spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("f.items")))).alias("items"),
+    )
+    hits = stored(hits.select("digest", F.arrow_udf(_merged, SPANS)("spans").alias("spans"), "items"))
+    counted = rows.select("doc", F.sha2("text", 256).alias("digest"), _finder(spark, [])("text")["n_words"].alias("n_words"))
+    return counted.join(hits, "digest", "left").select(
+        "doc",
+        "n_words",
+        F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    )
+
+
 def hit_words(spans: Column) -> Column:
     """Words covered by the (disjoint) spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -176,21 +233,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts contain nothing and stay; repeated rows are judged alike.
     """
-    find = passage_finder(docs.sparkSession, benchmark)
-    marked = docs.select(F.struct(*docs.columns).alias("_doc"), find(docs["text"]).alias("_found"))
-    return marked.where(F.size("_found.items") == 0).select("_doc.*")
+    return find_passages(docs, benchmark).where(F.size("items") == 0).select("doc.*")
 
 
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark words and items found in every document of ``<root>/documents.parquet``."""
-    find = passage_finder(spark, read_table(spark, root, "benchmark"))
-    docs = read_table(spark, root, "documents")
-    found = docs.select("doc_id", find(docs["text"]).alias("f"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = find_passages(docs, read_table(spark, root, "benchmark"))
     return found.select(
-        "doc_id",
-        "f.n_words",
-        hit_words(F.col("f.spans")).alias("n_hit"),
-        F.size("f.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("f.items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.size("f.items") > 0).alias("contaminated"),
+        "doc.doc_id",
+        "n_words",
+        hit_words(F.col("spans")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("items") > 0).alias("contaminated"),
     )

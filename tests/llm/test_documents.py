@@ -103,8 +103,7 @@ def test_benchmark_passages(spark, docs, rows, none):
     text = rows[9][1].split()
     items = [(1, " ".join(text[20:45]).upper()), (2, "two"), (3, None), (None, "one"), (4, "!!"), (5, "one two three")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    find = decontamination.passage_finder(spark, benchmark)
-    got = {r["doc_id"]: r["f"] for r in docs.select("doc_id", find("text").alias("f")).collect()}
+    got = {r["doc"]["doc_id"]: r for r in decontamination.find_passages(docs, benchmark).collect()}
     assert got[9]["items"] == ["1"] and [tuple(s) for s in got[9]["spans"]] == [(20, 45)]
     assert got[4]["items"] == ["2"] and sorted(i for i in got if got[i]["items"]) == [4, 9]
     assert (got[0]["n_words"], got[10]["n_words"]) == (0, 30_000)
@@ -114,6 +113,30 @@ def test_benchmark_passages(spark, docs, rows, none):
     assert decontamination.drop_contaminated(none, benchmark).count() == 0
 
 
+def test_passages_found_block_by_block_equal_a_plain_search(spark):
+    r = random.Random(21)
+    say = lambda n: r.choices(["ab", "ba", "É", "7", "x" * 40], k=n)
+    items = [(i, say(r.choice([1, 2, 4, 9, 12]))) for i in range(40)]
+    texts = [say(r.choice([0, 1, 8, 60])) + r.choice(items)[1] + say(r.choice([0, 5, 60])) for _ in range(60)]
+    texts += [texts[0]] * 3 + [["none"] * 9]
+    want = []
+    for i, words in enumerate(texts):
+        hit, names = set(), set()
+        for item, passage in items:
+            size = min(len(passage), 4)
+            windows = {tuple(passage[k : k + size]) for k in range(len(passage) - size + 1)}
+            starts = [k for k in range(len(words) - size + 1) if tuple(words[k : k + size]) in windows]
+            hit.update(k + n for k in starts for n in range(size))
+            names |= {str(item)} if starts else set()
+        want.append((i, len(words), sorted(hit), sorted(names)))
+    table = spark.createDataFrame([(i, ", ".join(t).upper()) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(p)) for i, p in items], "item_id long, text string")
+    for size in (1000, 30):  # one block, and several
+        got = decontamination.find_passages(table.repartition(3), benchmark, window=4, size=size).collect()
+        covered = lambda spans: [k for s in spans for k in range(s["start"], s["end"])]
+        assert sorted((g["doc"]["doc_id"], g["n_words"], covered(g["spans"]), g["items"]) for g in got) == want
+
+
 def test_water_filling_stops_at_the_cap(spark):
     table = spark.createDataFrame([("a", 100, 1.0), ("b", 1000, 1.0), (None, 1000, 2.0)], "source string, source_size long, weight double")
     got = {r["source"]: r["target"] for r in mixing.water_fill(table, 1.0, 2.0).collect()}
