@@ -180,10 +180,11 @@ def _rarest(texts: DataFrame, percent: int) -> DataFrame:
     come first and are left out.
     """
     each = texts.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    held = Window.partitionBy("shingle")
-    met = each.select("node", "size", "shingle", F.count(F.lit(1)).over(held).alias("often"), (F.min("group").over(held) < F.max("group").over(held)).alias("_joins"))
+    # Counted before the exchange and joined from a small table, so that a shingle of very many texts stays spread.
+    met = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"), F.min("group").alias("_low"), F.max("group").alias("_high"))
+    met = stored(met.where("_low < _high").select("shingle", "often"))
     shared = (
-        met.where("_joins")
+        each.drop("group").join(sent(met), "shingle")
         .groupBy("node", "size").agg(F.collect_list(F.struct("often", "shingle")).alias("shared"))
         .withColumn("alone", F.col("size") - F.size("shared"))
         .withColumn("length", F.expr(f"cast(size * {100 - percent} div 100 AS int) + 1 - alone"))
