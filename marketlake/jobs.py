@@ -115,8 +115,10 @@ def load_dim_companies(spark, root):
     return _master(spark, root).dim_companies.drop("update_date")
 
 
-def company_view(spark, root):
-    return _master(spark, root).dim_companies.select(
+def company_view(spark, root, store_root: str | None = None):
+    """Company versions with their names, from the feeds in ``root`` or the warehouse stored in ``store_root``."""
+    companies = Store(spark, store_root).read_or_empty("dim_companies") if store_root else _master(spark, root).dim_companies
+    return companies.select(
         "company_key", "company_name", "company_time_stamp", "company_ticket", "company_is_delisted",
         "company_exchange_name", "company_industry_name", "company_industry_sector", "company_sic_industry",
         "company_sic_sector",

@@ -170,12 +170,12 @@ def upsert(
         affected = better.select(F.col("_old_part").alias(part)).union(better.select(part)).distinct()
         better = better.drop("_old_part") if part in keys else better
         repl = better.withColumn(key_col, F.col("_old_key")).select(*existing.columns)
-        _rewrite(store, name, existing, affected, existing.join(better.select(*keys), keys, "left_anti"), repl)
+        rewrite_partitions(store, name, affected, existing.join(better.select(*keys), keys, "left_anti"), repl)
     store.append(name, assign_keys(new, key_col, key_order, start))
     return new.select(*_cols(keys, part)).unionByName(better.select(*_cols(keys, part)))
 
 
-def _rewrite(store: Store, name: str, existing: DataFrame, affected: DataFrame, kept: DataFrame, added: DataFrame) -> None:
+def rewrite_partitions(store: Store, name: str, affected: DataFrame, kept: DataFrame, added: DataFrame) -> None:
     """Rewrite the ``affected`` partitions as ``kept`` rows plus ``added`` rows.
 
     A dynamic overwrite cannot empty a partition that receives no rows, so those
@@ -183,11 +183,13 @@ def _rewrite(store: Store, name: str, existing: DataFrame, affected: DataFrame,
     between leaves moved rows in both places, and its retry clears the old one.
     """
     part = store.partition(name)
-    rows = materialize(kept.join(affected, part, "left_semi").unionByName(added))
-    emptied = affected.join(rows.select(part).distinct(), part, "left_anti").distinct().collect()
+    own = affected.select(F.col(part).alias("_part")).distinct()
+    rows = materialize(kept.join(own, F.col(part).eqNullSafe(F.col("_part")), "left_semi").unionByName(added))
+    filled = rows.select(F.col(part).alias("_filled")).distinct()
+    emptied = own.join(filled, F.col("_part").eqNullSafe(F.col("_filled")), "left_anti").collect()
     store.overwrite_partitions(name, rows)
     for row in emptied:
-        store.empty_partition(name, row[part])
+        store.empty_partition(name, row["_part"])
 
 
 def _cols(keys: Sequence[str], part: str) -> list[str]:
@@ -216,4 +218,4 @@ def replace_rows_of(
             store.append(name, fresh)
         return
     affected = stale_parts.unionByName(fresh.select(part)).distinct()
-    _rewrite(store, name, existing, affected, existing.join(ids, owner_key, "left_anti"), fresh.select(*existing.columns))
+    rewrite_partitions(store, name, affected, existing.join(ids, owner_key, "left_anti"), fresh.select(*existing.columns))

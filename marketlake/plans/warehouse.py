@@ -28,7 +28,7 @@ from marketlake.plans import candles as C
 from marketlake.plans import master as M
 from marketlake.plans import news as N
 from marketlake.plans.model import Model
-from marketlake.plans.store import Store, insert_missing, materialize, replace_rows_of, upsert
+from marketlake.plans.store import Store, insert_missing, materialize, replace_rows_of, rewrite_partitions, upsert
 from marketlake.schemas import FACT_TABLES, TABLES
 from marketlake.sources.bars import parse_bar_responses
 
@@ -59,14 +59,18 @@ def load_master_batch(store: Store, listings: DataFrame, markets: DataFrame) ->
 
 
 def _judge_again(store: Store, listings: DataFrame, rejects: DataFrame) -> None:
-    """Store ``rejects``, and drop stored rejects of these listings that no longer hold."""
+    """Store ``rejects``, and drop stored rejects of these listings that no longer hold.
+
+    Only the snapshots concerned are rewritten, so a load that fails meanwhile cannot lose rejects of others.
+    """
     keys = ["snapshot_date", "id"]
     old = store.read("company_rejects")
     if old is not None:
         judged = listings.select(*keys).distinct()
         outdated = old.join(judged, keys, "left_semi").join(rejects.select(*keys, "reason"), [*keys, "reason"], "left_anti")
         if not outdated.isEmpty():
-            store.overwrite("company_rejects", materialize(old.join(judged, keys, "left_anti").unionByName(rejects)))
+            snapshots = outdated.select("snapshot_date").union(rejects.select("snapshot_date"))
+            rewrite_partitions(store, "company_rejects", snapshots, old.join(judged, keys, "left_anti"), rejects)
             return
     insert_missing(store, "company_rejects", rejects, keys)
 

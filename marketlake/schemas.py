@@ -27,7 +27,7 @@ TABLES: dict[str, tuple[str, str | None, str | None]] = {
         None, None,
     ),
     "company_rejects": (
-        "snapshot_date date, id string, ticker string, isDelisted boolean, sic string, reason string", None, None,
+        "snapshot_date date, id string, ticker string, isDelisted boolean, sic string, reason string", "snapshot_date", None,
     ),
     "dim_time": (
         "time_id bigint, date date, day_of_week string, month string, quarter string, year int", None, "time_id",

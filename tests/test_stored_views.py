@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import jobs
-from marketlake.plans.store import Store
+from marketlake.plans.store import Store, rewrite_partitions
 from marketlake.schemas import TABLES
 
 
@@ -43,3 +43,27 @@ def test_unknown_and_invalid_keys(spark, stored):
 
 def test_a_warehouse_without_articles_shows_none(spark, stored):
     assert jobs.news_view(spark, None, store_root=stored).count() == 0
+
+
+def test_companies_come_from_the_store(spark, stored):
+    store = Store(spark, stored)
+    assert jobs.company_view(spark, None, store_root=stored).count() == 0
+    one = spark.createDataFrame([(1, "AAA")], "company_key bigint, company_ticket string")
+    store.append("dim_companies", store.read_or_empty("dim_companies").unionByName(one, allowMissingColumns=True))
+    got = jobs.company_view(spark, None, store_root=stored).collect()
+    assert [(r["company_key"], r["company_ticket"]) for r in got] == [(1, "AAA")]
+
+
+def test_only_the_given_partitions_are_rewritten(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    day = lambda n: n and dt.date(2025, 3, n)
+    rejects = lambda *rows: spark.createDataFrame(
+        [(day(n), name, None, None, None, "made up") for n, name in rows], TABLES["company_rejects"][0]
+    )
+    store.append("company_rejects", rejects((1, "a"), (2, "b"), (3, "c"), (None, "d"), (None, "e")))
+    untouched = {p.name for p in (tmp_path / "company_rejects" / "snapshot_date=2025-03-01").iterdir()}
+    old = store.read("company_rejects")
+    snapshots = old.where("snapshot_date IS NULL OR snapshot_date > '2025-03-01'").select("snapshot_date")
+    rewrite_partitions(store, "company_rejects", snapshots, old.where("id NOT IN ('b', 'c', 'd')"), rejects((3, "f")))
+    assert sorted(r["id"] for r in store.read("company_rejects").collect()) == ["a", "e", "f"]
+    assert {p.name for p in (tmp_path / "company_rejects" / "snapshot_date=2025-03-01").iterdir()} == untouched
