@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.plans import candles as C
 from marketlake.plans import news as N
 from marketlake.plans.master import MasterData
+from marketlake.plans.store import materialize
 from marketlake.sources.bars import bar_rejects, parse_bar_responses
 from marketlake.sources.tables import Feeds
 
@@ -116,9 +117,12 @@ class Model:
     # ---- facts
     @property
     def fact_candles(self) -> DataFrame:
-        return self._get(
-            "fact_candles", lambda: C.load_fact_candles(self.daily_bars, self.companies, self.dim_time)
-        )
+        def build():
+            # The calendar and the candles both need the bars; stored, their bodies are parsed once.
+            self._t["daily_bars"] = materialize(self.daily_bars)
+            return C.load_fact_candles(self.daily_bars, self.companies, self.dim_time)
+
+        return self._get("fact_candles", build)
 
     @property
     def candles(self) -> DataFrame:

@@ -27,17 +27,13 @@ def _get(m: Column, k: str) -> Column:
 
 
 def _spread(responses: DataFrame) -> DataFrame:
-    """Spread responses over the cluster's cores when the input has fewer partitions.
+    """Spread responses evenly over at least as many tasks as the cluster has cores.
 
-    A landed feed with few large files would otherwise parse every body in a
-    handful of tasks; a feed with many files keeps its own partitioning (no
-    extra shuffle).
+    The number of splits of a landed feed doesn't tell how its rows are dealt: those of one row group are all read by one
+    task, and a body costs far more to parse than to move.
     """
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(max(cores, responses.rdd.getNumPartitions()), "response_id")
 
 
 def bars_of(body: Column) -> Column:
@@ -49,7 +45,8 @@ def bars_of(body: Column) -> Column:
 
     def results(kind: str) -> Column:
         bodies = F.from_json(in_brackets(body), f"array<struct<results: array<{kind}>>>", STRICT)
-        return F.when(F.size(bodies) == 1, F.get(bodies, 0)["results"])
+        # Through a lambda, so that the body isn't parsed again for each use.
+        return F.transform(F.array(bodies), lambda b: F.when(F.size(b) == 1, F.get(b, 0)["results"]))[0]
 
     return F.coalesce(results(BAR), F.transform(results("string"), lambda e: F.from_json(e, BAR, STRICT)))
 
@@ -61,9 +58,9 @@ def bar_elements(responses: DataFrame) -> DataFrame:
     """
     ok = _spread(responses.where(F.col("status_code") == 200).where(F.col("body").isNotNull()))
     parsed = ok.select("response_id", "request_date", "fetched_at", bars_of(F.col("body")).alias("results"))
-    return parsed.select(
-        "response_id", "request_date", "fetched_at", F.posexplode("results").alias("pos", "bar")
-    )
+    # Before an inner explode Spark would filter on the size of ``results``, and parse every body once more for that.
+    each = parsed.select("response_id", "request_date", "fetched_at", F.posexplode_outer("results").alias("pos", "bar"))
+    return each.where(F.col("pos").isNotNull())
 
 
 _META = ("response_id", "request_date", "fetched_at", "pos")

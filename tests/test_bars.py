@@ -5,7 +5,7 @@ import json
 
 from marketlake.plans.candles import daily_bars
 from marketlake.plans.quality import bar_corrections
-from marketlake.sources.bars import bar_rejects, parse_bar_responses
+from marketlake.sources.bars import bar_elements, bar_rejects, parse_bar_responses
 
 T0 = 1741035600000  # 2025-03-03 21:00 UTC
 
@@ -83,3 +83,18 @@ def test_only_strict_json_loads_and_every_element_counts(spark):
     assert sorted(r["response_id"] for r in parse_bar_responses(table).collect()) == [1, 6, 7, 13]
     rejects = sorted((r["response_id"], r["reason"]) for r in bar_rejects(table).collect())
     assert rejects == [(i, "invalid_json") for i in (2, 3, 4, 5)] + [(7, "missing_field")] * 3 + [(i, "invalid_json") for i in (8, 12, 14)]
+
+
+def test_responses_of_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
+    # Made-up responses in one file that Spark reads in many splits, of which only one holds the rows.
+    body = {"results": [{"T": "ABC", "t": T0, "v": 1, "vw": 1.5, "o": 1, "c": 2, "h": 2.5, "l": 0.5, "n": 10}]}
+    path = str(tmp_path / "responses")
+    responses(spark, [_r(i, body) for i in range(200)]).coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        sizes = bar_elements(spark.read.parquet(path)).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sum(sizes) == 200 and max(sizes) < 100
