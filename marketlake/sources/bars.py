@@ -51,36 +51,42 @@ def bars_of(body: Column) -> Column:
     return F.coalesce(results(BAR), F.transform(results("string"), lambda e: F.from_json(e, BAR, STRICT)))
 
 
+_META = ("response_id", "request_date", "fetched_at", "pos")
+# Column names for the fields; T and t need names that differ beyond case.
+_RAW = {"T": "x_ticker", "v": "x_v", "vw": "x_vw", "o": "x_o", "c": "x_c", "h": "x_h", "l": "x_l",
+        "t": "x_epoch", "n": "x_n", "otc": "x_otc"}
+_NUM = {k: "n" + _RAW[k][1:] for k in NUMERIC_FIELDS}
+
+
+def bar_fields(m: Column) -> Column:
+    """Ticker, OTC mark and numbers of a bar, and whether a required field is missing.
+
+    They are read before the bars become rows, so a later filter on them uses the values instead of reading them again.
+    """
+    return F.struct(
+        _get(m, "T").alias("ticker"),
+        _get(m, "otc").alias(_RAW["otc"]),
+        F.greatest(*[_get(m, k).isNull() for k in REQUIRED_FIELDS]).alias("_missing"),
+        *[numeric_text(_get(m, k)).alias(_NUM[k]) for k in NUMERIC_FIELDS],
+    )
+
+
 def bar_elements(responses: DataFrame) -> DataFrame:
     """One row per element of ``results`` of each 200 response with a parseable body.
 
-    Columns: response_id, request_date, fetched_at, pos, bar (map of raw texts).
+    Columns: response_id, request_date, fetched_at, pos, bar (the struct of ``bar_fields``).
     """
     ok = _spread(responses.where(F.col("status_code") == 200).where(F.col("body").isNotNull()))
-    parsed = ok.select("response_id", "request_date", "fetched_at", bars_of(F.col("body")).alias("results"))
+    results = F.transform(bars_of(F.col("body")), bar_fields)
+    parsed = ok.select("response_id", "request_date", "fetched_at", results.alias("results"))
     # Before an inner explode Spark would filter on the size of ``results``, and parse every body once more for that.
     each = parsed.select("response_id", "request_date", "fetched_at", F.posexplode_outer("results").alias("pos", "bar"))
     return each.where(F.col("pos").isNotNull())
 
 
-_META = ("response_id", "request_date", "fetched_at", "pos")
-# Column names for the raw field texts; T and t need names that differ beyond case.
-_RAW = {"T": "x_ticker", "v": "x_v", "vw": "x_vw", "o": "x_o", "c": "x_c", "h": "x_h", "l": "x_l",
-        "t": "x_epoch", "n": "x_n", "otc": "x_otc"}
-_NUM = {k: "n" + _RAW[k][1:] for k in NUMERIC_FIELDS}
-
-
 def _typed(e: DataFrame) -> DataFrame:
-    """Raw texts are looked up once, numbers parsed once, then checked and typed."""
-    m = F.col("bar")
-    raw = e.select(*_META, *[_get(m, k).alias(_RAW[k]) for k in (*REQUIRED_FIELDS, "otc")])
-    nums = raw.select(
-        *_META,
-        F.col(_RAW["T"]).alias("ticker"),
-        F.col(_RAW["otc"]),
-        F.greatest(*[F.col(_RAW[k]).isNull() for k in REQUIRED_FIELDS]).alias("_missing"),
-        *[numeric_text(_RAW[k]).alias(_NUM[k]) for k in NUMERIC_FIELDS],
-    )
+    """The bars' fields checked and typed."""
+    nums = e.select(*_META, "bar.*")
     problem = F.when(F.col("_missing"), F.lit("missing_field")).when(
         F.greatest(*[F.col(_NUM[k]).isNull() for k in NUMERIC_FIELDS]), F.lit("bad_number")
     )

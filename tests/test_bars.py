@@ -98,3 +98,9 @@ def test_responses_of_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sum(sizes) == 200 and max(sizes) < 100
+
+
+def test_filters_use_the_parsed_values(spark):
+    plan = parse_bar_responses(responses(spark, [_r(1, {"results": []})]))._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("from_json" in line or "RLIKE" in line for line in filters)
