@@ -26,13 +26,6 @@ from pyspark.sql import functions as F
 from marketlake.session import shared_dir
 
 
-def _partitions(df: DataFrame) -> int:
-    try:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    except Exception:
-        return 200
-
-
 def _shared(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)
@@ -51,9 +44,22 @@ def assign_keys(
     ``order`` must be a total order on the rows (usually the natural key),
     ascending with nulls first.
     """
-    n = partitions or _partitions(df)
+    return number_rows(in_key_order(df, order, partitions), key_col, order, start_after)
+
+
+def in_key_order(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The rows stored in range partitions of ``order``, each tagged with its partition, for ``number_rows``.
+
+    Without ``partitions`` Spark merges neighbouring small ones, so a few rows don't cost hundreds of tasks and files.
+    """
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    ranges = df.repartitionByRange(partitions, *ordered) if partitions else df.repartitionByRange(*ordered)
+    return _shared(ranges.withColumn("_kp", F.spark_partition_id()))
+
+
+def number_rows(tagged: DataFrame, key_col: str, order: Sequence[str], start_after: int = 0) -> DataFrame:
+    """Key the rows of ``in_key_order``, or those that a filter left of them."""
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    tagged = _shared(df.repartitionByRange(n, *ordered).withColumn("_kp", F.spark_partition_id()))
     sizes = tagged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
     running = Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kp", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))

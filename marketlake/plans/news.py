@@ -70,8 +70,11 @@ DIM_NEWS_COLUMNS = (
 )
 
 
-def article_rows(kept: DataFrame) -> DataFrame:
-    """Kept articles under the dimension's column names, without keys, and without texts that ``kept`` lacks."""
+def article_rows(kept: DataFrame, *also: str) -> DataFrame:
+    """Kept articles under the dimension's column names, without keys, and without texts that ``kept`` lacks.
+
+    ``also`` names further columns.
+    """
     texts = [F.col(c).alias(f"new_{c}") for c in ("authors", "summary") if c in kept.columns]
     return kept.select(
         F.col("url").alias("new_url"),
@@ -82,13 +85,14 @@ def article_rows(kept: DataFrame) -> DataFrame:
         F.col("overall_sentiment_score").alias("new_overall_sentiment_score"),
         F.col("overall_sentiment_label").alias("new_overall_sentiment_label"),
         "publish_date",
+        *also,
     )
 
 
-def dim_news_rows(kept: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Article rows with the key of their publication date."""
+def dim_news_rows(kept: DataFrame, dim_time: DataFrame, *also: str) -> DataFrame:
+    """Article rows with the key of their publication date; ``also`` names further columns."""
     t = dim_time.select(F.col("date").alias("publish_date"), F.col("time_id").alias("news_time_id"))
-    return article_rows(kept).join(t, "publish_date", "left")
+    return article_rows(kept, *also).join(t, "publish_date", "left")
 
 
 def article_keys(kept: DataFrame, key_start: int = 0) -> DataFrame:

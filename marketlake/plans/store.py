@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.session import shared_dir
 from pyspark.sql.utils import AnalysisException
 
-from marketlake.operators.keys import assign_keys, max_key
+from marketlake.operators.keys import assign_keys, in_key_order, max_key, number_rows
 from marketlake.schemas import TABLES
 
 
@@ -144,34 +144,41 @@ def upsert(
     keys: Sequence[str],
     prefer: Sequence[str],
     key_order: Sequence[str],
+    within: tuple[object, object] | None = None,
 ) -> DataFrame:
     """Insert new keys and replace stored rows that ``incoming`` beats on ``prefer``.
 
     ``prefer`` columns order the versions of a key, smallest wins (e.g. the
     earliest fetch).  A replaced row keeps its surrogate key.  Returns the keys
     that were inserted or replaced (with the partition column).
+
+    Where the partition column is one of ``keys``, ``within`` may give its lowest and highest incoming value;
+    stored partitions outside are then not read.
     """
     keys = list(keys)
     key_col = store.key(name)
     part = store.partition(name)
     existing = store.read(name)
     if existing is None:
-        first = materialize(assign_keys(incoming, key_col, key_order))
+        first = assign_keys(incoming, key_col, key_order)
         store.append(name, first)
         return first.select(*_cols(keys, part))
+    start = max_key(existing, key_col)
+    if within is not None and part in keys:
+        existing = existing.where(F.col(part).between(*within))
     old = existing.select(
         *keys, F.struct(*prefer).alias("_old_pref"), F.col(key_col).alias("_old_key"), F.col(part).alias("_old_part")
     )
-    j = materialize(incoming.withColumn("_pref", F.struct(*prefer)).join(old, keys, "left"))
+    # Stored once, in key order: new rows are numbered from the same copy that tells which stored rows are beaten.
+    j = in_key_order(incoming.withColumn("_pref", F.struct(*prefer)).join(old, keys, "left"), key_order)
     new = j.where(F.col("_old_key").isNull()).drop("_pref", "_old_pref", "_old_key", "_old_part")
-    better = j.where(F.col("_old_key").isNotNull() & (F.col("_pref") < F.col("_old_pref")))
-    start = max_key(existing, key_col)
+    better = j.where(F.col("_old_key").isNotNull() & (F.col("_pref") < F.col("_old_pref"))).drop("_kp")
     if not better.isEmpty():
         affected = better.select(F.col("_old_part").alias(part)).union(better.select(part)).distinct()
         better = better.drop("_old_part") if part in keys else better
         repl = better.withColumn(key_col, F.col("_old_key")).select(*existing.columns)
         rewrite_partitions(store, name, affected, existing.join(better.select(*keys), keys, "left_anti"), repl)
-    store.append(name, assign_keys(new, key_col, key_order, start))
+    store.append(name, number_rows(new, key_col, key_order, start))
     return new.select(*_cols(keys, part)).unionByName(better.select(*_cols(keys, part)))
 
 
@@ -207,7 +214,7 @@ def replace_rows_of(
     key_col = store.key(name)
     part = store.partition(name)
     existing = store.read(name)
-    fresh = materialize(assign_keys(rows, key_col, key_order, max_key(existing, key_col)))
+    fresh = assign_keys(rows, key_col, key_order, max_key(existing, key_col))
     if existing is None:
         store.append(name, fresh)
         return

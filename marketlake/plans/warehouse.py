@@ -121,11 +121,12 @@ def load_bar_batch(store: Store, responses: DataFrame, companies: DataFrame, mor
     daily = materialize(C.daily_bars(parse_bar_responses(responses)))
     dates = daily.select("trade_date")
     load_dates(store, dates if more_dates is None else dates.union(more_dates))
-    if daily.isEmpty():
+    bars, first, last = daily.agg(F.count(F.lit(1)), F.min("trade_date"), F.max("trade_date")).first()
+    if not bars:
         return
     rows = C.candle_rows(daily, companies, store.read("dim_time"))
     upsert(store, "fact_candles", rows, ["ticker", "trade_date"], ["fetched_at", "response_id", "pos"],
-           ["trade_date", "ticker"])
+           ["trade_date", "ticker"], within=(first, last))
 
 
 ARTICLE_VERSION = ["fetched_at", "fetch_rank", "fetch_hash"]
@@ -142,9 +143,7 @@ def load_article_batch(store: Store, feed: DataFrame, more_dates: DataFrame | No
     kept = materialize(kept)
     dates = kept.select("publish_date")
     load_dates(store, dates if more_dates is None else dates.union(more_dates))
-    rows = N.dim_news_rows(kept, store.read("dim_time")).join(
-        kept.select(F.col("url").alias("new_url"), *ARTICLE_VERSION), "new_url"
-    )
+    rows = N.dim_news_rows(kept, store.read("dim_time"), *ARTICLE_VERSION).where("new_url IS NOT NULL")
     upsert(store, "dim_news", rows, ["new_url"], ARTICLE_VERSION, ["publish_date", "new_url"])
     return kept
 
@@ -158,9 +157,10 @@ def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None
     kept, version = load_article_batch(store, feed), ARTICLE_VERSION
     # The bridges follow from what is stored, not from what this attempt added: if an earlier attempt failed
     # after writing the articles, the next one still completes them.
-    dim_news = store.read("dim_news")
-    articles = kept.join(dim_news.select(F.col("new_url").alias("url"), *version), ["url", *version], "left_semi")
-    topic_rows = N.topic_bridge_rows(articles, dim_news, store.read("dim_topics"))
+    own = store.read("dim_news").select("new_id", F.col("new_url").alias("url"), *version)
+    articles = materialize(kept.drop("summary", "authors").join(own, ["url", *version]))
+    keys = articles.select("new_id", F.col("url").alias("new_url"), "publish_date")
+    topic_rows = N.topic_bridge_rows(articles.drop("new_id"), keys, store.read("dim_topics"))
     _complete_bridge(store, "fact_news_topics", articles, topic_rows, ["url", "topic_name"])
     company_rows = N.company_bridge_rows(articles, companies).drop("title")
     _complete_bridge(store, "fact_news_companies", articles, company_rows, ["url", "ticker"])
@@ -172,7 +172,8 @@ def _complete_bridge(store: Store, name: str, articles: DataFrame, rows: DataFra
     if old is not None:
         values = [c for c in rows.columns if not c.endswith("_id")]
         new, old = rows.select(*values), old.join(urls, "url", "left_semi").select(*values)
-        urls = materialize(new.exceptAll(old).union(old.exceptAll(new)).select("url").distinct())
+        both = new.withColumn("_n", F.lit(1)).union(old.withColumn("_n", F.lit(-1)))
+        urls = materialize(both.groupBy(*values).agg(F.sum("_n").alias("_n")).where("_n <> 0").select("url").distinct())
         if urls.isEmpty():
             return
     replace_rows_of(store, name, urls, "url", rows.join(urls, "url", "left_semi"), key_order)
@@ -214,8 +215,6 @@ def build_warehouse(
         load_dim_companies_upto(store, hi)
         load_bar_batch(store, bars.where(F.col("_landed").between(lo, hi)).drop("_landed"), companies)
         load_news_batch(store, news_feed.where(F.col("batch_date").between(lo, hi)), companies)
-    if days:
-        load_dim_companies_upto(store, days[-1])
 
 
 def table_rows(store: Store, names: Iterable[str]) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.keys import assign_keys
+from marketlake.operators.keys import assign_keys, in_key_order
 
 
 def test_keys_equal_a_global_row_number_whatever_the_partitioning(spark):
@@ -17,3 +17,14 @@ def test_keys_equal_a_global_row_number_whatever_the_partitioning(spark):
         assert got == expected
     shifted = assign_keys(df, "k", ["b", "a"], start_after=100)
     assert shifted.agg(F.min("k"), F.max("k")).first() == (101, 5100)
+
+
+def test_few_rows_are_keyed_in_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        stored = in_key_order(spark.range(1000), ["id"])
+        assert stored.rdd.getNumPartitions() < 16
+        assert assign_keys(spark.range(1000), "k", ["id"]).where("k <> id + 1").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
