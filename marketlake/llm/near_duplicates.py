@@ -39,6 +39,8 @@ NEIGHBOURS = 128  # rows of a sorted order within which partners are sought
 PARTNERS = 2  # closest partners that every row gets in each tree, and confirmed pairs per text, before the last search
 PARITY_BITS = 256
 CROWDED_TREES = 4  # from so many crowded trees on, a text is searched again by its rarest shingles
+RARE = 64  # sets that may hold a shingle before it counts as frequent
+FREQUENT = 1 << 17  # frequent shingles at most; all tasks get them with their counts
 CELL = 4096  # rows with one rare shingle that are compared in one go; more are split and compared part by part
 AGREEING = 7  # minimum hashes of DEPTH that a candidate pair shares; at 0.8 they share 9.6 on average
 
@@ -173,26 +175,49 @@ def _crowded(texts: DataFrame) -> DataFrame:
     return often.where(F.col("_trees") >= CROWDED_TREES).select(F.col("node").alias("doc_id"))
 
 
-def _rarest(texts: DataFrame, percent: int) -> DataFrame:
-    """For each set (node, group, shingles) its first shingles of which similar sets share one: (shingle, place, node).
+def _frequent(texts: DataFrame) -> np.ndarray:
+    """The shingles that many sets hold, at most ``FREQUENT`` of them: columns shingle, count, sorted by shingle.
 
-    The order is by the number of sets that hold a shingle.  Shingles of one group only cannot join two groups, so they
-    come first and are left out.
+    The count is -1 if all these sets are in one group already.
     """
-    each = texts.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    # Counted before the exchange and joined from a small table, so that a shingle of very many texts stays spread.
-    met = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"), F.min("group").alias("_low"), F.max("group").alias("_high"))
-    met = stored(met.where("_low < _high").select("shingle", "often"))
-    shared = (
-        each.drop("group").join(sent(met), "shingle")
-        .groupBy("node", "size").agg(F.collect_list(F.struct("often", "shingle")).alias("shared"))
-        .withColumn("alone", F.col("size") - F.size("shared"))
-        .withColumn("length", F.expr(f"cast(size * {100 - percent} div 100 AS int) + 1 - alone"))
-    )
-    first = F.slice(F.array_sort("shared"), F.lit(1), F.col("length"))
-    return shared.where("length > 0").select("node", "alone", F.posexplode(first).alias("at", "s")).select(
-        F.col("s.shingle").alias("shingle"), (F.col("alone") + F.col("at")).alias("place"), "node"
-    )
+    total = texts.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    each = texts.select("group", F.explode("shingles").alias("shingle"))
+    # Counted before the exchange, so that a shingle of very many texts stays spread.
+    met = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("group").alias("_low"), F.max("group").alias("_high"))
+    often = met.where(F.col("_n") > max(RARE, total // FREQUENT))
+    found = often.select("shingle", F.when(F.col("_low") < F.col("_high"), F.col("_n")).otherwise(-1).alias("often")).toArrow()
+    rows = np.stack([np.asarray(found.column(k)).astype(np.int64) for k in range(2)], axis=1)
+    return rows[np.argsort(rows[:, 0])]
+
+
+def _first_shingles(frequent: np.ndarray, percent: int):
+    """For each set (node, group, sketch, shingles) its first shingles, of which similar sets share one.
+
+    Shingles of one group only come first and are left out, as they cannot join two groups.  Then come the rare ones,
+    and the frequent ones by their count.  ``parts`` tells in how many parts the sets with a shingle are compared.
+    """
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(a, 512) for b in batches for a in range(0, len(b), 512)):
+            lists = batch.column(3)
+            shingles = np.asarray(lists.flatten())
+            sizes = np.diff(np.asarray(lists.offsets)).astype(np.int64)
+            row, often = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(shingles), np.int64)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent[:, 0], shingles), len(frequent) - 1)
+                often = np.where(frequent[at, 0] == shingles, frequent[at, 1], 0)
+            order = np.lexsort((shingles, often, row))
+            place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            taken = (place <= sizes[row] * (100 - percent) // 100) & (often[order] >= 0)
+            order, row = order[taken], pa.array(row[taken])
+            parts = np.maximum(1, -(-often[order] // CELL))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[order]), pa.array(parts.astype(np.int32)), pa.array(place[taken].astype(np.int32)),
+                 *[batch.column(k).take(row) for k in range(3)]],
+                ["shingle", "parts", "place", "node", "group", "sketch"],
+            )
+
+    return first
 
 
 def _cell_pairs(percent: int):
@@ -247,16 +272,14 @@ def _rare_candidates(texts: DataFrame, percent: int) -> DataFrame:
     """All pairs (u > v) of rows (node, group, sketch, shingles) in different groups that may be similar.
 
     In one order of all shingles, the first that two similar sets share stands near the beginning of both.  With
-    the rarest in front, hardly any other sets meet there.  Any order gives the same links.
+    frequent ones at the end, few other sets meet there.  Any order gives the same links.
     """
-    texts = stored(texts)
-    rows = stored(_rarest(texts, percent).join(texts.select("node", "group", "sketch"), "node"))
-    met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("group").alias("_low"), F.max("group").alias("_high"))
-    parts = F.ceil(F.col("_n") / CELL).cast("int")
+    texts = stored(texts.select("node", "group", "sketch", "shingles"))
+    columns = "shingle long, parts int, place int, node long, group long, sketch binary"
+    rows = texts.mapInArrow(_first_shingles(_frequent(texts), percent), columns)
     cells = (
-        rows.join(met.where("_low < _high"), "shingle")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        rows.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("shingle", F.least("part", "_other").alias("a"), F.greatest("part", "_other").alias("b"), "group", "part", "place", "node", "sketch")
     )
     dealt = cells.repartition("shingle", "a", "b").sortWithinPartitions("shingle", "a", "b", "group")
