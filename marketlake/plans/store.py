build_warehouse: read each batch's own dates instead of the whole feeds

Symptom: Every weekly batch of build_warehouse read the whole bar and news feeds and searched the whole bridges three times, so a longer history cost more for each new batch.
Evidence: Spark's event log, on ten times the sf0.1 tables: 162038 articles gave 1946258 rows read, 999 bar responses 5994, the topic bridge of 193648 rows 1515838.
Fix: The feeds are stored once by date and a batch reads its partitions. Bridges are searched by address first, and values are read only in partitions that hold rows of the batch's articles. Stored articles are looked up within the batch's publication dates.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1783 -> 1805 s, shuffle 8.32 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 139 -> 243 MB; at 6 GB of input CPU 5263 -> 4911 s, shuffle 52.78 -> 40.55 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 13.88 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 554 MB; with hot keys, at 1 GB of input CPU 1970 -> 1574 s, shuffle 8.31 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.52 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 139 -> 243 MB.

@@ -203,13 +203,36 @@ def _cols(keys: Sequence[str], part: str) -> list[str]:
     return list(keys) + ([part] if part not in keys else [])
 
 
+def partitions_of(store: Store, name: str, owners: DataFrame, owner_key: str) -> list[object]:
+    """Values of the partitions that hold rows of ``owners``; only ``owner_key`` is read."""
+    existing = store.read(name)
+    if existing is None:
+        return []
+    held = existing.join(owners.select(owner_key), owner_key, "left_semi")
+    return [r[0] for r in held.select(store.partition(name)).distinct().collect()]
+
+
+def within_partitions(store: Store, name: str, values: Sequence[object]) -> DataFrame:
+    """The stored rows of the partitions with these values; no others are read."""
+    part = F.col(store.partition(name))
+    listed = part.isin([v for v in values if v is not None])
+    return store.read(name).where(listed | part.isNull() if None in values else listed)
+
+
 def replace_rows_of(
-    store: Store, name: str, owners: DataFrame, owner_key: str, rows: DataFrame, key_order: Sequence[str]
+    store: Store,
+    name: str,
+    owners: DataFrame,
+    owner_key: str,
+    rows: DataFrame,
+    key_order: Sequence[str],
+    stored_in: Sequence[object] | None = None,
 ) -> None:
     """Replace every stored row belonging to ``owners`` (e.g. an article's bridge rows) by ``rows``.
 
     Only the partitions holding stale rows or receiving new ones are
     rewritten, in one dynamic overwrite; untouched owners keep their keys.
+    ``stored_in`` may give the ``partitions_of`` the owners, or of more rows; others are then not searched.
     """
     key_col = store.key(name)
     part = store.partition(name)
@@ -219,7 +242,8 @@ def replace_rows_of(
         store.append(name, fresh)
         return
     ids = owners.select(owner_key).distinct()
-    stale_parts = materialize(existing.join(ids, owner_key, "left_semi").select(part).distinct())
+    searched = existing if stored_in is None else within_partitions(store, name, stored_in)
+    stale_parts = materialize(searched.join(ids, owner_key, "left_semi").select(part).distinct())
     if stale_parts.isEmpty():
         if not fresh.isEmpty():
             store.append(name, fresh)

@@ -28,8 +28,12 @@ from marketlake.plans import candles as C
 from marketlake.plans import master as M
 from marketlake.plans import news as N
 from marketlake.plans.model import Model
-from marketlake.plans.store import Store, insert_missing, materialize, replace_rows_of, rewrite_partitions, upsert
+from marketlake.plans.store import (
+    Store, insert_missing, materialize, partitions_of, replace_rows_of, rewrite_partitions, upsert, within_partitions,
+)
 from marketlake.schemas import FACT_TABLES, TABLES
+from marketlake.session import new_work_dir
+from marketlake.sinks.files import land_partitioned
 from marketlake.sources.bars import parse_bar_responses
 
 
@@ -157,7 +161,10 @@ def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None
     kept, version = load_article_batch(store, feed), ARTICLE_VERSION
     # The bridges follow from what is stored, not from what this attempt added: if an earlier attempt failed
     # after writing the articles, the next one still completes them.
-    own = store.read("dim_news").select("new_id", F.col("new_url").alias("url"), *version)
+    # A stored fetch lies in the partition of its publication date, so no other partitions are read.
+    first, last = kept.agg(F.min("publish_date"), F.max("publish_date")).first()
+    own = store.read("dim_news").where(F.col("publish_date").between(first, last) | F.col("publish_date").isNull())
+    own = own.select("new_id", F.col("new_url").alias("url"), *version)
     articles = materialize(kept.drop("summary", "authors").join(own, ["url", *version]))
     keys = articles.select("new_id", F.col("url").alias("new_url"), "publish_date")
     topic_rows = N.topic_bridge_rows(articles.drop("new_id"), keys, store.read("dim_topics"))
@@ -168,21 +175,31 @@ def load_news_batch(store: Store, feed: DataFrame, companies: DataFrame) -> None
 
 def _complete_bridge(store: Store, name: str, articles: DataFrame, rows: DataFrame, key_order: list[str]) -> None:
     """Replace the bridge rows of those articles whose stored rows differ from ``rows``."""
-    rows, urls, old = materialize(rows), articles.select("url"), store.read(name)
-    if old is not None:
+    rows, urls = materialize(rows), articles.select("url")
+    # New articles have no stored rows yet; mostly there are no others, and the stored values are not read.
+    stored_in = partitions_of(store, name, urls, "url")
+    if stored_in:
         values = [c for c in rows.columns if not c.endswith("_id")]
+        old = within_partitions(store, name, stored_in)
         new, old = rows.select(*values), old.join(urls, "url", "left_semi").select(*values)
         both = new.withColumn("_n", F.lit(1)).union(old.withColumn("_n", F.lit(-1)))
         urls = materialize(both.groupBy(*values).agg(F.sum("_n").alias("_n")).where("_n <> 0").select("url").distinct())
         if urls.isEmpty():
             return
-    replace_rows_of(store, name, urls, "url", rows.join(urls, "url", "left_semi"), key_order)
+    replace_rows_of(store, name, urls, "url", rows.join(urls, "url", "left_semi"), key_order, stored_in)
 
 
 def landing_date(responses: DataFrame) -> DataFrame:
     return responses.withColumn("_landed", utc_date_of_instant("fetched_at"))
 
 
+def by_date(feed: DataFrame, date: str) -> DataFrame:
+    """The feed stored in partitions of ``date``: a batch then reads its own dates instead of the whole feed."""
+    folder = new_work_dir(feed.sparkSession, "batches")
+    land_partitioned(feed, folder, date)
+    return feed.sparkSession.read.schema(feed.schema).parquet(folder).select(*feed.columns)
+
+
 def build_warehouse(
     store: Store,
     listings: DataFrame,
@@ -210,6 +227,8 @@ def build_warehouse(
         .collect()
     )
     groups = [days[i : i + batch_days] for i in range(0, len(days), batch_days)]
+    if len(groups) > 1:
+        bars, news_feed = by_date(bars, "_landed"), by_date(news_feed, "batch_date")
     for g in groups:
         lo, hi = g[0], g[-1]
         load_dim_companies_upto(store, hi)

@@ -139,3 +139,64 @@ def test_upsert_moving_a_row_clears_its_emptied_partition_only(spark, monkeypatc
     got = sorted((r["new_url"], r["publish_date"], r["new_id"]) for r in store.read("dim_news").collect())
     assert got == [("a", d2, 1), ("b", d2, 2), ("c", d3, 3)]
     assert sorted(os.listdir(untouched)) == files
+
+
+def _bridge_row(url, day, topic="t"):
+    # A made-up topic of an article.
+    return (None, 1, 1, url, topic, 0.5, day)
+
+
+def test_new_rows_continue_the_stored_keys_without_gaps(spark):
+    import datetime as dt
+
+    from marketlake.plans.store import upsert
+    from marketlake.schemas import TABLES
+
+    store = Store(spark, new_work_dir(spark, "test-keys"))
+
+    def load(*tickers, at=dt.datetime(2025, 3, 2)):
+        # Made-up candles of one day.
+        day = dt.date(2025, 3, 1)
+        rows = [(None, t, "c", 1, 1, 1.0, 1.0, 1.0, 1.0, 1.0, "0", 1, None, at, 1, 0, day) for t in tickers]
+        upsert(store, "fact_candles", spark.createDataFrame(rows, TABLES["fact_candles"][0]).drop("candle_id"),
+               ["ticker", "trade_date"], ["fetched_at", "response_id", "pos"], ["trade_date", "ticker"])
+        return {r["ticker"]: (r["candle_id"], r["fetched_at"].day) for r in store.read("fact_candles").collect()}
+
+    assert load("B", "D") == {"B": (1, 2), "D": (2, 2)}
+    # Of these A, C and E are new, B and D are stored already and now come from an earlier fetch.
+    assert load("A", "B", "C", "D", "E", at=dt.datetime(2025, 3, 1)) == {
+        "B": (1, 1), "D": (2, 1), "A": (3, 1), "C": (4, 1), "E": (5, 1)
+    }
+
+
+def test_stored_rows_are_sought_in_their_partitions(spark):
+    import datetime as dt
+
+    from marketlake.plans.store import partitions_of, replace_rows_of, within_partitions
+    from marketlake.schemas import TABLES
+
+    store, schema, name = Store(spark, new_work_dir(spark, "test-bridge")), TABLES["fact_news_topics"][0], "fact_news_topics"
+    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    rows = lambda *r: spark.createDataFrame([_bridge_row(*x) for x in r], schema).drop("new_topic_id")
+    urls = lambda *u: spark.createDataFrame([(x,) for x in u], "url string")
+    assert partitions_of(store, name, urls("a"), "url") == []
+    replace_rows_of(store, name, urls("a", "b", "c"), "url", rows(("a", d1), ("b", d2), ("c", None)), ["url"])
+    assert partitions_of(store, name, urls("new"), "url") == []
+    found = partitions_of(store, name, urls("a", "c", "new"), "url")
+    assert set(found) == {d1, None}
+    assert {r["url"] for r in within_partitions(store, name, found).collect()} == {"a", "c"}
+    replace_rows_of(store, name, urls("a", "c"), "url", rows(("a", d2), ("c", None, "u")), ["url"], found)
+    assert {(r["url"], r["publish_date"], r["topic_name"]) for r in store.read(name).collect()} == {
+        ("a", d2, "t"), ("b", d2, "t"), ("c", None, "u")
+    }
+
+
+def test_a_batch_reads_its_own_dates(spark, small_root):
+    feed = Model.from_root(spark, small_root).news_feed
+    stored = W.by_date(feed, "batch_date")
+    assert stored.schema == feed.schema
+    assert stored.exceptAll(feed).isEmpty() and feed.exceptAll(stored).isEmpty()
+    first = feed.agg(F.min("batch_date")).first()[0]
+    plan = stored.where(F.col("batch_date") == first)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_date" in plan
+    assert W.by_date(feed.limit(0), "batch_date").isEmpty()
