export_dashboard_csv and keyed loads: number rows in the task that sorts them

Symptom: Each table with surrogate keys was shuffled in full twice, once to bring its rows into key order and once more to number them.
Evidence: Spark's event log of export_dashboard_csv on ten times the sf0.1 tables: the stored, ordered candles were written to a second exchange with all columns, for a row_number per partition.
Fix: Partitions are sorted before they are stored and their rows counted off in the same task; only the partition sizes are added up afterwards. Loads that also replace rows put new rows first, so their keys still have no gaps.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1096 -> 808 s, shuffle 5.07 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.70 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 252 -> 191 MB; at 6 GB of input CPU 3665 -> 2570 s, shuffle 30.02 -> 20.24 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 8.89 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1086 -> 750 s, shuffle 4.95 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 186 -> 191 MB.

@@ -3,13 +3,14 @@
 A global ``row_number()`` runs in one task.  Instead the rows are range
 partitioned on the key order (Spark samples the boundaries, so partitions are
 balanced even when one value of a leading column is hot, as long as the order
-is total), each partition is ranked in parallel, and every rank is offset by
-the sizes of the partitions before it.  The size table has one row per
-partition, so broadcasting it is bounded whatever the data size.
+is total), each partition is sorted and its rows are counted off in the same
+task, and every place is offset by the sizes of the partitions before it.  The
+size table has one row per partition, so broadcasting it is bounded whatever
+the data size.
 
 The result equals ``ROW_NUMBER() OVER (ORDER BY order)`` plus ``start_after``:
 it depends only on the data, never on how Spark partitioned it.  The size
-pass and the ranking pass must read the same range partitions, so the tagged
+pass and the numbering pass must read the same range partitions, so the placed
 rows are checkpointed (reliably, into the session's checkpoint folder): both
 passes read the same files even if an executor is lost in between.  Relying
 on exchange reuse instead is not safe, because column pruning narrows the
@@ -44,30 +45,30 @@ def assign_keys(
     ``order`` must be a total order on the rows (usually the natural key),
     ascending with nulls first.
     """
-    return number_rows(in_key_order(df, order, partitions), key_col, order, start_after)
+    return number_rows(in_key_order(df, order, partitions), key_col, start_after)
 
 
 def in_key_order(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """The rows stored in range partitions of ``order``, each tagged with its partition, for ``number_rows``.
+    """The rows stored in range partitions of ``order``, each with its partition and place there, for ``number_rows``.
 
     Without ``partitions`` Spark merges neighbouring small ones, so a few rows don't cost hundreds of tasks and files.
     """
     ordered = [F.col(c).asc_nulls_first() for c in order]
     ranges = df.repartitionByRange(partitions, *ordered) if partitions else df.repartitionByRange(*ordered)
-    return _shared(ranges.withColumn("_kp", F.spark_partition_id()))
+    # Within a partition the ids are consecutive, in the order of its sorted rows.
+    placed = {"_kp": F.spark_partition_id(), "_kr": F.monotonically_increasing_id()}
+    return _shared(ranges.sortWithinPartitions(*ordered).withColumns(placed))
 
 
-def number_rows(tagged: DataFrame, key_col: str, order: Sequence[str], start_after: int = 0) -> DataFrame:
-    """Key the rows of ``in_key_order``, or those that a filter left of them."""
-    ordered = [F.col(c).asc_nulls_first() for c in order]
-    sizes = tagged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
+def number_rows(placed: DataFrame, key_col: str, start_after: int = 0) -> DataFrame:
+    """Key the rows of ``in_key_order``; all of them, as a filter would leave gaps."""
+    sizes = placed.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"), F.min("_kr").alias("_k0"))
     running = Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_kp", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))
-    ranked = tagged.withColumn("_kr", F.row_number().over(Window.partitionBy("_kp").orderBy(*ordered)))
+    offsets = sizes.select("_kp", "_k0", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))
     return (
-        ranked.join(F.broadcast(offsets), "_kp")
-        .withColumn(key_col, (F.lit(int(start_after)) + F.col("_ko") + F.col("_kr")).cast("bigint"))
-        .drop("_kp", "_ko", "_kr")
+        placed.join(F.broadcast(offsets), "_kp")
+        .withColumn(key_col, (F.lit(int(start_after) + 1) + F.col("_ko") + F.col("_kr") - F.col("_k0")).cast("bigint"))
+        .drop("_kp", "_k0", "_ko", "_kr")
     )
 
 

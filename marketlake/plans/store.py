@@ -169,16 +169,17 @@ def upsert(
     old = existing.select(
         *keys, F.struct(*prefer).alias("_old_pref"), F.col(key_col).alias("_old_key"), F.col(part).alias("_old_part")
     )
-    # Stored once, in key order: new rows are numbered from the same copy that tells which stored rows are beaten.
-    j = in_key_order(incoming.withColumn("_pref", F.struct(*prefer)).join(old, keys, "left"), key_order)
-    new = j.where(F.col("_old_key").isNull()).drop("_pref", "_old_pref", "_old_key", "_old_part")
-    better = j.where(F.col("_old_key").isNotNull() & (F.col("_pref") < F.col("_old_pref"))).drop("_kp")
+    # Stored once, new rows first and in key order: numbered together, the new ones continue the stored keys without gaps.
+    j = incoming.withColumn("_pref", F.struct(*prefer)).join(old, keys, "left")
+    j = in_key_order(j.withColumn("_known", F.col("_old_key").isNotNull()), ["_known", *key_order])
+    new = number_rows(j, key_col, start).where(~F.col("_known"))
+    better = j.where(F.col("_known") & (F.col("_pref") < F.col("_old_pref")))
     if not better.isEmpty():
         affected = better.select(F.col("_old_part").alias(part)).union(better.select(part)).distinct()
         better = better.drop("_old_part") if part in keys else better
         repl = better.withColumn(key_col, F.col("_old_key")).select(*existing.columns)
         rewrite_partitions(store, name, affected, existing.join(better.select(*keys), keys, "left_anti"), repl)
-    store.append(name, number_rows(new, key_col, key_order, start))
+    store.append(name, new)
     return new.select(*_cols(keys, part)).unionByName(better.select(*_cols(keys, part)))
 
 

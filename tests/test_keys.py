@@ -28,3 +28,15 @@ def test_few_rows_are_keyed_in_few_tasks(spark):
         assert assign_keys(spark.range(1000), "k", ["id"]).where("k <> id + 1").isEmpty()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_rows_are_numbered_where_they_are_sorted(spark):
+    # Made-up rows: null keys come first, and repeated rows get a number each.
+    rows = spark.createDataFrame([("b", 2), (None, 1), ("a", None), ("a", 3), ("a", 3), (None, None)], "x string, y int")
+    keyed = assign_keys(rows, "k", ["x", "y"], start_after=10)
+    assert [tuple(r) for r in keyed.orderBy("k").collect()] == [
+        (None, None, 11), (None, 1, 12), ("a", None, 13), ("a", 3, 14), ("a", 3, 15), ("b", 2, 16)
+    ]
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan  # that would exchange and sort every row once more
+    assert assign_keys(rows.limit(0), "k", ["x", "y"]).isEmpty()
