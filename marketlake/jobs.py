export_dashboard_csv: store what several views need instead of building it for each

Symptom: export_dashboard_csv shuffled several times its input: bars were parsed twice, company versions were worked out for three views, and facts were shuffled to meet a calendar of a few dozen rows.
Evidence: Spark's event log on ten times the sf0.1 tables: all response bodies were exchanged twice and the listings read 12 times. Spark's size estimate for the calendar of 30 rows was 7 MB on the sf0.1 tables, 2 KB once it was stored.
Fix: Daily bars, company versions, calendar and topics are stored once as Parquet. Readers get only their columns, and Spark broadcasts a list only if its real size is below the session's limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1096 -> 808 s, shuffle 5.07 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.70 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 252 -> 191 MB; at 6 GB of input CPU 3665 -> 2570 s, shuffle 30.02 -> 20.24 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 8.89 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1086 -> 750 s, shuffle 4.95 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 186 -> 191 MB.

@@ -441,8 +441,13 @@ def _views(m: Model) -> dict[str, DataFrame]:
 def export_dashboard_csv(spark, root, run_date: str = "2025-04-02", out_root: str | None = None):
     """Write the seven warehouse views as CSV (header, alphabetical columns) into ``<out>/<run_date>/``."""
     folder = os.path.join(out_root or new_work_dir(spark, "export"), run_date)
+    m = _model(spark, root)
+    # Several views are built on these.
+    m.master.store_companies()
+    for name in ("daily_bars", "dim_time", "dim_topics"):
+        m.store(name)
     out = []
-    for view, df in _views(_model(spark, root)).items():
+    for view, df in _views(m).items():
         df = materialize(df)
         _, header = export_csv(df, folder, view)
         out.append((view, df.count(), ",".join(header)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import blank_to_null, is_digits, nullify_blanks, utc_midnight
 from marketlake.operators.dedupe import first_per_key
 from marketlake.operators.keys import assign_keys, max_key
+from marketlake.plans.store import stored_copy
 from marketlake.session import shared_dir
 
 COMPANY_FIELDS = (
@@ -289,6 +290,11 @@ class MasterData:
         self._cache[name] = df
         return df
 
+    def store_companies(self) -> None:
+        """Store the company versions and the short lists they refer to, for a job that needs them several times."""
+        for name in ("exchanges_added", "industries_added", "sic_industries", "companies"):
+            self._keep(name, stored_copy(getattr(self, name)))
+
     @property
     def regions(self) -> DataFrame:
         return self._cache.get("regions") or self._keep("regions", load_regions(self.markets))
@@ -305,11 +311,19 @@ class MasterData:
     def sic_industries(self) -> DataFrame:
         return self._cache.get("sic_industries") or self._keep("sic_industries", load_sic_industries(self.listings))
 
+    # Reference checks need only what was added when, not surrogate keys.
+    @property
+    def exchanges_added(self) -> DataFrame:
+        return self._cache.get("exchanges_added") or self._keep(
+            "exchanges_added", exchanges_added(self.markets, regions_added(self.markets))
+        )
+
+    @property
+    def industries_added(self) -> DataFrame:
+        return self._cache.get("industries_added") or self._keep("industries_added", industries_added(self.listings))
+
     def _companies(self) -> None:
-        # Reference checks need only what was added when, not surrogate keys.
-        regions = regions_added(self.markets)
-        exchanges = exchanges_added(self.markets, regions)
-        c, r = companies_and_rejects(self.listings, exchanges, industries_added(self.listings), self.sic_industries)
+        c, r = companies_and_rejects(self.listings, self.exchanges_added, self.industries_added, self.sic_industries)
         self._keep("companies", c)
         self._cache["rejects"] = r
 
@@ -328,9 +342,8 @@ class MasterData:
     @property
     def dim_companies(self) -> DataFrame:
         if "dim_companies" not in self._cache:
-            exchanges = exchanges_added(self.markets, regions_added(self.markets))
             self._cache["dim_companies"] = denormalize_companies(
-                self.companies, exchanges, industries_added(self.listings), self.sic_industries
+                self.companies, self.exchanges_added, self.industries_added, self.sic_industries
             )
         return self._cache["dim_companies"]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.plans import candles as C
 from marketlake.plans import news as N
 from marketlake.plans.master import MasterData
-from marketlake.plans.store import materialize
+from marketlake.plans.store import stored_copy
 from marketlake.sources.bars import bar_rejects, parse_bar_responses
 from marketlake.sources.tables import Feeds
 
@@ -24,6 +24,7 @@ class Model:
     def __init__(self, feeds: Feeds):
         self.feeds = feeds
         self._t: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> "Model":
@@ -54,6 +55,12 @@ class Model:
             self._t[name] = build()
         return self._t[name]
 
+    def store(self, name: str) -> None:
+        """Store a table once, so that what is built on it from now on reads it instead of building it again."""
+        if name not in self._stored:
+            self._t[name] = stored_copy(getattr(self, name))
+            self._stored.add(name)
+
     # ---- bars
     @property
     def parsed_bars(self) -> DataFrame:
@@ -119,7 +126,7 @@ class Model:
     def fact_candles(self) -> DataFrame:
         def build():
             # The calendar and the candles both need the bars; stored, their bodies are parsed once.
-            self._t["daily_bars"] = materialize(self.daily_bars)
+            self.store("daily_bars")
             return C.load_fact_candles(self.daily_bars, self.companies, self.dim_time)
 
         return self._get("fact_candles", build)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.session import shared_dir
+from marketlake.session import new_work_dir, shared_dir
 from pyspark.sql.utils import AnalysisException
 
 from marketlake.operators.keys import assign_keys, in_key_order, max_key, number_rows
@@ -31,6 +31,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """The rows as Parquet under the session's shared folder, for a result on which several others are built.
+
+    Unlike with a checkpoint, each reader gets only the columns it needs, and Spark knows the real size when it chooses
+    joins.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

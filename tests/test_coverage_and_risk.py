@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake import jobs
 from marketlake.plans import coverage as S
 from marketlake.plans import risk as K
+from marketlake.plans.model import Model
 from marketlake.plans.store import Store
 from marketlake.sources.tables import Feeds
 
@@ -96,3 +97,13 @@ def test_stored_loads_add_nothing_again(spark, small_root, tmp_path, job, table)
     first = sorted(map(str, getattr(jobs, job)(spark, small_root, str(tmp_path)).collect()))
     assert first == sorted(map(str, getattr(jobs, job)(spark, small_root, str(tmp_path)).collect()))
     assert any(p.name.startswith({"fact_candles": "trade_date=", "dim_news": "publish_date="}[table]) for p in (tmp_path / table).iterdir())
+
+
+def test_stored_tables_are_not_built_again(spark, small_root):
+    m = Model.from_root(spark, small_root)
+    companies = sorted(map(str, m.companies.collect()))
+    m.master.store_companies()
+    m.store("daily_bars")
+    assert sorted(map(str, m.companies.collect())) == companies
+    for table in (m.candles, m.dim_companies, m.dim_time, m.fact_candles):
+        assert not [f for f in table.inputFiles() if "listings" in f or "bar_responses" in f]
