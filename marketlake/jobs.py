company_day_mart: read the candles once and attach company names in one join

Symptom: company_day_mart built the candles twice, joined them to their own returns, and shuffled all rows once more for the company names.
Evidence: Spark's event log on ten times the sf0.1 tables: two stages parsed the same response bodies, and company versions were worked out again for candles, mentions and names.
Fix: Returns carry the volume of their candle, so the join is gone. Names are joined to the company versions, not to the daily rows. Company versions are stored once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 867 -> 538 s, shuffle 2.69 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.62 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 185 -> 174 MB; at 6 GB of input CPU 2764 -> 1637 s, shuffle 16.29 -> 11.82 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.66 GB, longest task 58 -> 52 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 852 -> 531 s, shuffle 2.57 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.62 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 139 -> 174 MB.

@@ -660,9 +660,10 @@ def company_day_mart(spark, root, store_root: str | None = None, day: str | None
         sentiment = A.ticker_sentiment_daily(stored.read_or_empty("fact_news_companies"))
     else:
         m = _model(spark, root)
+        m.master.store_companies()
         candles, companies, sentiment = m.candles, m.companies, _ticker_sentiment(m)
     store = _store(spark, "mart", store_root)
-    K.write_day_mart(store, K.company_day_mart(candles, A.daily_returns(candles), sentiment, companies), day)
+    K.write_day_mart(store, K.company_day_mart(A.daily_returns(candles, "candle_volume"), sentiment, companies), day)
     return store.read_or_empty("company_day_mart")
 
 

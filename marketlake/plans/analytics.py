@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from marketlake.plans.news import BULLISH_LABELS
 
 
-def daily_returns(fact_candles: DataFrame) -> DataFrame:
-    """Close-to-close return from the same ticker's previous candle (gaps are not filled)."""
+def daily_returns(fact_candles: DataFrame, *also: str) -> DataFrame:
+    """Close-to-close return from the same ticker's previous candle (gaps are not filled); ``also`` names further columns."""
     w = Window.partitionBy("ticker").orderBy("trade_date")
     prev = F.lag("candle_close").over(w)
-    out = fact_candles.select("ticker", "trade_date", "company_id", F.col("candle_close").alias("close"), prev.alias("prev_close"))
+    out = fact_candles.select(
+        "ticker", "trade_date", "company_id", F.col("candle_close").alias("close"), prev.alias("prev_close"), *also
+    )
     return out.withColumn(
         "day_return",
         F.when(F.col("prev_close").isNotNull() & (F.col("prev_close") != 0), F.col("close") / F.col("prev_close") - 1),

@@ -45,9 +45,17 @@ def company_intervals(companies: DataFrame) -> DataFrame:
     return version_intervals(companies, "company_ticket", "update_date", "company_id")
 
 
-def attach_current_company(facts: DataFrame, ticker: str, date: str, companies: DataFrame) -> DataFrame:
-    """Attach ``company_id`` of the version current on ``date``; facts without one drop."""
-    return attach_asof(facts, ticker, date, company_intervals(companies), "company_ticket")
+def attach_current_company(
+    facts: DataFrame, ticker: str, date: str, companies: DataFrame, attributes: DataFrame | None = None
+) -> DataFrame:
+    """Attach ``company_id`` of the version current on ``date``; facts without one drop.
+
+    ``attributes`` (company_id, ...) are attached with it: joined to the versions first, they cost the facts no join.
+    """
+    intervals = company_intervals(companies)
+    if attributes is not None:
+        intervals = intervals.join(attributes, "company_id")
+    return attach_asof(facts, ticker, date, intervals, "company_ticket")
 
 
 def _candle_columns(df: DataFrame) -> list:

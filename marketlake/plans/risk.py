@@ -107,17 +107,19 @@ def sentiment_backtest(next_returns: DataFrame) -> DataFrame:
     return sides.withColumn("spread", spread).withColumn("equity", F.product(1 + F.col("spread")).over(so_far))
 
 
-def company_day_mart(candles: DataFrame, returns: DataFrame, sentiment: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per ticker and date with a candle, mentions or both, and the company as it was on that date."""
-    prices = candles.select("ticker", F.col("trade_date").alias("date"), F.col("candle_close").alias("close"), F.col("candle_volume").alias("volume"))
-    prices = prices.join(returns.select("ticker", F.col("trade_date").alias("date"), "day_return"), ["ticker", "date"])
+def company_day_mart(returns: DataFrame, sentiment: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per ticker and date with a candle, mentions or both, and the company as it was on that date.
+
+    ``returns`` are the daily returns of the candles with their ``candle_volume``.
+    """
+    prices = returns.select("ticker", F.col("trade_date").alias("date"), "close", F.col("candle_volume").alias("volume"), "day_return")
     news = sentiment.select("ticker", F.col("publish_date").alias("date"), "mentions", "avg_sentiment")
     both = prices.join(news, ["ticker", "date"], "full_outer")
     names = companies.select(
         "company_id", "company_name", F.col("company_exchange_name").alias("exchange_name"),
         F.col("company_industry_sector").alias("industry_sector"),
     )
-    return attach_current_company(both, "ticker", "date", companies).join(names, "company_id").select(
+    return attach_current_company(both, "ticker", "date", companies, names).select(
         "ticker", "date", "company_name", "exchange_name", "industry_sector", "close", "volume", "day_return",
         F.coalesce("mentions", F.lit(0)).alias("mentions"), "avg_sentiment",
     )

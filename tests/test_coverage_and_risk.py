@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.plans import analytics as A
 from marketlake.plans import coverage as S
 from marketlake.plans import risk as K
 from marketlake.plans.model import Model
@@ -107,3 +108,26 @@ def test_stored_tables_are_not_built_again(spark, small_root):
     assert sorted(map(str, m.companies.collect())) == companies
     for table in (m.candles, m.dim_companies, m.dim_time, m.fact_candles):
         assert not [f for f in table.inputFiles() if "listings" in f or "bar_responses" in f]
+
+
+def test_mart_reads_the_candles_once(spark):
+    # Made-up prices and mentions: a day without news, one with news only, and rows without a ticker or a date.
+    d1, d2, d3 = (dt.date(2025, 3, day) for day in (3, 4, 5))
+    candles = spark.createDataFrame(
+        [("A", d1, "c1", 10.0, 5), ("A", d2, "c1", 11.0, None), (None, d1, "c1", 1.0, 1), ("B", None, "c3", 1.0, 1)],
+        "ticker string, trade_date date, company_id string, candle_close double, candle_volume bigint",
+    )
+    news = spark.createDataFrame(
+        [("A", d2, 2, 0.5), ("A", d3, 1, None), (None, d3, 1, 0.1)], "ticker string, publish_date date, mentions bigint, avg_sentiment double"
+    )
+    companies = spark.createDataFrame(
+        [("c1", "A", "Old", "NYSE", "Tech", d1), ("c2", "A", "New", "NASDAQ", None, d3), ("c3", "B", "B", "NYSE", None, d1)],
+        "company_id string, company_ticket string, company_name string, company_exchange_name string, "
+        "company_industry_sector string, update_date date",
+    )
+    mart = K.company_day_mart(A.daily_returns(candles, "candle_volume"), news, companies)
+    rows = {r["date"]: r for r in mart.collect()}
+    assert mart.count() == 3 and set(rows) == {d1, d2, d3}
+    assert tuple(rows[d1])[2:] == ("Old", "NYSE", "Tech", 10.0, 5, None, 0, None)
+    assert tuple(rows[d3])[2:] == ("New", "NASDAQ", None, None, None, None, 1, None)
+    assert rows[d2]["mentions"] == 2 and rows[d2]["volume"] is None and abs(rows[d2]["day_return"] - 0.1) < 1e-9
